@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.operators.linkage import article_title_keys
+from cinelink.operators import linkage
 from cinelink.plans import catalog as C
 from cinelink.plans import films as P
 from cinelink.schemas import REPORT_COLUMNS, REPORT_DDL
@@ -149,8 +149,8 @@ def article_count(spark, data_dir):
     return C.article_count(_articles(spark, data_dir))
 
 
-def article_title_keys_job(spark, data_dir):
-    keyed = article_title_keys(_articles(spark, data_dir))
+def article_title_keys(spark, data_dir):
+    keyed = linkage.article_title_keys(_articles(spark, data_dir))
     return keyed.select("title", "url", "title_key", "film_flag", "year", "tier")
 
 
