@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelink.functions.fields import at_least, cost_ratio, known_nonzero, list_names, profit_flag, release_year
@@ -126,9 +126,19 @@ def films_with_unparsable_lists(films: DataFrame) -> DataFrame:
     return long.where(F.col("raw").isNotNull() & list_names("raw").isNull())
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's JSON text: equal rows (null equal to null, NaN to NaN) share a digest.
+
+    Grouping on the 32-byte digest instead of the full row keeps long text columns out of the
+    shuffle; distinct rows colliding would take a SHA-256 collision.
+    """
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def duplicate_film_ids(films: DataFrame) -> DataFrame:
     """Ids on several rows: ``copies`` (rows) and ``variants`` (distinct full rows)."""
-    versions = films.where(F.col("id").isNotNull()).groupBy(*FILM_NAMES).agg(F.count(F.lit(1)).alias("n"))
+    keyed = films.where(F.col("id").isNotNull()).select("id", row_digest(FILM_NAMES).alias("version"))
+    versions = keyed.groupBy("id", "version").agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
     return per_id.where(F.col("copies") >= 2)
 

@@ -18,6 +18,14 @@ from cinelink.operators.relational import dedupe_by_key, rank_bounded, rank_glob
 DEFAULT_TOP_N = 1000
 DEFAULT_BUDGET_FLOOR = 1_000_000.0
 
+# Largest top-N whose film ids and keys are broadcast to every task; a larger N takes the
+# shuffle path, so what is broadcast never grows with the data.
+BROADCAST_TOP_N_LIMIT = 100_000
+
+
+def _broadcastable(n: int) -> bool:
+    return n <= BROADCAST_TOP_N_LIMIT
+
 
 def film_scores(films: DataFrame) -> DataFrame:
     """Every film record with ``ratio`` (budget / revenue), ``profit`` and release ``year``."""
@@ -126,7 +134,7 @@ def link_top_films(
 ) -> DataFrame:
     """Each top film with its winning article's tier, url and abstract."""
     top = top_films_full(films, n, floor)
-    linked = link_films(top, article_title_keys(articles), key="title", year="year", bounded=True)
+    linked = link_films(top, article_title_keys(articles), key="title", year="year", bounded=_broadcastable(n))
     return linked.select(
         "id", "budget", "revenue", F.col("ratio_revenue_budget").alias("ratio"), "profit", "year",
         "tier", "url", "abstract", "production_companies", "genres",
@@ -136,7 +144,9 @@ def link_top_films(
 def lookup_original_titles(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """Raw titles of every films row whose id is a top film (a repeated id gives several rows)."""
     ids = top_k(eligible_films(films, floor), n, ["ratio", "id"]).select("id")
-    return films.select("id", "title").join(F.broadcast(ids), "id", "inner")
+    if _broadcastable(n):
+        ids = F.broadcast(ids)
+    return films.select("id", "title").join(ids, "id", "inner")
 
 
 def _report_columns(linked: DataFrame) -> DataFrame:
@@ -163,11 +173,13 @@ def film_report(
 
     One lazy plan: a top-N over the films, a broadcast semi-join that filters the
     single article scan, a partial aggregation per title key, a left join and a
-    window over at most ``n`` rows.
+    window over at most ``n`` rows. Beyond ``BROADCAST_TOP_N_LIMIT`` rows the
+    keys are not broadcast and the ranking is distributed.
     """
     top = top_films_full(films, n, floor)
-    linked = link_films(top, article_title_keys(articles), key="title", year="year", bounded=True)
-    ranked = rank_bounded(linked, ["ratio_revenue_budget", "id"])
+    linked = link_films(top, article_title_keys(articles), key="title", year="year", bounded=_broadcastable(n))
+    order = ["ratio_revenue_budget", "id"]
+    ranked = rank_bounded(linked, order) if _broadcastable(n) else rank_global(linked, order)
     return _report_columns(ranked)
 
 

@@ -83,3 +83,14 @@ def test_plan_pushes_budget_floor_and_scans_articles_once(spark, scratch):
     assert "GreaterThanOrEqual(budget,1000000.0)" in plan
     assert plan.count("articles") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_large_top_n_takes_the_shuffle_path(spark, monkeypatch):
+    films = films_df(spark, [(i, f"Film {i}", "2000-01-01", 1_000_000.0 + i * 1000, 4_000_000) for i in range(30)])
+    arts = articles_df(spark, [(f"Wikipedia: Film {i} (2000 film)", f"u{i}", "a") for i in range(0, 30, 2)])
+    small = sorted(tuple(r) for r in P.film_report(films, arts, n=20).collect())
+    monkeypatch.setattr(P, "BROADCAST_TOP_N_LIMIT", 5)
+    big = P.film_report(films, arts, n=20)
+    plan = big._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower() or "LeftSemi" not in plan
+    assert sorted(tuple(r) for r in big.collect()) == small
