@@ -1,8 +1,9 @@
 """Where jobs put files they create: staged copies, quarantine folders, checkpoints.
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; everything a job
-writes for its own use goes below it, so lost executors can always re-read it.
-Only a local session without that setting gets a private scratch folder.
+writes for its own use goes below it (or below ``cinelink.output.dir`` when
+set), so lost executors and restarted applications can always re-read it.
+Only a local session without either setting gets a private scratch folder.
 """
 
 from __future__ import annotations
@@ -16,46 +17,66 @@ from pyspark.sql import SparkSession
 OUTPUT_ROOT_CONF = "cinelink.output.dir"
 JDBC_URL_CONF = "cinelink.jdbc.url"
 
+_local_scratch: dict[str, str] = {}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _configured_checkpoint_base(spark: SparkSession) -> str | None:
+    conf = spark.sparkContext.getConf()
+    return conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not _is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can read")
+    app = spark.sparkContext.applicationId
+    if app not in _local_scratch:
+        _local_scratch[app] = tempfile.mkdtemp(prefix="cinelink-")
+    return _local_scratch[app]
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating one only for local sessions."""
+    """Make sure the session has a checkpoint folder and return it.
+
+    Uses the one already set on the context, else ``spark.checkpoint.dir``; only a
+    local session with neither gets a scratch folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinelink-checkpoint-"))
-    return sc.getCheckpointDir()
+    base = _configured_checkpoint_base(spark) or os.path.join(_local_folder(spark), "checkpoint")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for files that jobs create: ``cinelink.output.dir`` or the checkpoint folder."""
+    """Shared folder for files that jobs create; the same on every run with the same settings."""
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if configured:
-        return configured
-    return checkpoint_dir(spark).rstrip("/") + "/cinelink-output"
+        return configured.rstrip("/")
+    base = _configured_checkpoint_base(spark)
+    if base:
+        return base.rstrip("/") + "/cinelink-output"
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # The context's folder is <base>/<context id>; the output root sits beside it.
+        return current.rstrip("/").rsplit("/", 1)[0] + "/cinelink-output"
+    return os.path.join(_local_folder(spark), "output")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the output root for one run of a job."""
-    return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stable_dir(spark: SparkSession, name: str, *parts: str) -> str:
     """A folder path that is the same on every run for the same inputs (for restartable work)."""
     key = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(os.path.abspath(p) if "://" not in p else p for p in parts))
-    return f"{output_root(spark).rstrip('/')}/{name}-{key.hex[:16]}"
+    return f"{output_root(spark)}/{name}-{key.hex[:16]}"
 
 
 def jdbc_url(spark: SparkSession) -> str:
