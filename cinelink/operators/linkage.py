@@ -10,13 +10,16 @@ Because the three article classes are disjoint, the cascade reduces to one
 aggregation and one join, with no pairs ever formed inside a title key:
 
 1. Scan the articles once and derive key, year and tier.
-2. Reduce them to the best article per (key, tier, year-for-tier-1). Partial
+2. Reduce them to the best article per (key, year slot): the tier-1 year, or one
+   fallback slot holding the best tier-2 and tier-3 articles. Partial
    aggregation runs before the shuffle, so a title held by a third of all
    articles ships one row per map task.
-3. Fold those into one row per key: the best tier-2 and tier-3 articles and a
-   map from year to the best tier-1 article (at most one entry per calendar
-   year that occurs in the key's titles, a bound fixed by the four-digit year).
-4. Left-join the films on the key alone and pick the tier per film.
+3. Let each film probe that table with two keys, (key, year) and (key,
+   fallback slot), in one equi-join on the table's own grouping columns: the
+   join needs the candidates partitioned exactly as their aggregation left
+   them, so article rows are scanned once and cross the network once. Only
+   the film side, usually far smaller, is shuffled for the join and for
+   folding each film's at most two hits into its winner.
 
 When the films are a bounded set (a top-N), the articles are first semi-joined
 against a broadcast of the films' distinct keys, so only matching articles
@@ -47,6 +50,10 @@ def article_title_keys(articles: DataFrame, title: str = "title") -> DataFrame:
     )
 
 
+# Year slot of tier-2 and tier-3 candidates; real years have four digits, so it never collides.
+FALLBACK_SLOT = -1
+
+
 def _best(cond: Column) -> Column:
     return F.min(F.when(cond, F.struct("url", "abstract")))
 
@@ -61,14 +68,16 @@ def _distinct_urls(cond: Column) -> Column:
 def article_candidates(
     keyed_articles: DataFrame, film_keys: DataFrame | None = None, with_counts: bool = False
 ) -> DataFrame:
-    """One row per non-null article title key with its best article in each tier.
+    """Best article per non-null title key and year slot, one row each.
 
-    Columns: ``title_key``, ``t1`` (map year -> struct(url, abstract)), ``t2`` and
-    ``t3`` (struct(url, abstract) or null). With ``with_counts``, also ``n1``
-    (map year -> distinct urls), ``n2`` and ``n3``.
+    Columns: ``title_key``, ``slot`` (the qualifier year for tier-1 articles, ``FALLBACK_SLOT``
+    for the rest), ``b1`` (best tier-1 article of that year), ``b2`` and ``b3`` (best tier-2 and
+    tier-3 articles of the key, on the fallback slot), each a struct(url, abstract) or null.
+    With ``with_counts``, also ``c1``, ``c2``, ``c3``: distinct urls per tier, null counting as one.
 
-    ``film_keys`` (a bounded frame with a ``title_key`` column) restricts the
-    articles through a broadcast semi-join before anything is shuffled.
+    One aggregation, partial before its shuffle: a title key held by a large share of all
+    articles ships one row per year slot and map task. ``film_keys`` (a bounded frame with a
+    ``title_key`` column) restricts the articles through a broadcast semi-join first.
     """
     a = keyed_articles.select("title_key", "year", "tier", "url", "abstract").where(
         F.col("title_key").isNotNull()
@@ -76,33 +85,26 @@ def article_candidates(
     if film_keys is not None:
         a = a.join(F.broadcast(film_keys.select("title_key").distinct()), "title_key", "left_semi")
     tier = F.col("tier")
+    slot = F.when(tier == 1, F.col("year")).otherwise(F.lit(FALLBACK_SLOT))
     aggs = [_best(tier == 1).alias("b1"), _best(tier == 2).alias("b2"), _best(tier == 3).alias("b3")]
     if with_counts:
-        aggs += [
-            _distinct_urls(tier == 1).alias("c1"),
-            _distinct_urls(tier == 2).alias("c2"),
-            _distinct_urls(tier == 3).alias("c3"),
-        ]
-    # Tier-1 rows are grouped by their year; tiers 2 and 3 share the row whose year slot is null.
-    per_year = a.withColumn("y1", F.when(tier == 1, F.col("year"))).groupBy("title_key", "y1").agg(*aggs)
-    y1 = F.col("y1")
-    folded = [
-        F.map_from_entries(F.collect_list(F.when(y1.isNotNull(), F.struct(y1, F.col("b1"))))).alias("t1"),
-        F.min(F.when(y1.isNull(), F.col("b2"))).alias("t2"),
-        F.min(F.when(y1.isNull(), F.col("b3"))).alias("t3"),
-    ]
-    if with_counts:
-        folded += [
-            F.map_from_entries(F.collect_list(F.when(y1.isNotNull(), F.struct(y1, F.col("c1"))))).alias("n1"),
-            F.max(F.when(y1.isNull(), F.col("c2"))).alias("n2"),
-            F.max(F.when(y1.isNull(), F.col("c3"))).alias("n3"),
-        ]
-    return per_year.groupBy("title_key").agg(*folded)
+        aggs += [_distinct_urls(tier == t).alias(f"c{t}") for t in (1, 2, 3)]
+    return a.withColumn("slot", slot).groupBy("title_key", "slot").agg(*aggs)
+
+
+def _choice(b1: Column, b2: Column, b3: Column) -> Column:
+    """struct(tier, url, abstract) of the best candidate among the three tiers, or null."""
+    return F.coalesce(
+        F.when(b1.isNotNull(), F.struct(F.lit(1).alias("tier"), b1.getField("url"), b1.getField("abstract"))),
+        F.when(b2.isNotNull(), F.struct(F.lit(2).alias("tier"), b2.getField("url"), b2.getField("abstract"))),
+        F.when(b3.isNotNull(), F.struct(F.lit(3).alias("tier"), b3.getField("url"), b3.getField("abstract"))),
+    )
 
 
 def link_films(
     films: DataFrame,
     keyed_articles: DataFrame,
+    row_key: list[str],
     key: str = "title_key",
     year: str = "year",
     bounded: bool = False,
@@ -110,41 +112,77 @@ def link_films(
 ) -> DataFrame:
     """Add ``tier``, ``url`` and ``abstract`` of each film's winning article (nulls when none).
 
-    ``films`` keeps all its rows and columns. Set ``bounded`` when ``films`` is a
-    small, size-limited set (such as a top-N): its keys are then broadcast to
-    filter the article scan. With ``with_counts``, also add ``candidates``: the
-    number of distinct urls (null counting as one) in the winning tier.
+    ``films`` keeps all its rows and columns; ``row_key`` names columns that identify
+    a film row uniquely. Set ``bounded`` when ``films`` is a small, size-limited set
+    (such as a top-N): its keys are then broadcast to filter the article scan. With
+    ``with_counts``, also add ``candidates``: the number of distinct urls (null
+    counting as one) in the winning tier.
+
+    Each film probes the candidates with two keys, (key, year) and (key, fallback
+    slot), in a single left equi-join on the candidates' grouping columns: the
+    articles are scanned once and shuffled once, by their aggregation. The two
+    probe rows of a film are then folded back into one row, keeping its columns.
     """
     film_keys = films.select(F.col(key).alias("title_key")) if bounded else None
     cands = article_candidates(keyed_articles, film_keys, with_counts)
-    return attach_candidates(films, cands, key, year, with_counts)
+    slots = F.array(F.col(year), F.lit(FALLBACK_SLOT))
+    probes = films.withColumn("_slot", F.explode(slots))
+    hits = probes.join(
+        cands.withColumnRenamed("title_key", "_ck").withColumnRenamed("slot", "_cs"),
+        (F.col(key) == F.col("_ck")) & (F.col("_slot") == F.col("_cs")),
+        "left",
+    )
+    won = _choice(F.col("b1"), F.col("b2"), F.col("b3"))
+    counted = [F.col("c1"), F.col("c2"), F.col("c3")] if with_counts else []
+    hit = F.when(won.isNotNull(), F.struct(won.alias("w"), *counted))
+    others = [c for c in films.columns if c not in row_key]
+    folded = hits.groupBy(*row_key).agg(
+        F.min(hit).alias("_best"), *[F.any_value(c).alias(c) for c in others]
+    )
+    extra = []
+    if with_counts:
+        t = F.col("_best.w.tier")
+        extra = [
+            F.when(t == 1, F.col("_best.c1")).when(t == 2, F.col("_best.c2")).when(t == 3, F.col("_best.c3"))
+            .cast("bigint").alias("candidates")
+        ]
+    return folded.select(
+        *[F.col(c) for c in films.columns],
+        F.col("_best.w.tier").alias("tier"),
+        F.col("_best.w.url").alias("url"),
+        F.col("_best.w.abstract").alias("abstract"),
+        *extra,
+    )
 
 
-def attach_candidates(
+def lookup_candidates(
     films: DataFrame, candidates: DataFrame, key: str = "title_key", year: str = "year", with_counts: bool = False
 ) -> DataFrame:
-    """Join films to per-key candidates (``article_candidates``) and pick each film's winner."""
-    cands = candidates.withColumnRenamed("title_key", "_lk")
-    joined = films.join(cands, films[key] == cands["_lk"], "left")
-    t1 = F.try_element_at(F.col("t1"), F.col(year))
-    choice = F.coalesce(
-        F.when(t1.isNotNull(), F.struct(F.lit(1).alias("tier"), t1.getField("url"), t1.getField("abstract"))),
-        F.when(F.col("t2").isNotNull(), F.struct(F.lit(2).alias("tier"), F.col("t2.url"), F.col("t2.abstract"))),
-        F.when(F.col("t3").isNotNull(), F.struct(F.lit(3).alias("tier"), F.col("t3.url"), F.col("t3.abstract"))),
-    )
-    out = joined.withColumn("_choice", choice)
+    """Pick each film's winner from a stored candidate table with two stateless lookups.
+
+    For streams joined to a static candidate table: one left join on (key, year) for a
+    tier-1 article and one on (key, fallback slot) for tiers 2 and 3. Each film meets
+    at most one candidate row per join, and no state is kept between batches.
+    """
+    k = F.col(key)
+    extra1 = ["c1"] if with_counts else []
+    extra2 = ["c2", "c3"] if with_counts else []
+    dated = candidates.where(F.col("slot") != FALLBACK_SLOT).select(
+        F.col("title_key").alias("_k1"), F.col("slot").alias("_s1"), "b1", *extra1)
+    fallback = candidates.where(F.col("slot") == FALLBACK_SLOT).select(
+        F.col("title_key").alias("_k2"), "b2", "b3", *extra2)
+    j1 = films.join(dated, (k == dated["_k1"]) & (F.col(year) == dated["_s1"]), "left")
+    j2 = j1.join(fallback, F.col(key) == fallback["_k2"], "left")
+    out = j2.withColumn("_choice", _choice(F.col("b1"), F.col("b2"), F.col("b3")))
     extra = []
     if with_counts:
-        tier = F.col("_choice.tier")
+        t = F.col("_choice.tier")
         extra = [
-            F.when(tier == 1, F.try_element_at(F.col("n1"), F.col(year)))
-            .when(tier == 2, F.col("n2"))
-            .when(tier == 3, F.col("n3"))
-            .cast("bigint")
-            .alias("candidates")
+            F.when(t == 1, F.col("c1")).when(t == 2, F.col("c2")).when(t == 3, F.col("c3"))
+            .cast("bigint").alias("candidates")
         ]
     return out.select(
-        *[films[c] for c in films.columns],
+        *[F.col(c) for c in films.columns],
         F.col("_choice.tier").alias("tier"),
         F.col("_choice.url").alias("url"),
         F.col("_choice.abstract").alias("abstract"),

@@ -134,7 +134,8 @@ def link_top_films(
 ) -> DataFrame:
     """Each top film with its winning article's tier, url and abstract."""
     top = top_films_full(films, n, floor)
-    linked = link_films(top, article_title_keys(articles), key="title", year="year", bounded=_broadcastable(n))
+    linked = link_films(top, article_title_keys(articles), ["id"], key="title", year="year",
+                        bounded=_broadcastable(n))
     return linked.select(
         "id", "budget", "revenue", F.col("ratio_revenue_budget").alias("ratio"), "profit", "year",
         "tier", "url", "abstract", "production_companies", "genres",
@@ -177,7 +178,8 @@ def film_report(
     keys are not broadcast and the ranking is distributed.
     """
     top = top_films_full(films, n, floor)
-    linked = link_films(top, article_title_keys(articles), key="title", year="year", bounded=_broadcastable(n))
+    linked = link_films(top, article_title_keys(articles), ["id"], key="title", year="year",
+                        bounded=_broadcastable(n))
     order = ["ratio_revenue_budget", "id"]
     ranked = rank_bounded(linked, order) if _broadcastable(n) else rank_global(linked, order)
     return _report_columns(ranked)
@@ -186,7 +188,7 @@ def film_report(
 def film_report_all(films: DataFrame, articles: DataFrame, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """The report over every eligible film, ranked without moving all rows into one task."""
     everyone = all_eligible_shaped(films, floor)
-    linked = link_films(everyone, article_title_keys(articles), key="title", year="year")
+    linked = link_films(everyone, article_title_keys(articles), ["id"], key="title", year="year")
     ranked = rank_global(linked, ["ratio_revenue_budget", "id"])
     return _report_columns(ranked)
 
@@ -218,4 +220,5 @@ def film_triples(films: DataFrame) -> DataFrame:
 
 def link_all_films(films: DataFrame, articles: DataFrame, with_counts: bool = False) -> DataFrame:
     """Every (id, title_key, year) triple of the catalog with its winning tier, url and abstract."""
-    return link_films(film_triples(films), article_title_keys(articles), with_counts=with_counts)
+    return link_films(film_triples(films), article_title_keys(articles), ["id", "title_key", "year"],
+                      with_counts=with_counts)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelink.functions.fields import release_year
 from cinelink.functions.text import film_title_key
-from cinelink.operators.linkage import article_candidates, article_title_keys, attach_candidates
+from cinelink.operators.linkage import article_candidates, article_title_keys, lookup_candidates
 from cinelink.sources.csv import parse_film_records
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents
@@ -46,7 +46,7 @@ def new_film_triples(records: DataFrame) -> DataFrame:
 def linked_stream(spark: SparkSession, source: str, candidates: DataFrame, pattern: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     raw = read_raw_stream(spark, source, FILM_RECORDS_DDL, pattern, max_files)
-    return attach_candidates(new_film_triples(raw), candidates).select(*LINK_COLUMNS)
+    return lookup_candidates(new_film_triples(raw), candidates).select(*LINK_COLUMNS)
 
 
 def start_film_linking(
