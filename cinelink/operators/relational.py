@@ -92,6 +92,11 @@ def rank_global(df: DataFrame, order: Sequence[str], name: str = "rating") -> Da
     return ranked.withColumn(name, rank).drop("_part", "_pos", "_first", "_offset")
 
 
+def literal_columns(df: DataFrame, values: dict[str, tuple[object, str]]) -> DataFrame:
+    """Add constant columns, each ``name: (value, type)``; a None value gives a typed null."""
+    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
+
+
 def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
     """Concatenate frames by column name (UNION ALL)."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), frames)
@@ -112,23 +117,28 @@ def count_distinct_values(df: DataFrame, column: str, name: str = "values") -> D
     return df.select(column).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
+def _unpivot_values(wide: DataFrame, column: str, values: Sequence, count_name: str, value_type: str) -> DataFrame:
+    """Turn one row of cells ``_v0.._vN`` into one row per listed value of ``column``."""
+    def literal(v):
+        return f"CAST(NULL AS {value_type})" if v is None else f"CAST({v!r} AS {value_type})"
+
+    pairs = ", ".join(f"{literal(v)}, _v{i}" for i, v in enumerate(values))
+    return wide.selectExpr(f"stack({len(values)}, {pairs}) AS ({column}, {count_name})")
+
+
+def _matches(column: str, value) -> Column:
+    c = F.col(column)
+    return c.isNull() if value is None else (c == F.lit(value))
+
+
 def counts_by_value(df: DataFrame, column: str, values: Sequence, count_name: str, value_type: str) -> DataFrame:
     """Row counts for each of the given values of ``column`` (None for null), zero when absent.
 
     One global aggregation of conditional counts, unpivoted, so every requested value
     appears exactly once without joining against a value list.
     """
-    c = F.col(column)
-    cells = []
-    for i, v in enumerate(values):
-        hit = c.isNull() if v is None else (c == F.lit(v))
-        cells.append(F.count(F.when(hit, F.lit(1))).alias(f"_v{i}"))
-    wide = df.agg(*cells)
-    pairs = ", ".join(
-        f"{'CAST(NULL AS ' + value_type + ')' if v is None else 'CAST(' + repr(v) + ' AS ' + value_type + ')'}, _v{i}"
-        for i, v in enumerate(values)
-    )
-    return wide.selectExpr(f"stack({len(values)}, {pairs}) AS ({column}, {count_name})")
+    wide = df.agg(*[F.count(F.when(_matches(column, v), F.lit(1))).alias(f"_v{i}") for i, v in enumerate(values)])
+    return _unpivot_values(wide, column, values, count_name, value_type)
 
 
 def complete_counts(counts: DataFrame, column: str, values: Sequence, count_name: str, value_type: str) -> DataFrame:
@@ -137,14 +147,8 @@ def complete_counts(counts: DataFrame, column: str, values: Sequence, count_name
     ``counts`` holds at most one row per value; one global aggregation and an
     unpivot give exactly one row per listed value.
     """
-    c = F.col(column)
-    cells = []
-    for i, v in enumerate(values):
-        hit = c.isNull() if v is None else (c == F.lit(v))
-        cells.append(F.coalesce(F.sum(F.when(hit, F.col(count_name))), F.lit(0)).cast("bigint").alias(f"_v{i}"))
-    wide = counts.agg(*cells)
-    pairs = ", ".join(
-        f"{'CAST(NULL AS ' + value_type + ')' if v is None else 'CAST(' + repr(v) + ' AS ' + value_type + ')'}, _v{i}"
+    wide = counts.agg(*[
+        F.coalesce(F.sum(F.when(_matches(column, v), F.col(count_name))), F.lit(0)).cast("bigint").alias(f"_v{i}")
         for i, v in enumerate(values)
-    )
-    return wide.selectExpr(f"stack({len(values)}, {pairs}) AS ({column}, {count_name})")
+    ])
+    return _unpivot_values(wide, column, values, count_name, value_type)

@@ -80,5 +80,9 @@ def stable_dir(spark: SparkSession, name: str, *parts: str) -> str:
 
 
 def jdbc_url(spark: SparkSession) -> str:
-    """The report database: ``cinelink.jdbc.url`` or an in-process Derby database."""
-    return spark.conf.get(JDBC_URL_CONF, None) or "jdbc:derby:memory:cinelink;create=true"
+    """The report database: ``cinelink.jdbc.url``, else a new in-process Derby database.
+
+    Without a configured database each call gets its own in-memory one, which only
+    this application's JVM can see, so concurrent jobs never share a table.
+    """
+    return spark.conf.get(JDBC_URL_CONF, None) or f"jdbc:derby:memory:cinelink_{uuid.uuid4().hex[:12]};create=true"

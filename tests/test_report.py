@@ -94,3 +94,13 @@ def test_large_top_n_takes_the_shuffle_path(spark, monkeypatch):
     plan = big._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in plan.lower() or "LeftSemi" not in plan
     assert sorted(tuple(r) for r in big.collect()) == small
+
+
+def test_literal_columns_and_padded_union(spark):
+    from cinelink.operators.relational import literal_columns, union_all
+
+    matched = spark.createDataFrame([(1, "u", "a")], "id int, url string, abstract string")
+    rest = literal_columns(spark.createDataFrame([(2,)], "id int"), {"url": (None, "string"), "abstract": (None, "string")})
+    assert rest.schema == matched.schema
+    both = union_all([matched, spark.createDataFrame([(3,)], "id int")], allow_missing=True)
+    assert sorted(tuple(r) for r in union_all([both, rest]).collect()) == [(1, "u", "a"), (2, None, None), (3, None, None)]
