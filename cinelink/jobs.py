@@ -220,6 +220,10 @@ def ambiguous_matches(spark, data_dir):
     return C.ambiguous_matches(_films(spark, data_dir), _articles(spark, data_dir))
 
 
+def off_by_one_year_articles(spark, data_dir):
+    return C.off_by_one_year_articles(_films(spark, data_dir), _articles(spark, data_dir))
+
+
 # Raw inputs: reading, validation and staging -------------------------------------------------
 
 def _film_records(spark, data_dir):

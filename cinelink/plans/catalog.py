@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cinelink.functions.fields import at_least, cost_ratio, known_nonzero, list_names, profit_flag, release_year
 from cinelink.functions.text import film_title_key
-from cinelink.operators.linkage import article_title_keys
+from cinelink.operators.linkage import FALLBACK_SLOT, article_candidates, article_title_keys
 from cinelink.operators.relational import count_distinct_values, count_rows, counts_by_value
 from cinelink.plans.films import (
     DEFAULT_BUDGET_FLOOR,
     DEFAULT_TOP_N,
     eligible_films,
+    film_triples,
     link_all_films,
     link_top_films,
 )
@@ -246,3 +247,39 @@ def approx_top_article_keys(
         F.count(F.lit(1)).alias("articles")
     )
     return exact.where(F.col("articles") > F.lit(share) * total)
+
+
+def off_by_one_year_articles(films: DataFrame, articles: DataFrame) -> DataFrame:
+    """Catalog films not linked in tier 1 that have a film article dated one year off.
+
+    Such an article never matches (tier 1 needs the exact year), so these rows point at
+    release dates or article qualifiers worth checking. One row per (id, title_key, year)
+    and neighbouring year with a tier-1 article: the article year and its least url.
+
+    Each film probes the candidate table (one article scan, one article shuffle) with its
+    own year, the fallback slot and both neighbouring years in a single join.
+    """
+    triples = film_triples(films).where(F.col("title_key").isNotNull() & F.col("year").isNotNull())
+    cands = article_candidates(article_title_keys(articles))
+    y = F.col("year")
+    slots = F.array(
+        F.struct(y.alias("slot"), F.lit(False).alias("off")),
+        F.struct(F.lit(FALLBACK_SLOT).alias("slot"), F.lit(False).alias("off")),
+        F.struct((y - 1).alias("slot"), F.lit(True).alias("off")),
+        F.struct((y + 1).alias("slot"), F.lit(True).alias("off")),
+    )
+    probes = triples.select("*", F.explode(slots).alias("_p"))
+    keyed = cands.select(F.col("title_key").alias("_ck"), F.col("slot").alias("_cs"), "b1")
+    hits = probes.join(
+        keyed, (F.col("title_key") == F.col("_ck")) & (F.col("_p.slot") == F.col("_cs")), "inner"
+    ).select("id", "title_key", "year", "_p", "b1")
+    exact_t1 = F.max(F.when(~F.col("_p.off") & (F.col("_p.slot") != FALLBACK_SLOT) & F.col("b1").isNotNull(), 1))
+    per_film = hits.groupBy("id", "title_key", "year").agg(
+        exact_t1.alias("_t1"),
+        F.collect_list(F.when(F.col("_p.off") & F.col("b1").isNotNull(),
+                              F.struct(F.col("_p.slot").alias("article_year"), F.col("b1.url").alias("url")))).alias("_off"),
+    )
+    # At most two neighbouring years per film, so the list holds at most two entries.
+    return per_film.where(F.col("_t1").isNull()).select(
+        "id", "title_key", "year", F.explode("_off").alias("_o")
+    ).select("id", "title_key", "year", F.col("_o.article_year").cast("int").alias("article_year"), F.col("_o.url").alias("url"))

@@ -129,3 +129,19 @@ def test_linked_plan_never_pairs_within_a_key(spark):
     arts = articles_df(spark, [("Wikipedia: Hot", f"u{i}", "a") for i in range(50)])
     plan = P.link_all_films(films, arts)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_off_by_one_year_articles(spark):
+    from cinelink.plans.catalog import off_by_one_year_articles
+
+    films = [(1, "Early", "2001-01-01", 2e6, 10**8), (2, "Exact", "2001-01-01", 2e6, 10**8),
+             (3, "Both", "2001-01-01", 2e6, 10**8), (4, "Far", "2001-01-01", 2e6, 10**8),
+             (5, "Nodate", None, 2e6, 10**8)]
+    articles = [("Wikipedia: Early (2000 film)", "e", "a"), ("Wikipedia: Early", "p", "a"),
+                ("Wikipedia: Exact (2001 film)", "x1", "a"), ("Wikipedia: Exact (2002 film)", "x2", "a"),
+                ("Wikipedia: Both (2000 film)", "b0", "a"), ("Wikipedia: Both (2002 film)", "b2", "a"),
+                ("Wikipedia: Both (2002 film)!", "b1", "a"), ("Wikipedia: Far (1990 film)", "f", "a"),
+                ("Wikipedia: Nodate (2000 film)", "n", "a")]
+    out = off_by_one_year_articles(films_df(spark, films), articles_df(spark, articles)).collect()
+    assert sorted((r.id, r.year, r.article_year, r.url) for r in out) == [
+        (1, 2001, 2000, "e"), (3, 2001, 2000, "b0"), (3, 2001, 2002, "b1")]
