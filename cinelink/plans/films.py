@@ -209,16 +209,23 @@ def dedupe_films_by_id(films: DataFrame) -> DataFrame:
     )
 
 
+def film_keys_per_row(films: DataFrame) -> DataFrame:
+    """(id, title_key, year) of every film row with a known id, repeats kept."""
+    return films.where(F.col("id").isNotNull()).select(
+        "id", film_title_key("title").alias("title_key"), release_year("release_date").alias("year")
+    )
+
+
 def film_triples(films: DataFrame) -> DataFrame:
     """Distinct (id, title_key, year) of film rows with a known id: the unit of catalog linking."""
-    return (
-        films.where(F.col("id").isNotNull())
-        .select("id", film_title_key("title").alias("title_key"), release_year("release_date").alias("year"))
-        .distinct()
-    )
+    return film_keys_per_row(films).distinct()
 
 
 def link_all_films(films: DataFrame, articles: DataFrame, with_counts: bool = False) -> DataFrame:
-    """Every (id, title_key, year) triple of the catalog with its winning tier, url and abstract."""
-    return link_films(film_triples(films), article_title_keys(articles), ["id", "title_key", "year"],
+    """Every (id, title_key, year) triple of the catalog with its winning tier, url and abstract.
+
+    Repeated film rows are not deduplicated first: the linkage folds its probes by the
+    triple, which collapses them in the same shuffle.
+    """
+    return link_films(film_keys_per_row(films), article_title_keys(articles), ["id", "title_key", "year"],
                       with_counts=with_counts)
