@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from cinelink.schemas import FILM_COLUMNS, FILM_DDL, FILM_NAMES, FILM_TEXT_DDL
 
@@ -46,19 +47,13 @@ def parse_csv_records(records: DataFrame, column: str = "record", ddl: str = FIL
     keep = keep or []
     parsed = F.from_csv(_hide_line_breaks(F.col(column)), ddl, FILM_CSV_OPTIONS).alias("_p")
     out = records.select(*keep, parsed)
-    fields = [f.strip().split(" ", 1) for f in _split_ddl(ddl)]
     cols = []
-    for name, kind in fields:
-        c = F.col(f"_p.{name}")
-        cols.append((_restore_line_breaks(c) if kind.strip() == "string" else c).alias(name))
+    for field in DataType.fromDDL(ddl).fields:
+        c = F.col(f"_p.{field.name}")
+        cols.append((_restore_line_breaks(c) if isinstance(field.dataType, StringType) else c).alias(field.name))
     return out.select(*keep, *cols)
 
 
-def _split_ddl(ddl: str) -> list[str]:
-    # Top-level comma split; the film DDLs hold no nested types.
-    return [part for part in ddl.split(",") if part.strip()]
-
-
 def film_record_struct(record: Column, typed: bool = True) -> Column:
     """One raw film CSV record as a struct of the 24 film columns (typed, or all text)."""
     ddl = FILM_DDL if typed else FILM_TEXT_DDL

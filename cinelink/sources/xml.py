@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cinelink.schemas import ARTICLE_XML_DDL
 
@@ -32,29 +33,12 @@ def parse_xml_documents(
     raw = F.col(column)
     parsed = F.from_xml(raw, ddl + f", {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     ok = F.col("_p." + CORRUPT).isNull() & raw.rlike(_ROOTED_DOC)
-    names = [f.split(" ", 1)[0] for f in _top_level_fields(ddl)]
+    names = DataType.fromDDL(ddl).fieldNames()
     return docs.select(*keep, parsed.alias("_p"), ok.alias("_ok")).select(
         *keep, *[F.when(F.col("_ok"), F.col(f"_p.{n}")).alias(n) for n in names]
     )
 
 
-def _top_level_fields(ddl: str) -> list[str]:
-    depth, cur, out = 0, "", []
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            out.append(cur.strip())
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        out.append(cur.strip())
-    return out
-
-
 def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
