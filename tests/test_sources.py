@@ -167,3 +167,27 @@ def test_jdbc_round_trip_in_process_database(spark):
     assert jdbc.read_table(spark, url, "movies").count() == 60
     jdbc.write_table(df, url, "movies")
     assert jdbc.read_table(spark, url, "movies").count() == 30
+
+
+def test_csv_files_read_like_records(spark, scratch):
+    recs = [record(adult="True", id="5", title='"Say ""Hi"", Bob"', overview='"two\nlines"', release_date="2019-01-05"),
+            record(id="7x", budget="NaN", release_date="2019-1-5"), "False,,3"]
+    path = scratch + "/films.csv"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(FILM_NAMES) + "\n" + "\n".join(recs) + "\n")
+    from_files = csvsrc.read_csv(spark, path).collect()
+    from_records = csvsrc.parse_film_records(records_df(spark, recs)).collect()
+    assert bag(from_files) == bag(from_records)
+    text = csvsrc.read_csv_text(spark, path).collect()
+    assert bag(text) == bag(csvsrc.parse_film_records_text(records_df(spark, recs)).collect())
+    staged = staging.stage_film_csv_files(spark, path, scratch + "/staged")
+    assert staged.columns == FILM_NAMES and bag(staged.collect()) == bag(from_records)
+
+
+def test_parquet_write_honors_file_count_and_replaces(spark, scratch):
+    df = spark.range(0, 100).selectExpr("CAST(id AS INT) AS id", "CAST(id / 3 AS FLOAT) AS x", "CAST(NULL AS STRING) AS s")
+    write_parquet(df, scratch + "/t", files=3)
+    assert len([f for f in os.listdir(scratch + "/t") if f.endswith(".parquet")]) == 3
+    write_parquet(df.limit(10), scratch + "/t")
+    back = read_parquet(spark, scratch + "/t")
+    assert back.count() == 10 and back.schema == df.schema
