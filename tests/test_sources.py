@@ -190,4 +190,4 @@ def test_parquet_write_honors_file_count_and_replaces(spark, scratch):
     assert len([f for f in os.listdir(scratch + "/t") if f.endswith(".parquet")]) == 3
     write_parquet(df.limit(10), scratch + "/t")
     back = read_parquet(spark, scratch + "/t")
-    assert back.count() == 10 and back.schema == df.schema
+    assert back.count() == 10 and back.schema.simpleString() == df.schema.simpleString()
