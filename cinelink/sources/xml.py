@@ -59,20 +59,40 @@ def xml_problems(docs: DataFrame, column: str = "doc", keep: list[str] | None =
     return p.select(*keep, F.col("_raw").alias(column), problem.alias("problem"))
 
 
+def read_dump_documents(spark: SparkSession, path: str | list[str], row_tag: str = ROW_TAG) -> DataFrame:
+    """Raw ``<row_tag>`` documents of dump files as a ``doc`` string column, one row each.
+
+    The files are read as text records ending at the closing tag, which Hadoop's
+    record reader finds across split boundaries, so one large dump file is read by
+    many tasks. A record is cut before every opening tag: a document truncated before
+    its closing tag becomes its own (malformed) row instead of swallowing the next
+    one. Needs UTF-8 files whose row tag is neither nested nor inside CDATA.
+    """
+    close = f"</{row_tag}>"
+    paths = [path] if isinstance(path, str) else list(path)
+    records = spark.read.option("lineSep", close).text(paths)
+    parts = F.split(F.col("value"), r"(?=<" + row_tag + r"[\s>/])")
+    frags = records.select(F.posexplode(parts).alias("_i", "_frag"), F.size(parts).alias("_n"))
+    is_doc = F.ltrim(F.col("_frag")).startswith(f"<{row_tag}")
+    last = F.col("_i") == F.col("_n") - 1
+    doc = F.when(last, F.concat(F.col("_frag"), F.lit(close))).otherwise(F.col("_frag"))
+    return frags.where(is_doc).select(doc.alias("doc"))
+
+
 def read_xml(
-    spark: SparkSession, path: str | list[str], schema: str | None = ARTICLE_XML_DDL,
-    row_tag: str = ROW_TAG, encoding: str = "UTF-8",
+    spark: SparkSession, path: str | list[str], schema: str = ARTICLE_XML_DDL, row_tag: str = ROW_TAG,
 ) -> DataFrame:
-    """Read XML files, one row per ``row_tag`` element; infer the columns when ``schema`` is None."""
-    reader = spark.read.options(rowTag=row_tag, encoding=encoding, mode="PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.xml(path)
+    """Read dump files, one row per ``row_tag`` document, with a fixed (possibly nested) schema.
+
+    Documents that are not well-formed give a row of nulls, as ``parse_xml_documents`` does.
+    """
+    return parse_xml_documents(read_dump_documents(spark, path, row_tag), "doc", schema)
 
 
 def read_xml_inferred(spark: SparkSession, path: str | list[str], row_tag: str = ROW_TAG) -> DataFrame:
-    """Read XML files letting Spark infer columns, nested structs, arrays and attributes (``_`` prefix)."""
-    return read_xml(spark, path, schema=None, row_tag=row_tag)
+    """Read dump files letting Spark's XML reader infer columns, nested structs, arrays and
+    attributes (``_`` prefix), over the split documents of ``read_dump_documents``."""
+    return infer_xml_documents(spark, read_dump_documents(spark, path, row_tag), "doc", row_tag)
 
 
 def infer_xml_documents(spark: SparkSession, docs: DataFrame, column: str = "doc", row_tag: str = ROW_TAG) -> DataFrame:

@@ -107,11 +107,34 @@ def test_xml_rejects_and_quarantine(spark, scratch):
 def test_xml_files_typed_and_inferred(spark, scratch):
     path = scratch + "/dump.xml"
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("<feed>\n" + "\n".join(DOCS[:2]) + "\n</feed>\n")
+        fh.write("<feed>\n" + "\n".join(DOCS) + "\n</feed>\n")
     typed = xmlsrc.read_xml(spark, path).collect()
-    assert sorted(r.title for r in typed) == ["Padded", "Wikipedia: A & B (2001 film)"]
+    # The truncated document is its own row of nulls and does not swallow the next one;
+    # the element with another root is not a document of the dump.
+    assert sorted(r.title or "-" for r in typed) == ["-", "-", "No url", "Padded", "Wikipedia: A & B (2001 film)"]
+    assert [r.title for r in typed].count(None) == 1
     inferred = xmlsrc.read_xml_inferred(spark, path)
-    assert "_lang" in inferred.columns and "links" in inferred.columns
+    assert "_lang" in inferred.columns and "links" in inferred.columns and inferred.count() == 5
+
+
+def test_one_large_dump_file_is_read_by_many_tasks(spark, scratch):
+    path = scratch + "/big.xml"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<feed>\n")
+        for i in range(3000):
+            fh.write(f"<doc><title>T{i}</title><url>u{i}</url><abstract>{'x' * 200}</abstract></doc>\n")
+            if i == 1500:
+                fh.write("<doc><title>cut</title><url>u</url><abstract>never closed\n")
+        fh.write("</feed>\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        docs = xmlsrc.read_dump_documents(spark, path)
+        assert docs.rdd.getNumPartitions() > 4
+        rows = xmlsrc.read_xml(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3001 and sum(r.title is None for r in rows) == 1
+    assert sorted(r.title for r in rows if r.title) == sorted(f"T{i}" for i in range(3000))
 
 
 def test_stage_once_reuses_complete_and_rebuilds_partial(spark, scratch):
