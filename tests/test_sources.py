@@ -25,6 +25,7 @@ def records_df(spark, recs):
 
 
 def test_typed_csv_records(spark):
+    # Made-up film records, some with deliberately bad integers, dates and a short row.
     recs = [
         record(adult="True", id="5", budget="NaN", title='"Say ""Hi"", Bob"', release_date="2019-01-05",
                overview='"line one\nline two"', video="false", vote_count="7", revenue="99"),
@@ -44,6 +45,7 @@ def test_typed_csv_records(spark):
 
 
 def test_untyped_csv_records_and_rejects(spark):
+    # Made-up records with deliberately mistyped fields and a short row.
     recs = [record(id="5", title='"A ""B"""'), record(id="x7", release_date="2020-13-01", adult="yes"), "False,,3"]
     df = records_df(spark, recs)
     text = csvsrc.parse_film_records_text(df, keep=["record_no"]).orderBy("record_no").collect()
@@ -70,6 +72,8 @@ def test_csv_round_trip_keeps_values(spark, scratch):
                                        (3, "  Ünïcode  ", None, None)])
 
 
+# Made-up dump documents for the tests, some deliberately broken: a truncated one, a blank
+# title, a missing url and a foreign root element.
 DOCS = [
     '<doc>\n<title>Wikipedia: A &amp; B (2001 film)</title>\n<url>  https://x/a  </url>\n<abstract/>\n'
     '<links><sublink linktype="nav"><anchor>History</anchor><link>https://x/a#h</link></sublink>'
@@ -124,6 +128,7 @@ def test_one_large_dump_file_is_read_by_many_tasks(spark, scratch):
         for i in range(3000):
             fh.write(f"<doc><title>T{i}</title><url>u{i}</url><abstract>{'x' * 200}</abstract></doc>\n")
             if i == 1500:
+                # A deliberately truncated, made-up document in the middle of the file.
                 fh.write("<doc><title>cut</title><url>u</url><abstract>never closed\n")
         fh.write("</feed>\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
