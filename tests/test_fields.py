@@ -53,3 +53,17 @@ def test_ratio_matches_shortest_decimal_rounding(spark):
 
     want = [Decimal(repr(b / r)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP) for b, r in pairs]
     assert got == want
+
+
+def test_half_way_ratios_round_up_like_their_shortest_form(spark):
+    from decimal import ROUND_HALF_UP
+
+    from pyspark.sql import functions as F
+
+    # budget / revenue = (2m + 1) / 20000 exactly, for many scales t.
+    grid = spark.range(20_000).select((F.col("id") % 200 + 1).alias("t"), F.floor(F.col("id") / 200).alias("m"))
+    df = grid.select(((2 * F.col("m") + 1) * F.col("t")).cast("float").alias("budget"),
+                     (F.col("t") * 20000).cast("bigint").alias("revenue"))
+    for r in df.select("budget", "revenue", cost_ratio().alias("ratio")).collect():
+        want = Decimal(repr(r.budget / r.revenue)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        assert r.ratio == want, (r.budget, r.revenue)
