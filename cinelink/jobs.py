@@ -214,6 +214,11 @@ def film_report(spark, data_dir):
     return P.film_report(_films(spark, data_dir), _articles(spark, data_dir))
 
 
+def film_report_by_decade(spark, data_dir):
+    """Per release decade, the ten most profitable eligible films with their linked articles."""
+    return P.film_report_by_decade(_films(spark, data_dir), _articles(spark, data_dir))
+
+
 def film_report_all(spark, data_dir):
     """The ranked, linked report over every eligible film."""
     return P.film_report_all(_films(spark, data_dir), _articles(spark, data_dir))

@@ -229,3 +229,28 @@ def link_all_films(films: DataFrame, articles: DataFrame, with_counts: bool = Fa
     """
     return link_films(film_keys_per_row(films), article_title_keys(articles), ["id", "title_key", "year"],
                       with_counts=with_counts)
+
+
+def film_report_by_decade(
+    films: DataFrame, articles: DataFrame, k: int = 10, floor: float = DEFAULT_BUDGET_FLOOR
+) -> DataFrame:
+    """Per release decade, the ``k`` eligible films with the least (ratio, id), linked and ranked.
+
+    Compares profitability across eras without one global ranking. ``row_number() <= k``
+    keeps k rows per decade in each task before the shuffle; the selected films number at
+    most k per decade (a four-digit year bounds the decades), so their keys are broadcast
+    to filter the article scan. Films without a release year form their own group.
+    """
+    from pyspark.sql import Window
+
+    rows = _shape_top(eligible_films(films, floor)).withColumn(
+        "decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
+    w = Window.partitionBy("decade").orderBy("ratio_revenue_budget", "id")
+    best = rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    # Four-digit years give at most 1,000 decades, plus one group for an unknown year.
+    linked = link_films(best, article_title_keys(articles), ["id"], key="title", year="year",
+                        bounded=_broadcastable(k * 1001))
+    return linked.select(
+        "decade", "rank", "id", F.col("display_title").alias("title"), F.col("ratio_revenue_budget").alias("ratio"),
+        "year", "tier", "url",
+    )

@@ -163,3 +163,18 @@ def test_names_and_unparsable_lists(spark, sample):
             if f[c] is not None and ref.list_names(f[c]) is None]
     assert bag(jobs.films_with_unparsable_lists(spark, folder).collect()) == bag(want)
     assert Counter(r[1] for r in want)  # the samples do hold unparsable lists
+
+
+def test_film_report_by_decade(spark, sample):
+    folder, films, articles = sample
+    rows = report_rows(films, articles, None)
+    by_decade = defaultdict(list)
+    for r in rows:
+        by_decade[None if r[7] is None else r[7] // 10 * 10].append(r)
+    want = []
+    for decade, items in by_decade.items():
+        for rank, r in enumerate(sorted(items, key=lambda r: (r[5], r[0]))[:10], start=1):
+            want.append((decade, rank, r[0], r[1], r[5], r[7], r[8]))
+    got = [(r.decade, r.rank, r.id, r.title, r.ratio, r.year, r.url)
+           for r in jobs.film_report_by_decade(spark, folder).collect()]
+    assert bag(got) == bag(want)
