@@ -54,280 +54,280 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Film scoring and selection ---------------------------------------------------------------
 
-def film_scores(spark, data_dir):
+def film_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film record with its budget/revenue ratio, profit flag and release year."""
     return P.film_scores(_films(spark, data_dir))
 
 
-def film_title_keys(spark, data_dir):
+def film_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's normalized title key, the join key against article titles."""
     return P.film_title_keys(_films(spark, data_dir))
 
 
-def films_min_budget(spark, data_dir):
+def films_min_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records whose budget reaches 1,000,000 (unknown budgets dropped)."""
     return P.films_min_budget(_films(spark, data_dir))
 
 
-def films_nonzero_money(spark, data_dir):
+def films_nonzero_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records with known, non-zero budget and revenue."""
     return P.films_nonzero_money(_films(spark, data_dir))
 
 
-def profitable_films(spark, data_dir):
+def profitable_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records whose rounded ratio is below 1, with no budget floor."""
     return P.profitable_films(_films(spark, data_dir))
 
 
-def company_names(spark, data_dir):
+def company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's production companies as an ordered array of names."""
     return P.company_names(_films(spark, data_dir))
 
 
-def genre_names(spark, data_dir):
+def genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's genres as an ordered array of names."""
     return P.genre_names(_films(spark, data_dir))
 
 
-def top_films(spark, data_dir):
+def top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 eligible films with the lowest budget/revenue ratio, one per id."""
     return P.top_films(_films(spark, data_dir))
 
 
-def dedupe_films_by_id(spark, data_dir):
+def dedupe_films_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per film id: the one with the lowest ratio."""
     return P.dedupe_films_by_id(_films(spark, data_dir))
 
 
-def rank_by_ratio(spark, data_dir):
+def rank_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible film ranked by ratio, with no row limit (distributed ranking)."""
     return P.rank_by_ratio(_films(spark, data_dir))
 
 
-def lookup_original_titles(spark, data_dir):
+def lookup_original_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw display titles of the top films, one row per matching film record."""
     return P.lookup_original_titles(_films(spark, data_dir))
 
 
-def distinct_film_ids(spark, data_dir):
+def distinct_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct film ids, a null id counting as one value."""
     return C.distinct_film_ids(_films(spark, data_dir))
 
 
-def film_filter_funnel(spark, data_dir):
+def film_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records left after each selection step of the report, to audit drops."""
     return C.film_filter_funnel(_films(spark, data_dir))
 
 
-def films_per_genre(spark, data_dir):
+def films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct films listed under each genre name."""
     return C.films_per_genre(_films(spark, data_dir))
 
 
-def films_per_company(spark, data_dir):
+def films_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct films of each production company."""
     return C.films_per_company(_films(spark, data_dir))
 
 
-def top_films_per_genre(spark, data_dir):
+def top_films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, the ten eligible films with the lowest ratio."""
     return C.top_films_per_genre(_films(spark, data_dir))
 
 
-def top_films_per_company(spark, data_dir):
+def top_films_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per production company, the ten eligible films with the lowest ratio."""
     return C.top_films_per_company(_films(spark, data_dir))
 
 
-def films_with_unparsable_lists(spark, data_dir):
+def films_with_unparsable_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film list columns whose text does not parse, for data-quality review."""
     return C.films_with_unparsable_lists(_films(spark, data_dir))
 
 
-def duplicate_film_ids(spark, data_dir):
+def duplicate_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film ids on several records, with copies and distinct versions."""
     return C.duplicate_film_ids(_films(spark, data_dir))
 
 
-def shared_film_keys(spark, data_dir):
+def shared_film_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film title keys used by several films (remakes) that only the year tells apart."""
     return C.shared_film_keys(_films(spark, data_dir))
 
 
-def approx_ratio_quantiles(spark, data_dir):
+def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the eligible films' ratios."""
     return C.approx_ratio_quantiles(_films(spark, data_dir))
 
 
-def read_films_parquet(spark, data_dir):
+def read_films_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged film table as stored."""
     return _films(spark, data_dir)
 
 
 # Articles -------------------------------------------------------------------------------
 
-def article_count(spark, data_dir):
+def article_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of articles in the staged dump."""
     return C.article_count(_articles(spark, data_dir))
 
 
-def article_title_keys(spark, data_dir):
+def article_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's title key, film flag, qualifier year and match tier."""
     keyed = linkage.article_title_keys(_articles(spark, data_dir))
     return keyed.select("title", "url", "title_key", "film_flag", "year", "tier")
 
 
-def article_tier_counts(spark, data_dir):
+def article_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and distinct title keys per match tier."""
     return C.article_tier_counts(_articles(spark, data_dir))
 
 
-def duplicate_articles(spark, data_dir):
+def duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles repeated verbatim in the staged dump."""
     return C.duplicate_articles(_articles(spark, data_dir))
 
 
-def article_key_collisions(spark, data_dir):
+def article_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title keys shared by several articles, with their tier mix (skew and ambiguity)."""
     return C.article_key_collisions(_articles(spark, data_dir))
 
 
-def approx_distinct_article_keys(spark, data_dir):
+def approx_distinct_article_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct article title keys."""
     return C.approx_distinct_article_keys(_articles(spark, data_dir))
 
 
-def approx_top_article_keys(spark, data_dir):
+def approx_top_article_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest article title keys and their counts, to plan for skew."""
     return C.approx_top_article_keys(_articles(spark, data_dir))
 
 
 # Linking ----------------------------------------------------------------------------------
 
-def link_top_films(spark, data_dir):
+def link_top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top film with its article from the three-tier title match."""
     return P.link_top_films(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def film_report(spark, data_dir):
+def film_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the ranked report of the top films with their linked articles."""
     return P.film_report(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def film_report_by_decade(spark, data_dir):
+def film_report_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release decade, the ten most profitable eligible films with their linked articles."""
     return P.film_report_by_decade(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def film_report_all(spark, data_dir):
+def film_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked, linked report over every eligible film."""
     return P.film_report_all(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def link_all_films(spark, data_dir):
+def link_all_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog film (id, key, year) linked by the three-tier title match."""
     return P.link_all_films(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def match_title_year(spark, data_dir):
+def match_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog films matched in tier 1 (film article of the same year)."""
     return C.match_title_tier(_films(spark, data_dir), _articles(spark, data_dir), 1)
 
 
-def match_title_tagged(spark, data_dir):
+def match_title_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog films matched in tier 2 (film article without a year)."""
     return C.match_title_tier(_films(spark, data_dir), _articles(spark, data_dir), 2)
 
 
-def match_title_untagged(spark, data_dir):
+def match_title_untagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog films matched in tier 3 (any article with the same title key)."""
     return C.match_title_tier(_films(spark, data_dir), _articles(spark, data_dir), 3)
 
 
-def unmatched_films(spark, data_dir):
+def unmatched_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog films that no article matches."""
     return C.unmatched_films(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def match_funnel(spark, data_dir):
+def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top films linked per tier, and unmatched."""
     return C.match_funnel(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def match_coverage_by_year(spark, data_dir):
+def match_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year, catalog films matched per tier and unmatched."""
     return C.match_coverage_by_year(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def ambiguous_matches(spark, data_dir):
+def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog films whose winning tier offers several articles, so the pick is a tie-break."""
     return C.ambiguous_matches(_films(spark, data_dir), _articles(spark, data_dir))
 
 
-def off_by_one_year_articles(spark, data_dir):
+def off_by_one_year_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films not linked in tier 1 that have a film article dated one year off."""
     return C.off_by_one_year_articles(_films(spark, data_dir), _articles(spark, data_dir))
 
 
 # Raw inputs: reading, validation and staging -------------------------------------------------
 
-def _film_records(spark, data_dir):
+def _film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "film_csv")
 
 
-def _documents(spark, data_dir):
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "article_xml")
 
 
-def read_film_csv_typed(spark, data_dir):
+def read_film_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw film CSV delivery parsed with the fixed 24-column schema."""
     return csvsrc.parse_film_records(_film_records(spark, data_dir))
 
 
-def read_film_csv_untyped(spark, data_dir):
+def read_film_csv_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw film CSV delivery with every column as text."""
     return csvsrc.parse_film_records_text(_film_records(spark, data_dir))
 
 
-def read_article_xml_typed(spark, data_dir):
+def read_article_xml_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dump documents parsed with the fixed nested schema."""
     return xmlsrc.parse_xml_documents(_documents(spark, data_dir))
 
 
-def read_article_xml_inferred(spark, data_dir):
+def read_article_xml_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dump documents with columns inferred by Spark's XML reader."""
     return xmlsrc.infer_xml_documents(spark, _documents(spark, data_dir))
 
 
-def article_links_flat(spark, data_dir):
+def article_links_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per navigation sublink of the raw dump documents."""
     parsed = xmlsrc.parse_xml_documents(_documents(spark, data_dir), keep=["doc_no"])
     return xmlsrc.sublinks(parsed, keep=["doc_no"])
 
 
-def film_csv_rejects(spark, data_dir):
+def film_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw film records that are short or hold mistyped values, quarantined; the rest staged."""
     records = _film_records(spark, data_dir)
     return staging.quarantine_film_records(
         records, fresh_dir(spark, "film-csv-quarantine"), fresh_dir(spark, "films-clean"))
 
 
-def article_xml_rejects(spark, data_dir):
+def article_xml_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dump documents that are malformed or lack a title or url, quarantined."""
     return staging.quarantine_article_documents(_documents(spark, data_dir), fresh_dir(spark, "article-xml-quarantine"))
 
 
-def stage_film_csv(spark, data_dir):
+def stage_film_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw film CSV delivery staged as typed Parquet."""
     return staging.stage_film_records(_film_records(spark, data_dir), fresh_dir(spark, "films-staged"))
 
 
-def stage_article_xml(spark, data_dir):
+def stage_article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dump documents staged as Parquet with title, url and abstract."""
     return staging.stage_article_documents(_documents(spark, data_dir), fresh_dir(spark, "articles-staged"))
 
 
-def _staging_plan(spark, data_dir):
+def _staging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     films_raw, docs_raw = table_path(data_dir, "film_csv"), table_path(data_dir, "article_xml")
     films_target = stable_dir(spark, "films-staged", films_raw)
     articles_target = stable_dir(spark, "articles-staged", docs_raw)
@@ -337,12 +337,12 @@ def _staging_plan(spark, data_dir):
     }
 
 
-def stage_once(spark, data_dir):
+def stage_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart-safe staging of both raw inputs; complete staged copies are reused."""
     return staging.stage_once(spark, _staging_plan(spark, data_dir))
 
 
-def write_films_parquet(spark, data_dir, files: int | None = 4):
+def write_films_parquet(spark: SparkSession, data_dir: str, files: int | None = 4) -> DataFrame:
     """The film table rewritten as a Parquet folder of four files, read back."""
     target = fresh_dir(spark, "films-copy")
     write_parquet(_films(spark, data_dir), target, files)
@@ -351,7 +351,7 @@ def write_films_parquet(spark, data_dir, files: int | None = 4):
 
 # Publishing -------------------------------------------------------------------------------
 
-def write_report_csv(spark, data_dir):
+def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report exported as one CSV file with a header, read back."""
     report = film_report(spark, data_dir)
     target = fresh_dir(spark, "report-csv")
@@ -370,21 +370,21 @@ def read_report(spark: SparkSession, url: str, table: str = REPORT_TABLE, partit
                            upper_bound=upper, num_partitions=partitions)
 
 
-def write_report_jdbc(spark, data_dir):
+def write_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report published to database table movies, read back."""
     url = jdbc_url(spark)
     publish(film_report(spark, data_dir), url)
     return read_report(spark, url)
 
 
-def read_report_jdbc(spark, data_dir):
+def read_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table movies read back in parallel id ranges."""
     url = jdbc_url(spark)
     publish(film_report(spark, data_dir), url)
     return read_report(spark, url, partitions=8, lower=1000, upper=5000)
 
 
-def publish_film_report(spark, data_dir):
+def publish_film_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw inputs once, build the report, replace table ``movies`` and read it back."""
     plan = _staging_plan(spark, data_dir)
     staging.stage_once(spark, plan).collect()
@@ -397,29 +397,29 @@ def publish_film_report(spark, data_dir):
 
 # Streaming -------------------------------------------------------------------------------
 
-def _stream_dirs(spark, name):
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return fresh_dir(spark, name + "-sink"), fresh_dir(spark, name + "-checkpoint")
 
 
-def stream_stage_film_csv(spark, data_dir):
+def stream_stage_film_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film CSV records staged continuously by a checkpointed stream."""
     sink, ckpt = _stream_dirs(spark, "stream-films")
     run_to_end(start_film_csv_staging(spark, data_dir, sink, ckpt, pattern="film_csv.parquet"))
     return read_parquet(spark, sink)
 
 
-def stream_stage_article_xml(spark, data_dir):
+def stream_stage_article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump documents staged continuously by a checkpointed stream."""
     sink, ckpt = _stream_dirs(spark, "stream-articles")
     run_to_end(start_article_xml_staging(spark, data_dir, sink, ckpt, pattern="article_xml.parquet"))
     return read_parquet(spark, sink)
 
 
-def _candidates(spark, data_dir):
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_candidate_table(_articles(spark, data_dir), fresh_dir(spark, "article-candidates"))
 
 
-def stream_link_new_films(spark, data_dir):
+def stream_link_new_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered films linked to the staged articles as they stream in."""
     sink, ckpt = _stream_dirs(spark, "stream-links")
     cands = _candidates(spark, data_dir)
@@ -427,7 +427,7 @@ def stream_link_new_films(spark, data_dir):
     return read_parquet(spark, sink)
 
 
-def stream_match_funnel(spark, data_dir):
+def stream_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of newly delivered films per match tier."""
     sink, ckpt = _stream_dirs(spark, "stream-funnel")
     cands = _candidates(spark, data_dir)
@@ -436,7 +436,7 @@ def stream_match_funnel(spark, data_dir):
     return complete_counts(counts, "tier", C.TIERS_AND_UNMATCHED, "films", "int")
 
 
-def stream_article_key_counts(spark, data_dir):
+def stream_article_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of arriving dump documents per article title key."""
     sink, ckpt = _stream_dirs(spark, "stream-key-counts")
     run_to_end(start_article_key_counts(spark, data_dir, sink, ckpt, pattern="article_xml.parquet"))
