@@ -327,7 +327,7 @@ def stage_article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_article_documents(_documents(spark, data_dir), fresh_dir(spark, "articles-staged"))
 
 
-def _staging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staging_plan(spark: SparkSession, data_dir: str) -> dict:
     films_raw, docs_raw = table_path(data_dir, "film_csv"), table_path(data_dir, "article_xml")
     films_target = stable_dir(spark, "films-staged", films_raw)
     articles_target = stable_dir(spark, "articles-staged", docs_raw)
