@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--parquet", help="write the result to this Parquet folder, replacing it")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"cinelink-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"cinelink-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.parquet:
         result.write.mode("overwrite").parquet(args.parquet)
