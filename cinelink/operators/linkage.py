@@ -156,37 +156,25 @@ def link_films(
 
 
 def lookup_candidates(
-    films: DataFrame, candidates: DataFrame, key: str = "title_key", year: str = "year", with_counts: bool = False
+    films: DataFrame, dated: DataFrame, fallback: DataFrame, key: str = "title_key", year: str = "year"
 ) -> DataFrame:
-    """Pick each film's winner from a stored candidate table with two stateless lookups.
+    """Pick each film's winner from stored candidates with two stateless lookups.
 
-    For streams joined to a static candidate table: one left join on (key, year) for a
-    tier-1 article and one on (key, fallback slot) for tiers 2 and 3. Each film meets
-    at most one candidate row per join, and no state is kept between batches.
+    For streams joined to static candidate tables: ``dated`` holds (title_key, slot, b1) and
+    ``fallback`` holds (title_key, b2, b3), as split from ``article_candidates``. One left join
+    on (key, year) finds a tier-1 article and one on key finds tiers 2 and 3; each film meets
+    at most one row per join, and no state is kept between batches.
     """
-    k = F.col(key)
-    extra1 = ["c1"] if with_counts else []
-    extra2 = ["c2", "c3"] if with_counts else []
-    dated = candidates.where(F.col("slot") != FALLBACK_SLOT).select(
-        F.col("title_key").alias("_k1"), F.col("slot").alias("_s1"), "b1", *extra1)
-    fallback = candidates.where(F.col("slot") == FALLBACK_SLOT).select(
-        F.col("title_key").alias("_k2"), "b2", "b3", *extra2)
-    j1 = films.join(dated, (k == dated["_k1"]) & (F.col(year) == dated["_s1"]), "left")
-    j2 = j1.join(fallback, F.col(key) == fallback["_k2"], "left")
+    d = dated.select(F.col("title_key").alias("_k1"), F.col("slot").alias("_s1"), "b1")
+    fb = fallback.select(F.col("title_key").alias("_k2"), "b2", "b3")
+    j1 = films.join(d, (F.col(key) == F.col("_k1")) & (F.col(year) == F.col("_s1")), "left")
+    j2 = j1.join(fb, F.col(key) == F.col("_k2"), "left")
     out = j2.withColumn("_choice", _choice(F.col("b1"), F.col("b2"), F.col("b3")))
-    extra = []
-    if with_counts:
-        t = F.col("_choice.tier")
-        extra = [
-            F.when(t == 1, F.col("c1")).when(t == 2, F.col("c2")).when(t == 3, F.col("c3"))
-            .cast("bigint").alias("candidates")
-        ]
     return out.select(
         *[F.col(c) for c in films.columns],
         F.col("_choice.tier").alias("tier"),
         F.col("_choice.url").alias("url"),
         F.col("_choice.abstract").alias("abstract"),
-        *extra,
     )
 
 

@@ -1,9 +1,11 @@
 """Streaming linkage and running counts.
 
 New film deliveries are linked to a static, staged article table as they
-arrive. The articles are reduced once, before the stream starts, to one row of
-best candidates per title key and written as a Parquet table; each micro-batch
-then joins its new films to that compact table instead of re-reading the dump.
+arrive. The articles are reduced once, before the stream starts, to their best
+candidates per title key and year slot, stored as two tables bucketed by their
+join keys (dated tier-1 candidates by key and year, fallback candidates by key).
+Each micro-batch then joins its new films to those tables: the bucketed scans
+need no shuffle, so only the batch's own rows move, and the dump is never re-read.
 
 Running counts use stateful aggregation in update mode. Each batch's changed
 counts are written to their own folder named by batch id (rewriting the same
@@ -13,13 +15,15 @@ latest batch per group.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelink.functions.fields import release_year
 from cinelink.functions.text import film_title_key
-from cinelink.operators.linkage import article_candidates, article_title_keys, lookup_candidates
+from cinelink.operators.linkage import FALLBACK_SLOT, article_candidates, article_title_keys, lookup_candidates
 from cinelink.sources.csv import parse_film_records
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents
@@ -28,10 +32,26 @@ from cinelink.streaming.staging import DOCUMENTS_DDL, FILM_RECORDS_DDL, read_raw
 LINK_COLUMNS = ["id", "title_key", "year", "tier", "url", "abstract"]
 
 
-def build_candidate_table(articles: DataFrame, target: str) -> DataFrame:
-    """Reduce staged articles to best candidates per title key and store them at ``target``."""
-    write_parquet(article_candidates(article_title_keys(articles)), target)
-    return read_parquet(articles.sparkSession, target)
+def build_candidate_table(articles: DataFrame, target: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Reduce staged articles to best candidates and store them below ``target``.
+
+    Returns (dated, fallback): tables bucketed by (title_key, slot) and by title_key, in
+    ``buckets`` buckets (default: the session's shuffle partitions), registered in the
+    session catalog under names unique to this call. The articles are scanned once.
+    """
+    spark = articles.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_parquet(article_candidates(article_title_keys(articles)), f"{target}/all")
+    cands = read_parquet(spark, f"{target}/all")
+    tag = uuid.uuid4().hex[:12]
+    dated = cands.where(F.col("slot") != FALLBACK_SLOT).select("title_key", "slot", "b1")
+    fallback = cands.where(F.col("slot") == FALLBACK_SLOT).select("title_key", "b2", "b3")
+    tables = []
+    for name, frame, keys in (("dated", dated, ["title_key", "slot"]), ("fallback", fallback, ["title_key"])):
+        table = f"cinelink_candidates_{name}_{tag}"
+        frame.write.mode("overwrite").bucketBy(n, *keys).sortBy(*keys).option("path", f"{target}/{name}").saveAsTable(table)
+        tables.append(spark.table(table))
+    return tables[0], tables[1]
 
 
 def new_film_triples(records: DataFrame) -> DataFrame:
@@ -43,14 +63,15 @@ def new_film_triples(records: DataFrame) -> DataFrame:
     return triples.dropDuplicates(["id", "title_key", "year"])
 
 
-def linked_stream(spark: SparkSession, source: str, candidates: DataFrame, pattern: str | None = None,
-                  max_files: int | None = None) -> DataFrame:
+def linked_stream(spark: SparkSession, source: str, candidates: tuple[DataFrame, DataFrame],
+                  pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     raw = read_raw_stream(spark, source, FILM_RECORDS_DDL, pattern, max_files)
-    return lookup_candidates(new_film_triples(raw), candidates).select(*LINK_COLUMNS)
+    dated, fallback = candidates
+    return lookup_candidates(new_film_triples(raw), dated, fallback).select(*LINK_COLUMNS)
 
 
 def start_film_linking(
-    spark: SparkSession, source: str, candidates: DataFrame, sink: str, checkpoint: str,
+    spark: SparkSession, source: str, candidates: tuple[DataFrame, DataFrame], sink: str, checkpoint: str,
     pattern: str | None = None, max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Link arriving film records; each new (id, title_key, year) is appended to ``sink`` once."""
@@ -83,7 +104,7 @@ def latest_counts(spark: SparkSession, sink: str, keys: list[str], value: str) -
 
 
 def start_match_funnel(
-    spark: SparkSession, source: str, candidates: DataFrame, sink: str, checkpoint: str,
+    spark: SparkSession, source: str, candidates: tuple[DataFrame, DataFrame], sink: str, checkpoint: str,
     pattern: str | None = None, max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running count of newly delivered, deduplicated films per winning tier (null: unmatched)."""
