@@ -102,3 +102,25 @@ def test_streams_match_batch_jobs(spark, folder):
     got_counts = {r.title_key: r.articles for r in jobs.stream_article_key_counts(spark, folder).collect()}
     assert got_counts == dict(want_counts)
     assert bag(jobs.stream_stage_film_csv(spark, folder).collect()) == bag(jobs.stage_film_csv(spark, folder).collect())
+
+
+def test_exports_return_the_report(spark, folder):
+    import json
+
+    report = jobs.film_report(spark, folder).collect()
+    as_json = [tuple(json.dumps(v, separators=(",", ":"), ensure_ascii=False) if isinstance(v, list) else v for v in r)
+               for r in report]
+    assert bag(jobs.write_report_csv(spark, folder).collect()) == bag(as_json)
+    assert bag(jobs.write_report_jdbc(spark, folder).collect()) == bag(report)
+    assert bag(jobs.read_report_jdbc(spark, folder).collect()) == bag(report)
+
+
+def test_publish_builds_the_report_from_raw_deliveries(spark, folder):
+    from cinelink.sources.csv import parse_film_records
+    from cinelink.sources.staging import article_rows
+
+    films = parse_film_records(spark.read.parquet(os.path.join(folder, "film_csv.parquet")))
+    articles = article_rows(spark.read.parquet(os.path.join(folder, "article_xml.parquet")))
+    want = P.film_report(films, articles).collect()
+    assert bag(jobs.publish_film_report(spark, folder).collect()) == bag(want)
+    assert bag(jobs.publish_film_report(spark, folder).collect()) == bag(want)
