@@ -17,7 +17,7 @@ from cinelink.schemas import ARTICLE_COLUMNS, FILM_NAMES
 from cinelink.sources.csv import csv_field_count, film_record_struct, parse_film_records, read_csv
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents, read_xml, xml_problems
-from cinelink.workspace import checkpoint_dir
+from cinelink.workspace import fresh_dir
 
 MARKER = "_SUCCESS"
 
@@ -143,14 +143,17 @@ def refresh_staged_films(spark: SparkSession, staged: str, delivery: DataFrame)
     """Merge a typed film delivery into the staged film table at ``staged``, in place.
 
     Staged rows whose id occurs (non-null) in the delivery are removed, and all
-    delivery rows are added. The merged rows are first checkpointed to the
-    shared checkpoint folder, so the staged folder is no longer an input when it
-    is replaced. Merging the same delivery again gives the same table.
+    delivery rows are added. The merged rows are first written completely to a new
+    folder below the shared output root; only then is the staged folder replaced from
+    that copy, so the staged folder is never read while it is being rewritten. A staged
+    folder without its completion marker (a replace that was cut off) is refused rather
+    than merged into; the last complete merge is still in its pending folder.
     """
-    checkpoint_dir(spark)
-    current = read_parquet(spark, staged)
-    merged = merge_films(current, delivery).checkpoint(eager=True)
-    write_parquet(merged, staged)
+    if not is_complete(spark, staged):
+        raise RuntimeError(f"staged table {staged} is incomplete; restore it before merging")
+    pending = fresh_dir(spark, "films-merge")
+    write_parquet(merge_films(read_parquet(spark, staged), delivery), pending)
+    write_parquet(read_parquet(spark, pending), staged)
     return read_parquet(spark, staged)
 
 

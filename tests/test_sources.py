@@ -219,3 +219,12 @@ def test_parquet_write_honors_file_count_and_replaces(spark, scratch):
     write_parquet(df.limit(10), scratch + "/t")
     back = read_parquet(spark, scratch + "/t")
     assert back.count() == 10 and back.schema.simpleString() == df.schema.simpleString()
+
+
+def test_merge_refuses_an_incomplete_staged_table(spark, scratch):
+    staged = scratch + "/staged"
+    write_parquet(csvsrc.parse_film_records(records_df(spark, [record(id="1", title="a")])), staged)
+    os.remove(os.path.join(staged, "_SUCCESS"))
+    delivery = csvsrc.parse_film_records(records_df(spark, [record(id="1", title="b")]))
+    with pytest.raises(RuntimeError):
+        staging.refresh_staged_films(spark, staged, delivery)
