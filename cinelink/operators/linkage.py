@@ -113,10 +113,10 @@ def link_films(
     """Add ``tier``, ``url`` and ``abstract`` of each film's winning article (nulls when none).
 
     ``films`` keeps its columns; ``row_key`` names the columns that identify a film:
-    rows sharing a row key come out as one row (their other columns should agree). Set ``bounded`` when ``films`` is a small, size-limited set
-    (such as a top-N): its keys are then broadcast to filter the article scan. With
-    ``with_counts``, also add ``candidates``: the number of distinct urls (null
-    counting as one) in the winning tier.
+    rows sharing a row key come out as one row (their other columns should agree).
+    Set ``bounded`` when ``films`` is a small, size-limited set (such as a top-N): its
+    keys are then broadcast to filter the article scan. With ``with_counts``, also add
+    ``candidates``: the number of distinct urls (null counting as one) in the winning tier.
 
     Each film probes the candidates with two keys, (key, year) and (key, fallback
     slot), in a single left equi-join on the candidates' grouping columns: the
