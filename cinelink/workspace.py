@@ -62,8 +62,9 @@ def output_root(spark: SparkSession) -> str:
     if base:
         return base.rstrip("/") + "/cinelink-output"
     current = spark.sparkContext.getCheckpointDir()
-    if current:
-        # The context's folder is <base>/<context id>; the output root sits beside it.
+    scratch = _local_scratch.get(spark.sparkContext.applicationId)
+    if current and not (scratch and current.startswith(scratch)):
+        # A folder the caller set on the context: <base>/<context id>; the output root sits beside it.
         return current.rstrip("/").rsplit("/", 1)[0] + "/cinelink-output"
     return os.path.join(_local_folder(spark), "output")
 

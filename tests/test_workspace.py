@@ -16,3 +16,9 @@ def test_output_root_setting_wins(spark, scratch):
         assert workspace.fresh_dir(spark, "q").startswith(scratch + "/q-")
     finally:
         spark.conf.unset(workspace.OUTPUT_ROOT_CONF)
+
+
+def test_output_root_does_not_move_when_checkpoints_start(spark):
+    before = workspace.output_root(spark)
+    workspace.checkpoint_dir(spark)
+    assert workspace.output_root(spark) == before
