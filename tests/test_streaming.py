@@ -75,3 +75,18 @@ def test_running_key_counts_and_linking(spark, scratch):
     got = {(r.id, r.year): (r.tier, r.url) for r in read_parquet(spark, out).collect()}
     assert got == {(1, 2000): (1, "h2"), (2, 1990): (3, "h"), (3, None): (None, None)}
     assert read_parquet(spark, out).count() == 3
+
+
+def test_running_counts_survive_a_replayed_batch(spark, scratch):
+    docs = [(i, f"<doc><title>Wikipedia: {t}</title><url>u{i}</url></doc>") for i, t in enumerate(["A", "A", "B", "A"])]
+    src, sink, ckpt = scratch + "/docs", scratch + "/counts", scratch + "/ckpt"
+    drop_files(spark, src, docs, "doc_no bigint, doc string", 0)
+    sstage.run_to_end(linking.start_article_key_counts(spark, src, sink, ckpt, max_files=1))
+    # A stop after the last batch wrote its counts but before its progress was committed.
+    last = max(int(n) for n in os.listdir(ckpt + "/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    sstage.run_to_end(linking.start_article_key_counts(spark, src, sink, ckpt, max_files=1))
+    counts = {r.title_key: r.articles for r in linking.latest_counts(spark, sink, ["title_key"], "articles").collect()}
+    assert counts == {"a": 3, "b": 1}
