@@ -12,6 +12,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
+    """Map of job name to its reference SQL text, read from ``plans/sql``."""
     folder = resources.files("cinelink.plans") / "sql"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):

@@ -26,10 +26,12 @@ QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def article_count(articles: DataFrame) -> DataFrame:
+    """One row: the number of article rows, repeats and nulls included."""
     return count_rows(articles, "articles")
 
 
 def distinct_film_ids(films: DataFrame) -> DataFrame:
+    """One row: distinct film ids, a null id counting as one value."""
     return count_distinct_values(films, "id", "ids")
 
 
@@ -87,11 +89,13 @@ def _names_per_film(films: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def films_per_genre(films: DataFrame) -> DataFrame:
+    """Distinct known film ids listed under each genre name."""
     pairs = _names_per_film(films, "genres", "genre")
     return pairs.groupBy("genre").agg(F.count_distinct("id").alias("films"))
 
 
 def films_per_company(films: DataFrame) -> DataFrame:
+    """Distinct known film ids of each production company name, spaces significant."""
     pairs = _names_per_film(films, "production_companies", "company")
     return pairs.groupBy("company").agg(F.count_distinct("id").alias("films"))
 
@@ -113,10 +117,12 @@ def _top_per_name(films: DataFrame, column: str, name: str, k: int, floor: float
 
 
 def top_films_per_genre(films: DataFrame, k: int = 10, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
+    """Per genre name, the ``k`` eligible films with the least (ratio, id), ranked 1..k."""
     return _top_per_name(films, "genres", "genre", k, floor)
 
 
 def top_films_per_company(films: DataFrame, k: int = 10, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
+    """Per production company, the ``k`` eligible films with the least (ratio, id), ranked 1..k."""
     return _top_per_name(films, "production_companies", "company", k, floor)
 
 
@@ -182,6 +188,7 @@ def match_title_tier(films: DataFrame, articles: DataFrame, tier: int) -> DataFr
 
 
 def unmatched_films(films: DataFrame, articles: DataFrame) -> DataFrame:
+    """Catalog (id, title_key, year) triples that no article matches in any tier."""
     linked = link_all_films(films, articles)
     return linked.where(F.col("tier").isNull()).select("id", "title_key", "year")
 

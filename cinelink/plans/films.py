@@ -65,10 +65,12 @@ def profitable_films(films: DataFrame) -> DataFrame:
 
 
 def company_names(films: DataFrame) -> DataFrame:
+    """``id`` and the production company names of every film row, in list order."""
     return films.select("id", list_names("production_companies").alias("production_companies"))
 
 
 def genre_names(films: DataFrame) -> DataFrame:
+    """``id`` and the genre names of every film row, in list order."""
     return films.select("id", list_names("genres").alias("genres"))
 
 

@@ -65,6 +65,7 @@ def new_film_triples(records: DataFrame) -> DataFrame:
 
 def linked_stream(spark: SparkSession, source: str, candidates: tuple[DataFrame, DataFrame],
                   pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+    """New, deduplicated (id, title_key, year) film triples from a stream of raw records, linked."""
     raw = read_raw_stream(spark, source, FILM_RECORDS_DDL, pattern, max_files)
     dated, fallback = candidates
     return lookup_candidates(new_film_triples(raw), dated, fallback).select(*LINK_COLUMNS)
