@@ -384,6 +384,21 @@ def read_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, url, partitions=8, lower=1000, upper=5000)
 
 
+def publish_from_files(
+    spark: SparkSession, films_csv: str, dump_xml: str, staged_dir: str, url: str | None = None,
+    table: str = REPORT_TABLE, n: int = P.DEFAULT_TOP_N, floor: float = P.DEFAULT_BUDGET_FLOOR,
+) -> DataFrame:
+    """Stage a film CSV file and a dump XML file once below ``staged_dir``, build the ranked
+    report, replace ``table`` in the database at ``url`` and return the table read back."""
+    films_target, articles_target = f"{staged_dir.rstrip('/')}/films", f"{staged_dir.rstrip('/')}/articles"
+    plan = staging.file_staging_plan(spark, films_csv, dump_xml, films_target, articles_target)
+    staging.stage_once(spark, plan).collect()
+    report = P.film_report(read_parquet(spark, films_target), read_parquet(spark, articles_target), n, floor)
+    target = url or jdbc_url(spark)
+    publish(report, target, table)
+    return read_report(spark, target, table)
+
+
 def publish_film_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw inputs once, build the report, replace table ``movies`` and read it back."""
     plan = _staging_plan(spark, data_dir)

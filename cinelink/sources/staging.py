@@ -94,6 +94,22 @@ def stage_once(
     return out
 
 
+def file_staging_plan(
+    spark: SparkSession, films_csv: str, dump_xml: str, films_target: str, articles_target: str,
+    header: bool = True,
+) -> dict[str, tuple[Callable[[], DataFrame] | None, str]]:
+    """``stage_once`` input for raw files: the film CSV and the dump XML, each to its target.
+
+    A raw path that does not exist gives no builder, so staging fails only when its
+    target is not complete either.
+    """
+    films_build = (lambda: read_csv(spark, films_csv, header=header)) if path_exists(spark, films_csv) else None
+    articles_build = (
+        (lambda: read_xml(spark, dump_xml).select(*ARTICLE_COLUMNS)) if path_exists(spark, dump_xml) else None
+    )
+    return {"films": (films_build, films_target), "articles": (articles_build, articles_target)}
+
+
 def film_record_problems(records: DataFrame, column: str = "record", keep: list[str] | None = None) -> DataFrame:
     """Add ``short`` and ``bad_columns`` to raw film CSV records.
 

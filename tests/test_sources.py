@@ -228,3 +228,28 @@ def test_merge_refuses_an_incomplete_staged_table(spark, scratch):
     delivery = csvsrc.parse_film_records(records_df(spark, [record(id="1", title="b")]))
     with pytest.raises(RuntimeError):
         staging.refresh_staged_films(spark, staged, delivery)
+
+
+def test_publish_from_raw_files(spark, scratch):
+    from cinelink import jobs
+    from cinelink.plans import films as P
+
+    recs = [record(id=str(i), title=f"Film {i}", budget="2000000.0", revenue=str(4_000_000 + i),
+                   release_date="2001-05-01") for i in range(5)]
+    csv_path = scratch + "/films.csv"
+    with open(csv_path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(FILM_NAMES) + "\n" + "\n".join(recs) + "\n")
+    xml_path = scratch + "/dump.xml"
+    with open(xml_path, "w", encoding="utf-8") as fh:
+        fh.write("<feed>\n" + "\n".join(
+            f"<doc><title>Wikipedia: Film {i} (2001 film)</title><url>u{i}</url><abstract>a</abstract></doc>"
+            for i in range(0, 5, 2)) + "\n</feed>\n")
+    url = "jdbc:derby:memory:cinelink_files_test;create=true"
+    got = jobs.publish_from_files(spark, csv_path, xml_path, scratch + "/staged", url)
+    films = csvsrc.read_csv(spark, csv_path)
+    articles = xmlsrc.read_xml(spark, xml_path).select("title", "url", "abstract")
+    assert bag(got.collect()) == bag(P.film_report(films, articles).collect())
+    assert sorted((r.id, r.url) for r in got.collect()) == [(0, "u0"), (1, None), (2, "u2"), (3, None), (4, "u4")]
+    with pytest.raises(FileNotFoundError):
+        staging.stage_once(spark, staging.file_staging_plan(spark, scratch + "/none.csv", xml_path,
+                                                            scratch + "/s2/films", scratch + "/s2/articles"))
