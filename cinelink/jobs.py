@@ -360,14 +360,17 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csvsrc.read_written_csv(spark, target, ddl)
 
 
-def publish(report: DataFrame, url: str, table: str = REPORT_TABLE, mode: str = "overwrite") -> None:
-    jdbc.write_table(report.select(*REPORT_COLUMNS), url, table, mode)
+def publish(report: DataFrame, url: str, table: str = REPORT_TABLE, mode: str = "overwrite",
+            properties: dict | None = None) -> None:
+    """Write the report's columns to ``table``, replacing it by default."""
+    jdbc.write_table(report.select(*REPORT_COLUMNS), url, table, mode, properties)
 
 
 def read_report(spark: SparkSession, url: str, table: str = REPORT_TABLE, partitions: int = 4,
-                lower: int = 0, upper: int = 1_000_000) -> DataFrame:
+                lower: int = 0, upper: int = 1_000_000, properties: dict | None = None) -> DataFrame:
+    """Read a published report back in ``partitions`` id ranges."""
     return jdbc.read_table(spark, url, table, schema=REPORT_DDL, column="id", lower_bound=lower,
-                           upper_bound=upper, num_partitions=partitions)
+                           upper_bound=upper, num_partitions=partitions, properties=properties)
 
 
 def write_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +390,7 @@ def read_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_from_files(
     spark: SparkSession, films_csv: str, dump_xml: str, staged_dir: str, url: str | None = None,
     table: str = REPORT_TABLE, n: int = P.DEFAULT_TOP_N, floor: float = P.DEFAULT_BUDGET_FLOOR,
+    properties: dict | None = None,
 ) -> DataFrame:
     """Stage a film CSV file and a dump XML file once below ``staged_dir``, build the ranked
     report, replace ``table`` in the database at ``url`` and return the table read back."""
@@ -395,8 +399,8 @@ def publish_from_files(
     staging.stage_once(spark, plan).collect()
     report = P.film_report(read_parquet(spark, films_target), read_parquet(spark, articles_target), n, floor)
     target = url or jdbc_url(spark)
-    publish(report, target, table)
-    return read_report(spark, target, table)
+    publish(report, target, table, properties=properties)
+    return read_report(spark, target, table, properties=properties)
 
 
 def publish_film_report(spark: SparkSession, data_dir: str) -> DataFrame:
