@@ -125,14 +125,15 @@ def write_csv(
 
     ``"`` is both quote and escape, spaces are kept, null is an empty field and
     the empty string is ``""``. Array columns are written as JSON text.
-    ``single_file`` produces exactly one part file (one task writes it).
+    ``single_file`` produces exactly one part file: the rows are shuffled to one
+    partition, so everything before the write still runs in parallel.
     """
     out = df.select(
         *[F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "map", "struct") else F.col(f.name)
           for f in df.schema.fields]
     )
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     (
         out.write.mode("overwrite")
         .options(header=header, sep=sep, quote='"', escape='"', encoding=encoding,
