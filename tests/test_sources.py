@@ -253,3 +253,10 @@ def test_publish_from_raw_files(spark, scratch):
     with pytest.raises(FileNotFoundError):
         staging.stage_once(spark, staging.file_staging_plan(spark, scratch + "/none.csv", xml_path,
                                                             scratch + "/s2/films", scratch + "/s2/articles"))
+
+
+def test_jdbc_write_with_a_connection_cap(spark):
+    url = "jdbc:derby:memory:cinelink_cap_test;create=true"
+    df = spark.range(0, 200).selectExpr("CAST(id AS INT) AS id", "CAST(id AS STRING) AS s").repartition(16)
+    jdbc.write_table(df, url, "capped", max_connections=2)
+    assert bag(jdbc.read_table(spark, url, "capped", schema="id int, s string").collect()) == bag(df.collect())
