@@ -110,10 +110,21 @@ def _shape_top(rows: DataFrame) -> DataFrame:
     )
 
 
+def _first_n(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows with the least (ratio, id).
+
+    A bounded N is one TakeOrderedAndProject (each task keeps N rows, one task merges
+    them). Beyond ``BROADCAST_TOP_N_LIMIT`` that merge would not fit one task, so the
+    rows are ranked by the distributed ranking and filtered instead.
+    """
+    if _broadcastable(n):
+        return top_k(rows, n, ["ratio", "id"])
+    return rank_global(rows, ["ratio", "id"], "_rank").where(F.col("_rank") <= n).drop("_rank")
+
+
 def top_films_full(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """``top_films`` plus ``display_title`` (the raw title of the kept record)."""
-    best = top_k(eligible_films(films, floor), n, ["ratio", "id"])
-    return _shape_top(best)
+    return _shape_top(_first_n(eligible_films(films, floor), n))
 
 
 def top_films(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
@@ -146,7 +157,7 @@ def link_top_films(
 
 def lookup_original_titles(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """Raw titles of every films row whose id is a top film (a repeated id gives several rows)."""
-    ids = top_k(eligible_films(films, floor), n, ["ratio", "id"]).select("id")
+    ids = _first_n(eligible_films(films, floor), n).select("id")
     if _broadcastable(n):
         ids = F.broadcast(ids)
     return films.select("id", "title").join(ids, "id", "inner")

@@ -104,3 +104,12 @@ def test_literal_columns_and_padded_union(spark):
     assert rest.schema == matched.schema
     both = union_all([matched, spark.createDataFrame([(3,)], "id int")], allow_missing=True)
     assert sorted(tuple(r) for r in union_all([both, rest]).collect()) == [(1, "u", "a"), (2, None, None), (3, None, None)]
+
+
+def test_large_top_n_is_selected_without_a_single_task_merge(spark, monkeypatch):
+    films = films_df(spark, [(i, f"Film {i}", "2000-01-01", 1_000_000.0 + (i % 7) * 1000, 4_000_000) for i in range(40)])
+    small = [tuple(r) for r in P.top_films(films, n=25).collect()]
+    monkeypatch.setattr(P, "BROADCAST_TOP_N_LIMIT", 5)
+    big = P.top_films(films, n=25)
+    assert "TakeOrderedAndProject" not in big._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in big.collect()) == sorted(small)
