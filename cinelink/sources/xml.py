@@ -95,14 +95,17 @@ def read_xml_inferred(spark: SparkSession, path: str | list[str], row_tag: str =
     return infer_xml_documents(spark, read_dump_documents(spark, path, row_tag), "doc", row_tag)
 
 
-def infer_xml_documents(spark: SparkSession, docs: DataFrame, column: str = "doc", row_tag: str = ROW_TAG) -> DataFrame:
+def infer_xml_documents(
+    spark: SparkSession, docs: DataFrame, column: str = "doc", row_tag: str = ROW_TAG, sampling_ratio: float = 1.0,
+) -> DataFrame:
     """Infer columns from a table of raw documents with Spark's XML reader.
 
     The reader takes the documents as a distributed collection of strings, so
-    inference and parsing both run in the executors.
+    inference and parsing both run in the executors; ``sampling_ratio`` below 1
+    infers the schema from that share of the documents and still parses them all.
     """
     strings = docs.select(column).where(F.col(column).isNotNull()).rdd.map(lambda r: r[0])
-    return spark.read.options(rowTag=row_tag, mode="PERMISSIVE").xml(strings)
+    return spark.read.options(rowTag=row_tag, mode="PERMISSIVE", samplingRatio=sampling_ratio).xml(strings)
 
 
 def sublinks(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
