@@ -45,3 +45,14 @@ def test_report_is_independent_of_partitioning(spark, films, articles, parts):
     assert repr(base) == repr(again)
     ratings = sorted(r[3] for r in base)
     assert ratings == list(range(1, len(base) + 1))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 10_000)), max_size=60, unique_by=lambda t: t[1]),
+       st.integers(1, 9))
+def test_global_rank_equals_sorted_position(spark, rows, parts):
+    from cinelink.operators.relational import rank_global
+
+    df = spark.createDataFrame(rows, "score int, id int").repartition(parts)
+    got = {r.id: r.rating for r in rank_global(df, ["score", "id"]).collect()}
+    assert got == {i: pos + 1 for pos, (_, i) in enumerate(sorted(rows))}
