@@ -113,3 +113,15 @@ def test_large_top_n_is_selected_without_a_single_task_merge(spark, monkeypatch)
     big = P.top_films(films, n=25)
     assert "TakeOrderedAndProject" not in big._jdf.queryExecution().executedPlan().toString()
     assert sorted(tuple(r) for r in big.collect()) == sorted(small)
+
+
+def test_catalog_linkage_scans_each_table_once(spark, scratch):
+    films = films_df(spark, [(i, f"F{i % 4}", "2000-01-01", 2e6, 10**8) for i in range(20)])
+    arts = articles_df(spark, [(f"Wikipedia: F{i % 4} ({2000 - i % 2} film)", f"u{i}", "a") for i in range(30)])
+    films.write.parquet(scratch + "/films")
+    arts.write.parquet(scratch + "/articles")
+    linked = P.link_all_films(spark.read.parquet(scratch + "/films"), spark.read.parquet(scratch + "/articles"))
+    linked.collect()
+    plan = linked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count(scratch + "/articles") == 1 and plan.count(scratch + "/films") == 1
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
