@@ -7,7 +7,7 @@ and returns a lazy DataFrame; nothing here runs a Spark action except
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelink.functions.fields import at_least, cost_ratio, known_nonzero, list_names, profit_flag, release_year
@@ -254,8 +254,6 @@ def film_report_by_decade(
     most k per decade (a four-digit year bounds the decades), so their keys are broadcast
     to filter the article scan. Films without a release year form their own group.
     """
-    from pyspark.sql import Window
-
     rows = _shape_top(eligible_films(films, floor)).withColumn(
         "decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
     w = Window.partitionBy("decade").orderBy("ratio_revenue_budget", "id")
