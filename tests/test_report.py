@@ -125,3 +125,17 @@ def test_catalog_linkage_scans_each_table_once(spark, scratch):
     plan = linked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count(scratch + "/articles") == 1 and plan.count(scratch + "/films") == 1
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_count_reports_on_empty_inputs_list_every_value(spark):
+    from cinelink.plans import catalog as C
+
+    films = films_df(spark, [])
+    arts = articles_df(spark, [])
+    assert sorted(tuple(r) for r in C.article_tier_counts(arts).collect()) == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
+    funnel = {r.tier: r.films for r in C.match_funnel(films, arts).collect()}
+    assert funnel == {1: 0, 2: 0, 3: 0, None: 0}
+    stages = {r.stage: r.films for r in C.film_filter_funnel(films).collect()}
+    assert stages == {"all": 0, "with_id": 0, "min_budget": 0, "nonzero": 0, "profitable": 0, "distinct_ids": 0, "top": 0}
+    assert [tuple(r) for r in C.article_count(arts).collect()] == [(0,)]
+    assert [tuple(r) for r in C.distinct_film_ids(films).collect()] == [(0,)]
