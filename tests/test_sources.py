@@ -260,3 +260,10 @@ def test_jdbc_write_with_a_connection_cap(spark):
     df = spark.range(0, 200).selectExpr("CAST(id AS INT) AS id", "CAST(id AS STRING) AS s").repartition(16)
     jdbc.write_table(df, url, "capped", max_connections=2)
     assert bag(jdbc.read_table(spark, url, "capped", schema="id int, s string").collect()) == bag(df.collect())
+
+
+def test_stage_once_uses_a_complete_copy_when_raw_input_is_gone(spark, scratch):
+    target = scratch + "/films"
+    write_parquet(csvsrc.parse_film_records(records_df(spark, [record(id="1"), record(id="2")])), target)
+    got = {r.dataset: r.rows for r in staging.stage_once(spark, {"films": (None, target)}).collect()}
+    assert got == {"films": 2}
