@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelink.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
+from cinelink.llm.exact_copies import find_copies
 from cinelink.llm.repeats import remove_earlier_passages
+from cinelink.llm.secrets import find_secrets
+from cinelink.llm.warc import read_captures, write_archives
+from cinelink.workspace import fresh_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +26,50 @@ def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: counts of the basic kinds, a digest of their spans, and all spans."""
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = {f"n_{kind}": F.size(of(kind)).cast("long") for kind in ("assign", "access", "hex")}
+    return (
+        find_secrets(_table(spark, data_dir, "documents"))
+        .withColumns(counts)
+        .select(F.col("id").alias("doc_id"), *counts, F.sha2(_span_list(of("assign", "access", "hex")), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are passages of benchmark items, of which items, and whether that spoils it."""
+    found = find_benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.withColumn("n_hit", hit_words(F.col("spans"))).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stands for each group of texts that are equal but for white space."""
+    return find_copies(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read these back, and tell how each page was recorded."""
+    path = fresh_dir(spark, "page-archive")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    page = lambda column: F.regexp_extract(column, "^<urn:page:(-?[0-9]+)>$", 1)
+    return read_captures(spark, path, with_payload=False).select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        page(F.col("response.refers_to")).cast("long").alias("refers_to"),
+    )
