@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelink.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinelink.llm.exact_copies import find_copies
+from cinelink.llm.near_copies import find_near_copies
 from cinelink.llm.repeats import remove_earlier_passages
 from cinelink.llm.secrets import find_secrets
 from cinelink.llm.warc import read_captures, write_archives
@@ -73,3 +74,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         page(F.col("response.refers_to")).cast("long").alias("refers_to"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one stands for each group."""
+    found = find_near_copies(_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
