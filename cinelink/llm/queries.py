@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cinelink.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinelink.llm.exact_copies import find_copies
 from cinelink.llm.near_copies import find_near_copies
+from cinelink.llm.quality import is_held_out, score_quality, train_quality_model
 from cinelink.llm.repeats import remove_earlier_passages
 from cinelink.llm.secrets import find_secrets
+from cinelink.llm.toxicity import score_toxicity
 from cinelink.llm.warc import read_captures, write_archives
 from cinelink.workspace import fresh_dir
 
@@ -80,3 +82,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one stands for each group."""
     found = find_near_copies(_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def _judged(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select(F.col("id").alias("doc_id"), is_held_out("id").alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learnt from the labels that are not held out."""
+    documents = _table(spark, data_dir, "documents")
+    return _judged(score_quality(documents, train_quality_model(documents, _table(spark, data_dir, "labels"))), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the labels that are not held out."""
+    return _judged(score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")), 0.5)
