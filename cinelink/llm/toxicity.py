@@ -27,12 +27,16 @@ BLOCK = 1 << 19
 def grams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The grams of each text as numbers whose lowest byte comes first, each gram's text, and each text's number of words.
 
-    A text is its words with one space before each and some at its end, so grams see where words start.
+    A text is its words with spaces before each, so grams see where words start.
     """
     data, offsets = text_bytes(column)
     letters = LETTER[data]
-    use = letters != 32
-    use[:-1] |= letters[1:] != 32
+    word = letters != 32
+    use, begins = word.copy(), word.copy()
+    use[:-1] |= word[1:]
+    begins[1:] &= ~word[:-1]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    use[edges - 1], begins[edges] = word[edges - 1], word[edges]
     sizes = np.diff(np.concatenate([[0], np.cumsum(use)])[offsets])
     # Each text gets leading spaces, which also part it from the text before.
     starts = np.concatenate([[0], np.cumsum(sizes + ORDER - 1)])
@@ -41,7 +45,6 @@ def grams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     line[np.arange(len(document)) + (document + 1) * (ORDER - 1)] = letters[use]
     ends = np.arange(len(document)) + (document + 1) * (ORDER - 1)
     grams = eight_bytes(line)[ends - ORDER + 1] & np.uint64((1 << 8 * ORDER) - 1)
-    begins = (letters != 32) & np.concatenate([[True], letters[:-1] == 32])[: len(letters)]
     return grams, document, np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
 
 
