@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelink.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinelink.llm.exact_copies import find_copies
 from cinelink.llm.near_copies import find_near_copies
+from cinelink.llm.pieces import count_pieces, encode_texts, read_vocabulary
 from cinelink.llm.quality import is_held_out, score_quality, train_quality_model
 from cinelink.llm.repeats import remove_earlier_passages
 from cinelink.llm.secrets import find_secrets
@@ -97,3 +98,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, learnt from the labels that are not held out."""
     return _judged(score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")), 0.5)
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of each document, and the text that they give back."""
+    encoded = encode_texts(_table(spark, data_dir, "documents"), read_vocabulary(), decode=True)
+    return encoded.select(F.col("id").alias("doc_id"), F.size("pieces").cast("long").alias("n_pieces"), "pieces", "text")
+
+
+def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pieces in each document."""
+    return count_pieces(_table(spark, data_dir, "documents"), read_vocabulary()).withColumnRenamed("id", "doc_id")
