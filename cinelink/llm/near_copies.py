@@ -103,18 +103,17 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _collisions(limit: float, partners: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _collisions(limit: float, partners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of one posting list whose signatures agree often enough, by merging the list with itself.
 
     Rows are sorted by set size, so a row is done, and skips the rest, where sets become too large for
     it. It is also done after ``partners`` pairs; then a row without ``b`` tells that its list is open.
-    Rows of one ``group`` are linked already and make no pairs.
     """
-    least = int(COORDINATES * limit - DEVIATIONS * (COORDINATES * limit * (1 - limit)) ** 0.5)
+    least = _least_agreement(limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _lists(batches):
-            keys, ids, sizes, groups = (table.column(c).to_numpy() for c in ("key", "id", "n_shingles", "group"))
+            keys, ids, sizes = (table.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
             signatures = text_bytes(table.column("signature"))[0].reshape(-1, COORDINATES)
             found, out, step = np.zeros(len(keys), np.int64), [], 0
             active = np.arange(len(keys))
@@ -123,19 +122,14 @@ def _collisions(limit: float, partners: int | None) -> Callable[[Iterator[pa.Rec
                 active = active[active + step < len(keys)]
                 other = active + step
                 go_on = (keys[other] == keys[active]) & (sizes[active] >= limit * sizes[other])
-                if partners:
-                    go_on &= found[active] <= partners
+                go_on &= found[active] <= partners
                 active, other = active[go_on], other[go_on]
-                apart = groups[active] != groups[other]
-                one, two = active[apart], other[apart]
+                one, two = active, other
                 alike = np.concatenate([np.count_nonzero(signatures[one[i : i + 8192]] == signatures[two[i : i + 8192]], axis=1) for i in range(0, len(one), 8192)] or [np.empty(0, int)]) >= least
                 one, two = one[alike], two[alike]
                 found[one] += 1
-                if partners:
-                    full = found[one] > partners
-                    out.append((keys[one[full]], ids[one[full]], np.full(np.count_nonzero(full), -1)))
-                    one, two = one[~full], two[~full]
-                out.append((keys[one], ids[one], two))
+                full = found[one] > partners
+                out.append((keys[one], ids[one], np.where(full, -1, two)))
             if out:
                 key, a, at = (np.concatenate(x) for x in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(ids[at], mask=at < 0)], ["key", "a", "b"])
@@ -143,6 +137,47 @@ def _collisions(limit: float, partners: int | None) -> Callable[[Iterator[pa.Rec
     return run
 
 
+def _links_between_groups(size: int, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between different groups of whole posting lists, with at most one per row and other group.
+
+    Rows hold their texts, so pairs are compared here by their full sets, and no pair leaves the task
+    unless it links two groups. A pair that meets in several lists is compared in the first one only.
+    """
+    least = _least_agreement(limit)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _lists(batches):
+            keys, ids, groups = (table.column(c).to_numpy() for c in ("key", "id", "group"))
+            groups = groups.copy()
+            signatures = text_bytes(table.column("signature"))[0].reshape(-1, COORDINATES)
+            postings = table.column("postings").combine_chunks().flatten().to_numpy().reshape(-1, POSTED)
+            sets = shingle_sets(table.column("text"), size)
+            counts = np.array([len(x) for x in sets])
+            ends, links = np.searchsorted(keys, keys, "right"), []
+            for row, end in enumerate(ends):
+                other = row + 1 + np.flatnonzero((groups[row + 1 : end] != groups[row]) & (counts[row] >= limit * counts[row + 1 : end]))
+                other = other[np.count_nonzero(signatures[other] == signatures[row], axis=1) >= least]
+                if len(other):
+                    first = (postings[other] == postings[row]).argmax(axis=1)
+                    other = other[postings[row, first] == keys[row]]
+                if not len(other):
+                    continue
+                hashes = np.concatenate([sets[i] for i in other])
+                at = np.minimum(np.searchsorted(sets[row], hashes), counts[row] - 1)
+                shared = np.add.reduceat(sets[row][at] == hashes, np.concatenate([[0], np.cumsum(counts[other])[:-1]]), dtype=np.int64)
+                near = other[shared >= limit * (counts[other] + counts[row] - shared)]
+                joined, first = np.unique(groups[near], return_index=True)
+                links += [(ids[row], ids[i]) for i in near[first]]
+                groups[np.isin(groups, joined)] = groups[row]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _least_agreement(limit: float) -> int:
+    return int(COORDINATES * limit - DEVIATIONS * (COORDINATES * limit * (1 - limit)) ** 0.5)
+
+
 def _similar(size: int, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,34 +204,28 @@ def find_near_copies(
     Documents with one set are represented by the smallest id. Representatives are posted under the
     values of their first signature coordinates; pairs that meet in a list and agree in enough of all
     coordinates are compared by their full sets. At first each row brings up to ``partners`` pairs per
-    list. Lists where that left some out are merged again for all pairs between different components,
-    so a large group of near copies links up without a pair for each two of them, and no link is lost.
+    list. Lists where that left some out are searched again, within their task, for all links between
+    different components, so a large group links up without a pair for each two of its documents.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = rows.mapInArrow(_sign(size), "id long, n_shingles long, set binary, signature binary, postings array<long>").checkpoint()
     sets = signed.where("set is not null").groupBy("set", "n_shingles").agg(F.min("id").alias("first"))
     firsts = signed.join(sets.hint("rebalance"), ["set", "n_shingles"]).where("id = first")
-    lists = firsts.select(F.explode("postings").alias("key"), "id", "n_shingles", "signature")
-
-    def collide(lists: DataFrame, partners: int | None) -> DataFrame:
-        sorted_lists = lists.repartition("key").sortWithinPartitions("key", "n_shingles", "id")
-        return sorted_lists.mapInArrow(_collisions(limit, partners), "key long, a long, b long").checkpoint()
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        text = lambda side: rows.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
-        return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(size, limit), "a long, b long")
+    lists = firsts.select(F.explode("postings").alias("key"), "id", "n_shingles", "signature", "postings")
+    text = lambda side: rows.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+    sort = lambda lists: lists.repartition("key").sortWithinPartitions("key", "n_shingles", "id")
 
-    met = collide(lists.withColumn("group", F.col("id")), partners)
-    pairs = met.where("b is not null").select("a", "b").distinct()
-    links = confirm(pairs).checkpoint()
+    met = sort(lists.drop("postings")).mapInArrow(_collisions(limit, partners), "key long, a long, b long").checkpoint()
+    pairs = met.where("b is not null").select("a", "b").distinct().join(text("a"), "a").join(text("b"), "b")
+    links = pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar(size, limit), "a long, b long").checkpoint()
     components = connected_components(links)
     open_lists = met.where("b is null").select("key").distinct()
     if not open_lists.isEmpty():
-        grouped = lists.join(open_lists, "key", "left_semi").join(components, "id", "left")
-        more = collide(grouped.select("key", "id", "n_shingles", "signature", F.coalesce("component", "id").alias("group")), None)
-        more = more.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-        components = connected_components(links.union(confirm(more)))
+        grouped = lists.join(open_lists, "key", "left_semi").join(components, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component").checkpoint()
+        mixed = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("key")
+        whole = grouped.join(mixed, "key", "left_semi").join(rows, "id")
+        components = connected_components(links.union(sort(whole).mapInArrow(_links_between_groups(size, limit), "a long, b long")))
     named = sets.join(components.withColumnRenamed("id", "first"), "first", "left").select("set", "n_shingles", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "id")
     return signed.select("id", "n_shingles", "set").join(named.hint("rebalance"), ["set", "n_shingles"], "left").select(
