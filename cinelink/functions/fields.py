@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 RATIO_TYPE = "decimal(15,4)"
 
 # Each embedded list is a JSON-like array of objects; only the names are kept.
-NAMED_LIST_DDL = "array<struct<name:string>>"
+NAMED_LIST_DDL = "list array<struct<name:string>>"
+NAMED_OBJECT_DDL = "list struct<name:string>"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,10 +43,14 @@ def list_names(c: Column | str) -> Column:
 
     Single or double quotes are both accepted. A lone object is a one-element
     list, so "{}" gives [null]; "[]" gives []. Null, empty or unparsable text
-    (Python None values, backslash-x escapes) gives null.
+    (Python None values, backslash-x escapes, anything after the list) gives null.
     """
-    parsed = F.from_json(_col(c), NAMED_LIST_DDL, {"allowSingleQuotes": "true"})
-    return parsed.getField("name")
+    text, options = _col(c), {"allowSingleQuotes": "true"}
+    # As the only field of an object, text after the list makes the whole unparsable.
+    wrapped = F.concat(F.lit('{"list":'), text, F.lit("}"))
+    names = F.from_json(wrapped, NAMED_LIST_DDL, options).getField("list").getField("name")
+    lone = F.from_json(wrapped, NAMED_OBJECT_DDL, options).getField("list")
+    return F.when(text.rlike(r"^\s*\{"), F.when(lone.isNotNull(), F.array(lone.getField("name")))).otherwise(names)
 
 
 def at_least(c: Column | str, floor: float) -> Column:

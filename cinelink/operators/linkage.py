@@ -77,13 +77,13 @@ def article_candidates(
 
     One aggregation, partial before its shuffle: a title key held by a large share of all
     articles ships one row per year slot and map task. ``film_keys`` (a bounded frame with a
-    ``title_key`` column) restricts the articles through a broadcast semi-join first.
+    ``title_key`` column) restricts the articles through a semi-join first.
     """
     a = keyed_articles.select("title_key", "year", "tier", "url", "abstract").where(
         F.col("title_key").isNotNull()
     )
     if film_keys is not None:
-        a = a.join(F.broadcast(film_keys.select("title_key").distinct()), "title_key", "left_semi")
+        a = a.join(film_keys.select("title_key").distinct(), "title_key", "left_semi")
     tier = F.col("tier")
     slot = F.when(tier == 1, F.col("year")).otherwise(F.lit(FALLBACK_SLOT))
     aggs = [_best(tier == 1).alias("b1"), _best(tier == 2).alias("b2"), _best(tier == 3).alias("b3")]
@@ -115,7 +115,7 @@ def link_films(
     ``films`` keeps its columns; ``row_key`` names the columns that identify a film:
     rows sharing a row key come out as one row (their other columns should agree).
     Set ``bounded`` when ``films`` is a small, size-limited set (such as a top-N): its
-    keys are then broadcast to filter the article scan. With ``with_counts``, also add
+    keys then filter the article scan, broadcast if Spark finds them small. With ``with_counts``, also add
     ``candidates``: the number of distinct urls (null counting as one) in the winning tier.
 
     Each film probes the candidates with two keys, (key, year) and (key, fallback
@@ -155,6 +155,17 @@ def link_films(
     )
 
 
+def link_by_title(films: DataFrame, keyed_articles: DataFrame, key: str = "title_key", year: str = "year", with_counts: bool = False) -> DataFrame:
+    """As ``link_films``, for any number of films: the winner is found once per distinct title key and year.
+
+    However many films share a title, it meets the articles with one row per year. The winners are
+    then joined back to the films; both sides are dealt out for that join alone, so Spark can split
+    a title that very many films have.
+    """
+    found = link_films(films.select(F.col(key).alias("_k"), F.col(year).alias("_y")).distinct(), keyed_articles, ["_k", "_y"], key="_k", year="_y", with_counts=with_counts)
+    return films.join(found, F.col(key).eqNullSafe(F.col("_k")) & F.col(year).eqNullSafe(F.col("_y")), "left").drop("_k", "_y")
+
+
 def lookup_candidates(
     films: DataFrame, dated: DataFrame, fallback: DataFrame, key: str = "title_key", year: str = "year"
 ) -> DataFrame:
@@ -176,13 +187,3 @@ def lookup_candidates(
         F.col("_choice.url").alias("url"),
         F.col("_choice.abstract").alias("abstract"),
     )
-
-
-def tier_matches(linked: DataFrame, tier: int, columns: list[str]) -> DataFrame:
-    """Rows of a linked frame won in ``tier``, with the given columns."""
-    return linked.where(F.col("tier") == tier).select(*columns)
-
-
-def unmatched(linked: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of a linked frame that no article matched."""
-    return linked.where(F.col("tier").isNull()).select(*columns)

@@ -187,13 +187,13 @@ def match_title_tier(films: DataFrame, articles: DataFrame, tier: int) -> DataFr
 
 def unmatched_films(films: DataFrame, articles: DataFrame) -> DataFrame:
     """Catalog (id, title_key, year) triples that no article matches in any tier."""
-    linked = link_all_films(films, articles)
+    linked = link_all_films(films, articles, with_abstract=False)
     return linked.where(F.col("tier").isNull()).select("id", "title_key", "year")
 
 
 def match_coverage_by_year(films: DataFrame, articles: DataFrame) -> DataFrame:
     """Per release year (null is one group): catalog triples and how each was matched."""
-    linked = link_all_films(films, articles)
+    linked = link_all_films(films, articles, with_abstract=False)
     tier = F.col("tier")
     return linked.groupBy("year").agg(
         F.count(F.lit(1)).alias("films"),
@@ -204,7 +204,7 @@ def match_coverage_by_year(films: DataFrame, articles: DataFrame) -> DataFrame:
 
 def ambiguous_matches(films: DataFrame, articles: DataFrame) -> DataFrame:
     """Catalog triples whose winning tier offers at least two distinct urls (null counting as one)."""
-    linked = link_all_films(films, articles, with_counts=True)
+    linked = link_all_films(films, articles, with_counts=True, with_abstract=False)
     return linked.where(F.col("candidates") >= 2).select("id", "title_key", "year", "tier", "candidates")
 
 
@@ -226,32 +226,21 @@ def approx_ratio_quantiles(
     )
 
 
-def approx_top_article_keys(
-    articles: DataFrame, share: float = 0.001, sample_rows: int = 200_000, seed: int = 17
-) -> DataFrame:
-    """Heavy article title keys and their row counts, found in two cheap passes.
+def approx_top_article_keys(articles: DataFrame, share: float = 0.001) -> DataFrame:
+    """Article title keys with more than ``share`` of all rows, and their estimated row counts.
 
-    A uniform sample of about ``sample_rows`` rows nominates candidate keys (sample
-    share at least ``share``); the candidates, at most 1 / ``share`` of them, are
-    broadcast and counted exactly over the full scan. Keys above ``share`` of all
-    rows are reported. The total row count is a scalar subquery, not a join.
+    One pass over all articles: each task keeps a sketch of its most frequent keys, whose size
+    depends on ``share`` only, and the sketches are merged.
     """
+    top, tracked = int(2 / share), int(20 / share)
     keyed = article_title_keys(articles).select("title_key")
-    total = articles.agg(F.count(F.lit(1))).scalar()
-    frac = F.least(F.lit(1.0), F.lit(float(sample_rows)) / total)
-    sample = keyed.where(F.rand(seed) < frac)
-    sample_total = sample.agg(F.count(F.lit(1))).scalar()
-    candidates = (
-        sample.where(F.col("title_key").isNotNull())
-        .groupBy("title_key")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") >= F.lit(share) * sample_total)
-        .select("title_key")
+    sketch = keyed.agg(
+        F.expr(f"approx_top_k(title_key, {top}, {tracked}) FILTER (WHERE title_key IS NOT NULL)").alias("keys"),
+        F.count(F.lit(1)).alias("n"),
     )
-    exact = keyed.join(F.broadcast(candidates), "title_key", "left_semi").groupBy("title_key").agg(
-        F.count(F.lit(1)).alias("articles")
+    return sketch.select("n", F.explode("keys").alias("k")).where(F.col("k.count") > share * F.col("n")).select(
+        F.col("k.item").alias("title_key"), F.col("k.count").alias("articles")
     )
-    return exact.where(F.col("articles") > F.lit(share) * total)
 
 
 def off_by_one_year_articles(films: DataFrame, articles: DataFrame) -> DataFrame:

@@ -12,20 +12,12 @@ from pyspark.sql import functions as F
 
 from cinelink.functions.fields import at_least, cost_ratio, known_nonzero, list_names, profit_flag, release_year
 from cinelink.functions.text import film_title_key
-from cinelink.operators.linkage import article_title_keys, link_films
+from cinelink.operators.linkage import article_title_keys, link_by_title, link_films
 from cinelink.operators.relational import dedupe_by_key, rank_bounded, rank_global, top_k
 
 DEFAULT_TOP_N = 1000
 DEFAULT_BUDGET_FLOOR = 1_000_000.0
 
-# Largest top-N whose film ids and keys are broadcast to every task; a larger N takes the
-# shuffle path, so what is broadcast never grows with the data.
-BROADCAST_TOP_N_LIMIT = 100_000
-
-
-def _broadcastable(n: int) -> bool:
-    return n <= BROADCAST_TOP_N_LIMIT
-
 
 def film_scores(films: DataFrame) -> DataFrame:
     """Every film record with ``ratio`` (budget / revenue), ``profit`` and release ``year``."""
@@ -110,21 +102,9 @@ def _shape_top(rows: DataFrame) -> DataFrame:
     )
 
 
-def _first_n(rows: DataFrame, n: int) -> DataFrame:
-    """The ``n`` rows with the least (ratio, id).
-
-    A bounded N is one TakeOrderedAndProject (each task keeps N rows, one task merges
-    them). Beyond ``BROADCAST_TOP_N_LIMIT`` that merge would not fit one task, so the
-    rows are ranked by the distributed ranking and filtered instead.
-    """
-    if _broadcastable(n):
-        return top_k(rows, n, ["ratio", "id"])
-    return rank_global(rows, ["ratio", "id"], "_rank").where(F.col("_rank") <= n).drop("_rank")
-
-
 def top_films_full(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """``top_films`` plus ``display_title`` (the raw title of the kept record)."""
-    return _shape_top(_first_n(eligible_films(films, floor), n))
+    return _shape_top(top_k(eligible_films(films, floor), n, ["ratio", "id"]))
 
 
 def top_films(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
@@ -147,8 +127,7 @@ def link_top_films(
 ) -> DataFrame:
     """Each top film with its winning article's tier, url and abstract."""
     top = top_films_full(films, n, floor)
-    linked = link_films(top, article_title_keys(articles), ["id"], key="title", year="year",
-                        bounded=_broadcastable(n))
+    linked = link_films(top, article_title_keys(articles), ["id"], key="title", year="year", bounded=True)
     return linked.select(
         "id", "budget", "revenue", F.col("ratio_revenue_budget").alias("ratio"), "profit", "year",
         "tier", "url", "abstract", "production_companies", "genres",
@@ -157,9 +136,7 @@ def link_top_films(
 
 def lookup_original_titles(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """Raw titles of every films row whose id is a top film (a repeated id gives several rows)."""
-    ids = _first_n(eligible_films(films, floor), n).select("id")
-    if _broadcastable(n):
-        ids = F.broadcast(ids)
+    ids = top_k(eligible_films(films, floor), n, ["ratio", "id"]).select("id")
     return films.select("id", "title").join(ids, "id", "inner")
 
 
@@ -185,25 +162,19 @@ def film_report(
 ) -> DataFrame:
     """The ranked report: top films, their articles and ``rating`` 1..n by (ratio, id).
 
-    One lazy plan: a top-N over the films, a broadcast semi-join that filters the
-    single article scan, a partial aggregation per title key, a left join and a
-    window over at most ``n`` rows. Beyond ``BROADCAST_TOP_N_LIMIT`` rows the
-    keys are not broadcast and the ranking is distributed.
+    One lazy plan: a top-N over the films, a semi-join that filters the single article
+    scan, a partial aggregation per title key, a left join and a window over at most ``n``
+    rows. For a very large ``n``, filter ``film_report_all`` by ``rating`` instead.
     """
     top = top_films_full(films, n, floor)
-    linked = link_films(top, article_title_keys(articles), ["id"], key="title", year="year",
-                        bounded=_broadcastable(n))
-    order = ["ratio_revenue_budget", "id"]
-    ranked = rank_bounded(linked, order) if _broadcastable(n) else rank_global(linked, order)
-    return _report_columns(ranked)
+    linked = link_films(top, article_title_keys(articles), ["id"], key="title", year="year", bounded=True)
+    return _report_columns(rank_bounded(linked, ["ratio_revenue_budget", "id"]))
 
 
 def film_report_all(films: DataFrame, articles: DataFrame, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """The report over every eligible film, ranked without moving all rows into one task."""
-    everyone = all_eligible_shaped(films, floor)
-    linked = link_films(everyone, article_title_keys(articles), ["id"], key="title", year="year")
-    ranked = rank_global(linked, ["ratio_revenue_budget", "id"])
-    return _report_columns(ranked)
+    ranked = rank_global(all_eligible_shaped(films, floor), ["ratio_revenue_budget", "id"])
+    return _report_columns(link_by_title(ranked, article_title_keys(articles), key="title"))
 
 
 def rank_by_ratio(films: DataFrame, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
@@ -234,14 +205,15 @@ def film_triples(films: DataFrame) -> DataFrame:
     return film_keys_per_row(films).distinct()
 
 
-def link_all_films(films: DataFrame, articles: DataFrame, with_counts: bool = False) -> DataFrame:
+def link_all_films(films: DataFrame, articles: DataFrame, with_counts: bool = False, with_abstract: bool = True) -> DataFrame:
     """Every (id, title_key, year) triple of the catalog with its winning tier, url and abstract.
 
-    Repeated film rows are not deduplicated first: the linkage folds its probes by the
-    triple, which collapses them in the same shuffle.
+    Without ``with_abstract`` that column is null, and the articles' widest column is never read.
     """
-    return link_films(film_keys_per_row(films), article_title_keys(articles), ["id", "title_key", "year"],
-                      with_counts=with_counts)
+    keyed = article_title_keys(articles)
+    if not with_abstract:
+        keyed = keyed.withColumn("abstract", F.lit(None).cast("string"))
+    return link_by_title(film_triples(films), keyed, with_counts=with_counts)
 
 
 def film_report_by_decade(
@@ -259,8 +231,7 @@ def film_report_by_decade(
     w = Window.partitionBy("decade").orderBy("ratio_revenue_budget", "id")
     best = rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     # Four-digit years give at most 1,000 decades, plus one group for an unknown year.
-    linked = link_films(best, article_title_keys(articles), ["id"], key="title", year="year",
-                        bounded=_broadcastable(k * 1001))
+    linked = link_films(best, article_title_keys(articles), ["id"], key="title", year="year", bounded=True)
     return linked.select(
         "decade", "rank", "id", F.col("display_title").alias("title"), F.col("ratio_revenue_budget").alias("ratio"),
         "year", "tier", "url",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, FloatType, StringType, StructField, StructType
 
 from cinelink.schemas import FILM_COLUMNS, FILM_DDL, FILM_NAMES, FILM_TEXT_DDL
 
@@ -38,6 +38,22 @@ def _restore_line_breaks(c: Column) -> Column:
     return F.translate(c, _LF_STAND_IN + _CR_STAND_IN, "\n\r")
 
 
+_PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def plain_float(c: Column) -> Column:
+    """A decimal number or ``NaN`` as a float; null for other text and for numbers beyond the type's range."""
+    value = F.when(c.rlike(_PLAIN_NUMBER), c.try_cast("float")).when(F.trim(c) == "NaN", F.lit(float("nan")).cast("float"))
+    return F.when(F.abs(value) != float("inf"), value)
+
+
+def _with_text_floats(ddl: str) -> tuple[StructType, list[str]]:
+    """The schema with its float columns as text, and their names: ``plain_float`` converts them."""
+    fields = DataType.fromDDL(ddl).fields
+    floats = [f.name for f in fields if isinstance(f.dataType, FloatType)]
+    return StructType([StructField(f.name, StringType() if f.name in floats else f.dataType) for f in fields]), floats
+
+
 def parse_csv_records(records: DataFrame, column: str = "record", ddl: str = FILM_DDL, keep: list[str] | None = None) -> DataFrame:
     """Parse a column of single CSV records into typed columns, one row per record.
 
@@ -45,8 +61,7 @@ def parse_csv_records(records: DataFrame, column: str = "record", ddl: str = FIL
     the line-oriented parser and restored in the parsed text columns.
     """
     keep = keep or []
-    parsed = F.from_csv(_hide_line_breaks(F.col(column)), ddl, FILM_CSV_OPTIONS).alias("_p")
-    out = records.select(*keep, parsed)
+    out = records.select(*keep, _record_struct(F.col(column), ddl).alias("_p"))
     cols = []
     for field in DataType.fromDDL(ddl).fields:
         c = F.col(f"_p.{field.name}")
@@ -54,10 +69,17 @@ def parse_csv_records(records: DataFrame, column: str = "record", ddl: str = FIL
     return out.select(*keep, *cols)
 
 
+def _record_struct(record: Column, ddl: str) -> Column:
+    schema, floats = _with_text_floats(ddl)
+    parsed = F.from_csv(_hide_line_breaks(record), schema.toDDL(), FILM_CSV_OPTIONS)
+    for name in floats:
+        parsed = parsed.withField(name, plain_float(parsed.getField(name)))
+    return parsed
+
+
 def film_record_struct(record: Column, typed: bool = True) -> Column:
     """One raw film CSV record as a struct of the 24 film columns (typed, or all text)."""
-    ddl = FILM_DDL if typed else FILM_TEXT_DDL
-    return F.from_csv(_hide_line_breaks(record), ddl, FILM_CSV_OPTIONS)
+    return _record_struct(record, FILM_DDL if typed else FILM_TEXT_DDL)
 
 
 def parse_film_records(records: DataFrame, column: str = "record", keep: list[str] | None = None) -> DataFrame:
@@ -73,7 +95,8 @@ def parse_film_records_text(records: DataFrame, column: str = "record", keep: li
 def csv_field_count(c: Column | str) -> Column:
     """Number of fields in one CSV record: commas outside quoted sections, plus one."""
     col = F.col(c) if isinstance(c, str) else c
-    unquoted = F.regexp_replace(col, r'"(?:[^"]|"")*"', "")
+    # A doubled quote ends one match and starts the next, so no text makes the pattern recurse.
+    unquoted = F.regexp_replace(col, r'"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -100,7 +123,8 @@ def read_csv(
     )
     if schema is None:
         return reader.option("inferSchema", False).csv(path)
-    return reader.schema(schema).csv(path)
+    read_schema, floats = _with_text_floats(schema)
+    return reader.schema(read_schema).csv(path).withColumns({name: plain_float(F.col(name)) for name in floats})
 
 
 def read_csv_text(spark: SparkSession, path: str | list[str], **kwargs) -> DataFrame:

@@ -17,8 +17,9 @@ from cinelink.schemas import ARTICLE_XML_DDL
 ROW_TAG = "doc"
 CORRUPT = "_corrupt_record"
 
-# A document is one element whose root tag is the row tag, optionally after an XML declaration.
-_ROOTED_DOC = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<doc(\s[^>]*)?(>.*</doc>|/>)\s*$"
+# A document is one element whose root tag is the row tag, optionally after an XML declaration and
+# comments. The first closing tag must end it: the atomic group does not go on to a later one.
+_ROOTED_DOC = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<!--(?>.*?-->)\s*)*<doc(\s[^>]*)?(>(?>.*?</doc>)|/>)\s*$"
 
 
 def parse_xml_documents(

@@ -3,13 +3,12 @@
 A cluster names a shared folder in ``spark.checkpoint.dir``; everything a job
 writes for its own use goes below it (or below ``cinelink.output.dir`` when
 set), so lost executors and restarted applications can always re-read it.
-Only a local session without either setting gets a private scratch folder.
+Without either setting a folder in the session's warehouse is used.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,38 +16,28 @@ from pyspark.sql import SparkSession
 OUTPUT_ROOT_CONF = "cinelink.output.dir"
 JDBC_URL_CONF = "cinelink.jdbc.url"
 
-_local_scratch: dict[str, str] = {}
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
 
 def _configured_checkpoint_base(spark: SparkSession) -> str | None:
     conf = spark.sparkContext.getConf()
     return conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
 
 
-def _local_folder(spark: SparkSession) -> str:
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can read")
-    app = spark.sparkContext.applicationId
-    if app not in _local_scratch:
-        _local_scratch[app] = tempfile.mkdtemp(prefix="cinelink-")
-    return _local_scratch[app]
+def _warehouse_folder(spark: SparkSession) -> str:
+    """Below the session's warehouse, which its executors share."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cinelink-{spark.sparkContext.applicationId}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Make sure the session has a checkpoint folder and return it.
 
-    Uses the one already set on the context, else ``spark.checkpoint.dir``; only a
-    local session with neither gets a scratch folder.
+    Uses the one already set on the context, else ``spark.checkpoint.dir``, else a
+    folder in the warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = _configured_checkpoint_base(spark) or os.path.join(_local_folder(spark), "checkpoint")
+    base = _configured_checkpoint_base(spark) or _warehouse_folder(spark) + "/checkpoint"
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir() or base
 
@@ -62,11 +51,10 @@ def output_root(spark: SparkSession) -> str:
     if base:
         return base.rstrip("/") + "/cinelink-output"
     current = spark.sparkContext.getCheckpointDir()
-    scratch = _local_scratch.get(spark.sparkContext.applicationId)
-    if current and not (scratch and current.startswith(scratch)):
+    if current and _warehouse_folder(spark) not in current:
         # A folder the caller set on the context: <base>/<context id>; the output root sits beside it.
         return current.rstrip("/").rsplit("/", 1)[0] + "/cinelink-output"
-    return os.path.join(_local_folder(spark), "output")
+    return _warehouse_folder(spark) + "/output"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
