@@ -151,7 +151,9 @@ def score_toxicity(
     known = known.where(~is_held_out("id"))
     fitted = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     counted = known.where(~fitted)
-    models = spark.sparkContext.broadcast(LetterModels(texts.where(~is_held_out("id") & ~fitted).join(counted, "id").select("text", "label")))
+    # There can be as many labels as texts. Hashing them, partition by partition, spares sorting the texts.
+    learnt = texts.where(~is_held_out("id") & ~fitted).join(counted.hint("shuffle_hash"), "id")
+    models = spark.sparkContext.broadcast(LetterModels(learnt.select("text", "label")))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", BLOCK):
