@@ -74,10 +74,9 @@ def film_title_key(c: Column | str, trim_first: bool = True) -> Column:
     Films trim before deleting punctuation, so "Go !" keeps a trailing space
     ("go "). ``trim_first=False`` trims last instead, as article keys do.
     """
-    lowered = F.lower(_col(c))
     if trim_first:
-        return collapse_double_space(strip_punctuation(F.trim(lowered)))
-    return F.trim(collapse_double_space(strip_punctuation(lowered)))
+        return collapse_double_space(strip_punctuation(lower_trim(c)))
+    return F.trim(collapse_double_space(strip_punctuation(F.lower(_col(c)))))
 
 
 def article_title_key(c: Column | str, tag: str = FILM_TAG, prefix: str = SOURCE_PREFIX) -> Column:

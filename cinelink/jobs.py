@@ -11,6 +11,7 @@ session's output root (see ``cinelink.workspace``); the report database is
 from __future__ import annotations
 
 import os
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from cinelink.sources import jdbc, staging
 from cinelink.sources import xml as xmlsrc
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.streaming.linking import (
-    build_candidate_table,
+    candidate_tables,
     latest_counts,
     start_article_key_counts,
     start_film_linking,
@@ -327,6 +328,13 @@ def stage_article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_article_documents(_documents(spark, data_dir), fresh_dir(spark, "articles-staged"))
 
 
+def merge_new_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged film table after a new CSV delivery: delivered ids replace their records."""
+    staged = fresh_dir(spark, "films-staged")
+    write_parquet(_films(spark, data_dir), staged)
+    return staging.refresh_staged_films(spark, staged, csvsrc.parse_film_records(_film_records(spark, data_dir)))
+
+
 def _staging_plan(spark: SparkSession, data_dir: str) -> dict:
     films_raw, docs_raw = table_path(data_dir, "film_csv"), table_path(data_dir, "article_xml")
     films_target = stable_dir(spark, "films-staged", films_raw)
@@ -355,7 +363,7 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report exported as one CSV file with a header, read back."""
     report = film_report(spark, data_dir)
     target = fresh_dir(spark, "report-csv")
-    csvsrc.write_csv(report, target)
+    csvsrc.write_csv(report, target, single_file=True)
     ddl = REPORT_DDL.replace("array<string>", "string")
     return csvsrc.read_written_csv(spark, target, ddl)
 
@@ -390,12 +398,14 @@ def read_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_from_files(
     spark: SparkSession, films_csv: str, dump_xml: str, staged_dir: str, url: str | None = None,
     table: str = REPORT_TABLE, n: int = P.DEFAULT_TOP_N, floor: float = P.DEFAULT_BUDGET_FLOOR,
-    properties: dict | None = None,
+    properties: dict | None = None, multi_line: bool = True,
 ) -> DataFrame:
     """Stage a film CSV file and a dump XML file once below ``staged_dir``, build the ranked
-    report, replace ``table`` in the database at ``url`` and return the table read back."""
+    report, replace ``table`` in the database at ``url`` and return the table read back.
+
+    Set ``multi_line`` to false for a CSV without quoted line breaks: many tasks then read one file."""
     films_target, articles_target = f"{staged_dir.rstrip('/')}/films", f"{staged_dir.rstrip('/')}/articles"
-    plan = staging.file_staging_plan(spark, films_csv, dump_xml, films_target, articles_target)
+    plan = staging.file_staging_plan(spark, films_csv, dump_xml, films_target, articles_target, multi_line=multi_line)
     staging.stage_once(spark, plan).collect()
     report = P.film_report(read_parquet(spark, films_target), read_parquet(spark, articles_target), n, floor)
     target = url or jdbc_url(spark)
@@ -434,23 +444,23 @@ def stream_stage_article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, sink)
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_candidate_table(_articles(spark, data_dir), fresh_dir(spark, "article-candidates"))
+def _candidates(spark: SparkSession, data_dir: str) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+    return candidate_tables(_articles(spark, data_dir), fresh_dir(spark, "article-candidates"))
 
 
 def stream_link_new_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered films linked to the staged articles as they stream in."""
     sink, ckpt = _stream_dirs(spark, "stream-links")
-    cands = _candidates(spark, data_dir)
-    run_to_end(start_film_linking(spark, data_dir, cands, sink, ckpt, pattern="film_csv.parquet"))
+    with _candidates(spark, data_dir) as cands:
+        run_to_end(start_film_linking(spark, data_dir, cands, sink, ckpt, pattern="film_csv.parquet"))
     return read_parquet(spark, sink)
 
 
 def stream_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of newly delivered films per match tier."""
     sink, ckpt = _stream_dirs(spark, "stream-funnel")
-    cands = _candidates(spark, data_dir)
-    run_to_end(start_match_funnel(spark, data_dir, cands, sink, ckpt, pattern="film_csv.parquet"))
+    with _candidates(spark, data_dir) as cands:
+        run_to_end(start_match_funnel(spark, data_dir, cands, sink, ckpt, pattern="film_csv.parquet"))
     counts = latest_counts(spark, sink, ["tier"], "films")
     return complete_counts(counts, "tier", C.TIERS_AND_UNMATCHED, "films", "int")
 

@@ -1,35 +1,15 @@
-"""Generic DataFrame operators: filters, per-key deduplication, top-k and ranking."""
+"""Generic DataFrame operators: per-key deduplication, top-k and ranking."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelink.functions.fields import at_least, known_nonzero
 from cinelink.workspace import checkpoint_dir
 
 
-def filter_min_value(df: DataFrame, column: str, floor: float) -> DataFrame:
-    """Keep rows whose ``column`` is at least ``floor``; null and NaN fail.
-
-    The plain comparison is a separate conjunct, so it reaches the Parquet scan.
-    """
-    return df.where(at_least(column, floor))
-
-
-def filter_nonzero(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep rows whose columns are all known and non-zero."""
-    return df.where(reduce(lambda a, b: a & b, [known_nonzero(c) for c in columns]))
-
-
-def filter_true(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows where a boolean column is true; false and null are dropped."""
-    return df.where(F.col(column))
-
-
 def dedupe_by_key(
     df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str], keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -92,21 +72,6 @@ def rank_global(df: DataFrame, order: Sequence[str], name: str = "rating") -> Da
     return ranked.withColumn(name, rank).drop("_part", "_pos", "_first", "_offset")
 
 
-def literal_columns(df: DataFrame, values: dict[str, tuple[object, str]]) -> DataFrame:
-    """Add constant columns, each ``name: (value, type)``; a None value gives a typed null."""
-    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
-
-
-def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Concatenate frames by column name (UNION ALL)."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), frames)
-
-
-def anti_join(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key has no match in ``other``."""
-    return df.join(other, key, "left_anti")
-
-
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the row count (partial counts per task, one final sum)."""
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelink.functions.fields import at_least, cost_ratio, known_nonzero, list_names, profit_flag, release_year
 from cinelink.functions.text import film_title_key
-from cinelink.operators.linkage import FALLBACK_SLOT, article_candidates, article_title_keys
+from cinelink.operators.linkage import article_candidates, article_title_keys
 from cinelink.operators.relational import count_distinct_values, count_rows, counts_by_value
 from cinelink.plans.films import (
     DEFAULT_BUDGET_FLOOR,
@@ -160,9 +160,14 @@ def shared_film_keys(films: DataFrame) -> DataFrame:
 
 
 def duplicate_articles(articles: DataFrame) -> DataFrame:
-    """Articles repeated verbatim (title, url, abstract; null equals null) and their copies."""
+    """Articles repeated verbatim (title, url, abstract; null equals null) and their copies.
+
+    Digests are counted first, so only articles that have a repeated one are grouped by their texts.
+    """
+    digested = articles.select("title", "url", "abstract", row_digest(["title", "url", "abstract"]).alias("_d"))
+    repeated = digested.groupBy("_d").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_d")
     return (
-        articles.groupBy("title", "url", "abstract")
+        digested.join(repeated, "_d", "left_semi").groupBy("title", "url", "abstract")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -251,14 +256,13 @@ def off_by_one_year_articles(films: DataFrame, articles: DataFrame) -> DataFrame
     and neighbouring year with a tier-1 article: the article year and its least url.
 
     Each film probes the candidate table (one article scan, one article shuffle) with its
-    own year, the fallback slot and both neighbouring years in a single join.
+    own year and both neighbouring years in a single join.
     """
     triples = film_triples(films).where(F.col("title_key").isNotNull() & F.col("year").isNotNull())
-    cands = article_candidates(article_title_keys(articles))
+    cands = article_candidates(article_title_keys(articles.select("title", "url", F.lit(None).cast("string").alias("abstract"))))
     y = F.col("year")
     slots = F.array(
         F.struct(y.alias("slot"), F.lit(False).alias("off")),
-        F.struct(F.lit(FALLBACK_SLOT).alias("slot"), F.lit(False).alias("off")),
         F.struct((y - 1).alias("slot"), F.lit(True).alias("off")),
         F.struct((y + 1).alias("slot"), F.lit(True).alias("off")),
     )
@@ -267,7 +271,7 @@ def off_by_one_year_articles(films: DataFrame, articles: DataFrame) -> DataFrame
     hits = probes.join(
         keyed, (F.col("title_key") == F.col("_ck")) & (F.col("_p.slot") == F.col("_cs")), "inner"
     ).select("id", "title_key", "year", "_p", "b1")
-    exact_t1 = F.max(F.when(~F.col("_p.off") & (F.col("_p.slot") != FALLBACK_SLOT) & F.col("b1").isNotNull(), 1))
+    exact_t1 = F.max(F.when(~F.col("_p.off") & F.col("b1").isNotNull(), 1))
     per_film = hits.groupBy("id", "title_key", "year").agg(
         exact_t1.alias("_t1"),
         F.collect_list(F.when(F.col("_p.off") & F.col("b1").isNotNull(),

@@ -143,13 +143,13 @@ def write_csv(
     header: bool = True,
     sep: str = ",",
     encoding: str = "UTF-8",
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> None:
     """Replace ``path`` with CSV that reads back to the same values.
 
     ``"`` is both quote and escape, spaces are kept, null is an empty field and
     the empty string is ``""``. Array columns are written as JSON text.
-    ``single_file`` produces exactly one part file: the rows are shuffled to one
+    ``single_file``, for small results, produces exactly one part file: the rows are shuffled to one
     partition, so everything before the write still runs in parallel.
     """
     out = df.select(

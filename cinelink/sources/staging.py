@@ -8,6 +8,7 @@ that stopped half-way is repaired by simply running it again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,20 @@ from cinelink.schemas import ARTICLE_COLUMNS, FILM_NAMES
 from cinelink.sources.csv import csv_field_count, film_record_struct, parse_film_records, read_csv
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents, read_xml, xml_problems
-from cinelink.workspace import fresh_dir
 
 MARKER = "_SUCCESS"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    old, new = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, new_path))
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def is_complete(spark: SparkSession, target: str) -> bool:
@@ -62,11 +66,6 @@ def stage_article_documents(docs: DataFrame, target: str, column: str = "doc", f
     return stage(article_rows(docs, column), target, files)
 
 
-def stage_article_xml_files(spark: SparkSession, path: str | list[str], target: str, files: int | None = None) -> DataFrame:
-    """Stage dump XML files as Parquet with title, url and abstract."""
-    return stage(read_xml(spark, path).select(*ARTICLE_COLUMNS), target, files)
-
-
 def stage_once(
     spark: SparkSession,
     datasets: dict[str, tuple[Callable[[], DataFrame] | None, str]],
@@ -96,14 +95,14 @@ def stage_once(
 
 def file_staging_plan(
     spark: SparkSession, films_csv: str, dump_xml: str, films_target: str, articles_target: str,
-    header: bool = True,
+    header: bool = True, multi_line: bool = True,
 ) -> dict[str, tuple[Callable[[], DataFrame] | None, str]]:
     """``stage_once`` input for raw files: the film CSV and the dump XML, each to its target.
 
     A raw path that does not exist gives no builder, so staging fails only when its
     target is not complete either.
     """
-    films_build = (lambda: read_csv(spark, films_csv, header=header)) if path_exists(spark, films_csv) else None
+    films_build = (lambda: read_csv(spark, films_csv, header=header, multi_line=multi_line)) if path_exists(spark, films_csv) else None
     articles_build = (
         (lambda: read_xml(spark, dump_xml).select(*ARTICLE_COLUMNS)) if path_exists(spark, dump_xml) else None
     )
@@ -156,20 +155,22 @@ def quarantine_article_documents(docs: DataFrame, quarantine: str, column: str =
 
 
 def refresh_staged_films(spark: SparkSession, staged: str, delivery: DataFrame) -> DataFrame:
-    """Merge a typed film delivery into the staged film table at ``staged``, in place.
+    """Merge a typed film delivery into the staged film table at ``staged``.
 
     Staged rows whose id occurs (non-null) in the delivery are removed, and all
-    delivery rows are added. The merged rows are first written completely to a new
-    folder below the shared output root; only then is the staged folder replaced from
-    that copy, so the staged folder is never read while it is being rewritten. A staged
-    folder without its completion marker (a replace that was cut off) is refused rather
-    than merged into; the last complete merge is still in its pending folder.
+    delivery rows are added. The merged rows are written once, to ``<staged>-merged-<tag>``.
+    Only when that folder is complete does it take the staged one's place, by renaming; a
+    merge that stops earlier leaves the staged table as it was. The version before the merge
+    stays in ``<staged>-before-<tag>``, for the caller to go back to or to remove. A staged
+    folder without its completion marker is refused.
     """
+    staged = staged.rstrip("/")
     if not is_complete(spark, staged):
         raise RuntimeError(f"staged table {staged} is incomplete; restore it before merging")
-    pending = fresh_dir(spark, "films-merge")
-    write_parquet(merge_films(read_parquet(spark, staged), delivery), pending)
-    write_parquet(read_parquet(spark, pending), staged)
+    tag = uuid.uuid4().hex[:12]
+    write_parquet(merge_films(read_parquet(spark, staged), delivery), f"{staged}-merged-{tag}")
+    _rename(spark, staged, f"{staged}-before-{tag}")
+    _rename(spark, f"{staged}-merged-{tag}", staged)
     return read_parquet(spark, staged)
 
 

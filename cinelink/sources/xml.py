@@ -105,8 +105,11 @@ def infer_xml_documents(
     inference and parsing both run in the executors; ``sampling_ratio`` below 1
     infers the schema from that share of the documents and still parses them all.
     """
-    strings = docs.select(column).where(F.col(column).isNotNull()).rdd.map(lambda r: r[0])
-    return spark.read.options(rowTag=row_tag, mode="PERMISSIVE", samplingRatio=sampling_ratio).xml(strings)
+    texts = docs.select(column).where(F.col(column).isNotNull())
+    # Spark's own reader takes a dataset of strings, so no document passes through Python.
+    strings = getattr(texts._jdf, "as")(spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(rowTag=row_tag, mode="PERMISSIVE", samplingRatio=sampling_ratio)
+    return DataFrame(reader._jreader.xml(strings), spark)
 
 
 def sublinks(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:

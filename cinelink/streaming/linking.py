@@ -16,6 +16,8 @@ latest batch per group.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,33 +27,39 @@ from cinelink.functions.fields import release_year
 from cinelink.functions.text import film_title_key
 from cinelink.operators.linkage import FALLBACK_SLOT, article_candidates, article_title_keys, lookup_candidates
 from cinelink.sources.csv import parse_film_records
-from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents
 from cinelink.streaming.staging import DOCUMENTS_DDL, FILM_RECORDS_DDL, read_raw_stream
 
 LINK_COLUMNS = ["id", "title_key", "year", "tier", "url", "abstract"]
 
 
-def build_candidate_table(articles: DataFrame, target: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Reduce staged articles to best candidates and store them below ``target``.
+@contextmanager
+def candidate_tables(articles: DataFrame, target: str, buckets: int | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Reduce staged articles to best candidates, in two tables below ``target`` for as long as a stream runs.
 
-    Returns (dated, fallback): tables bucketed by (title_key, slot) and by title_key, in
-    ``buckets`` buckets (default: the session's shuffle partitions), registered in the
-    session catalog under names unique to this call. The articles are scanned once.
+    Gives (dated, fallback): tables bucketed by (title_key, slot) and by title_key, in
+    ``buckets`` buckets (default: the session's shuffle partitions) of one file each, registered
+    in the session catalog under names unique to this call. The articles are scanned once. At the
+    end the tables leave the catalog; their files stay.
     """
     spark = articles.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_parquet(article_candidates(article_title_keys(articles)), f"{target}/all")
-    cands = read_parquet(spark, f"{target}/all")
+    cands = article_candidates(article_title_keys(articles)).persist()
     tag = uuid.uuid4().hex[:12]
     dated = cands.where(F.col("slot") != FALLBACK_SLOT).select("title_key", "slot", "b1")
     fallback = cands.where(F.col("slot") == FALLBACK_SLOT).select("title_key", "b2", "b3")
-    tables = []
-    for name, frame, keys in (("dated", dated, ["title_key", "slot"]), ("fallback", fallback, ["title_key"])):
-        table = f"cinelink_candidates_{name}_{tag}"
-        frame.write.mode("overwrite").bucketBy(n, *keys).sortBy(*keys).option("path", f"{target}/{name}").saveAsTable(table)
-        tables.append(spark.table(table))
-    return tables[0], tables[1]
+    tables = {name: f"cinelink_candidates_{name}_{tag}" for name in ("dated", "fallback")}
+    try:
+        for name, frame, keys in (("dated", dated, ["title_key", "slot"]), ("fallback", fallback, ["title_key"])):
+            # Dealt out as the buckets are, so that each bucket is one task's single file.
+            out = frame.repartition(n, *keys).write.mode("overwrite").bucketBy(n, *keys).sortBy(*keys)
+            out.option("path", f"{target}/{name}").saveAsTable(tables[name])
+        cands.unpersist()
+        yield spark.table(tables["dated"]), spark.table(tables["fallback"])
+    finally:
+        cands.unpersist()
+        for table in tables.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def new_film_triples(records: DataFrame) -> DataFrame:

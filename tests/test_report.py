@@ -95,16 +95,6 @@ def test_full_report_starts_with_the_top_films(spark):
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, P.film_report(films, arts, n=25).collect()))
 
 
-def test_literal_columns_and_padded_union(spark):
-    from cinelink.operators.relational import literal_columns, union_all
-
-    matched = spark.createDataFrame([(1, "u", "a")], "id int, url string, abstract string")
-    rest = literal_columns(spark.createDataFrame([(2,)], "id int"), {"url": (None, "string"), "abstract": (None, "string")})
-    assert rest.schema == matched.schema
-    both = union_all([matched, spark.createDataFrame([(3,)], "id int")], allow_missing=True)
-    assert sorted(tuple(r) for r in union_all([both, rest]).collect()) == [(1, "u", "a"), (2, None, None), (3, None, None)]
-
-
 def test_catalog_linkage_scans_the_articles_once(spark, scratch):
     films = films_df(spark, [(i, f"F{i % 4}", "2000-01-01", 2e6, 10**8) for i in range(20)])
     arts = articles_df(spark, [(f"Wikipedia: F{i % 4} ({2000 - i % 2} film)", f"u{i}", "a") for i in range(30)])

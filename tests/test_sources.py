@@ -64,7 +64,7 @@ def test_csv_field_count_ignores_quoted_commas(spark):
 def test_csv_round_trip_keeps_values(spark, scratch):
     rows = [(1, 'Quote "q", comma', "line\nbreak", ["a", "b"]), (2, None, "", []), (3, "  Ünïcode  ", None, None)]
     df = spark.createDataFrame(rows, "id int, title string, abstract string, genres array<string>")
-    csvsrc.write_csv(df, scratch + "/out")
+    csvsrc.write_csv(df, scratch + "/out", single_file=True)
     parts = [f for f in os.listdir(scratch + "/out") if f.endswith(".csv")]
     assert len(parts) == 1
     back = csvsrc.read_written_csv(spark, scratch + "/out", "id int, title string, abstract string, genres string")
@@ -182,6 +182,24 @@ def test_merge_delivery_replaces_ids(spark, scratch):
     assert bag(staging.refresh_staged_films(spark, staged, keyed_only).collect()) == once
 
 
+def test_a_merge_that_stops_leaves_the_staged_table(spark, scratch, monkeypatch):
+    staged = scratch + "/staged"
+    write_parquet(csvsrc.parse_film_records(records_df(spark, [record(id="1", title="old")])), staged)
+    delivery = csvsrc.parse_film_records(records_df(spark, [record(id="1", title="new")]))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(staging, "_rename", stop)
+        with pytest.raises(KeyboardInterrupt):
+            staging.refresh_staged_films(spark, staged, delivery)
+    assert [r.title for r in read_parquet(spark, staged).collect()] == ["old"]
+    assert [r.title for r in staging.refresh_staged_films(spark, staged, delivery).collect()] == ["new"]
+    before = [f for f in os.listdir(scratch) if f.startswith("staged-before-")]
+    assert [r.title for f in before for r in read_parquet(spark, f"{scratch}/{f}").collect()] == ["old"]
+
+
 def test_jdbc_round_trip_in_process_database(spark):
     url = "jdbc:derby:memory:cinelink_test;create=true"
     rows = [(i, f"T{i}", 1.5, i, 10, Decimal("0.1234"), True, 2000, None, ["A", "B"], [], "x") for i in range(1, 31)]
@@ -191,6 +209,7 @@ def test_jdbc_round_trip_in_process_database(spark):
                            num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert bag(back.collect()) == bag(df.collect())
+    assert [r.id for r in back.where("title = 'T7'").collect()] == [7]
     jdbc.write_table(df, url, "movies", mode="append")
     assert jdbc.read_table(spark, url, "movies").count() == 60
     jdbc.write_table(df, url, "movies")

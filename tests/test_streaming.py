@@ -63,7 +63,6 @@ def test_running_key_counts_and_linking(spark, scratch):
 
     arts = spark.createDataFrame([("Wikipedia: Hot", "h", "a"), ("Wikipedia: Hot (2000 film)", "h2", "b")],
                                  "title string, url string, abstract string")
-    cands = linking.build_candidate_table(arts, scratch + "/cands")
     films_src = scratch + "/films"
     recs = [(0, record(id="1", title="Hot", release_date="2000-01-01")),
             (1, record(id="1", title="Hot", release_date="2000-01-01")),
@@ -71,12 +70,23 @@ def test_running_key_counts_and_linking(spark, scratch):
             (3, record(id="3", title="None such"))]
     drop_files(spark, films_src, recs, "record_no bigint, record string", 0)
     out, out_ckpt = scratch + "/links", scratch + "/links-ckpt"
-    sstage.run_to_end(linking.start_film_linking(spark, films_src, cands, out, out_ckpt, max_files=1))
+    with linking.candidate_tables(arts.repartition(6), scratch + "/cands", buckets=3) as cands:
+        sstage.run_to_end(linking.start_film_linking(spark, films_src, cands, out, out_ckpt, max_files=1))
     got = {(r.id, r.year): (r.tier, r.url) for r in read_parquet(spark, out).collect()}
     assert got == {(1, 2000): (1, "h2"), (2, 1990): (3, "h"), (3, None): (None, None)}
     assert read_parquet(spark, out).count() == 3
 
 
+def test_candidate_tables_have_a_file_per_bucket_and_leave_the_catalog(spark, scratch):
+    arts = spark.createDataFrame([(f"Wikipedia: T{i}{' (1999 film)' * (i % 2)}", f"u{i}", "a") for i in range(400)],
+                                 "title string, url string, abstract string")
+    with linking.candidate_tables(arts.repartition(16), scratch + "/cands", buckets=4) as (dated, fallback):
+        assert (dated.count(), fallback.count()) == (200, 200)
+        for name in ("dated", "fallback"):
+            assert len([f for f in os.listdir(f"{scratch}/cands/{name}") if f.endswith(".parquet")]) <= 4
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("cinelink_candidates_")]
+
+
 def test_running_counts_survive_a_replayed_batch(spark, scratch):
     docs = [(i, f"<doc><title>Wikipedia: {t}</title><url>u{i}</url></doc>") for i, t in enumerate(["A", "A", "B", "A"])]
     src, sink, ckpt = scratch + "/docs", scratch + "/counts", scratch + "/ckpt"
