@@ -20,7 +20,14 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
         moved = moved.where("from > a").select("from", "least")
     else:
         moved = moved.select("from", "least").union(least.select("a", "least"))
-    return moved.where("from > least").select(F.col("from").alias("a"), F.col("least").alias("b")).distinct()
+    return moved.where("from > least").select(F.col("from").alias("a"), F.col("least").alias("b"))
+
+
+def _all_lead_to_ends(links: DataFrame) -> bool:
+    """Whether each id has one link at most, to an id that has none."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("out")).union(links.select("b", F.lit(0)))
+    counts = ends.groupBy("id").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return counts.where("out > 1 or (out = 1 and least = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,9 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state, links = now, _stars(_stars(links, True), False).checkpoint()
+    while not _all_lead_to_ends(links):
+        links = _stars(_stars(links, True), False).distinct().checkpoint()
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

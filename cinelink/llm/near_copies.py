@@ -55,8 +55,8 @@ def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
     sets = []
     for first, end in zip(ends[:-1], ends[1:], strict=True):
         if first < end < first + size:
-            short = np.sum(words[first:end] * PLACES[: end - first], dtype=np.uint64) + PLACES[size + end - first]
-            sets.append(_mix(np.array([short], np.uint64)))
+            short = np.sum(words[first:end] * PLACES[: end - first], dtype=np.uint64, keepdims=True) + PLACES[size + end - first]
+            sets.append(_mix(short))
         else:
             sets.append(np.unique(runs[first : max(first, end - size + 1)]))
     return sets
@@ -106,8 +106,10 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _collisions(limit: float, partners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of one posting list whose signatures agree often enough, by merging the list with itself.
 
-    Rows are sorted by set size, so a row is done, and skips the rest, where sets become too large for
-    it. It is also done after ``partners`` pairs; then a row without ``b`` tells that its list is open.
+    Rows are sorted by set size, so a row skips those before it whose sets are too small for it. It
+    starts at a sixteenth of the others and goes round, so that the links of a large group form a flat
+    tree, not a long chain. A row is done after ``partners`` pairs; if there is one more, a row without
+    ``b`` tells that its list is open.
     """
     least = _least_agreement(limit)
 
@@ -115,21 +117,19 @@ def _collisions(limit: float, partners: int) -> Callable[[Iterator[pa.RecordBatc
         for table in _lists(batches):
             keys, ids, sizes = (table.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
             signatures = text_bytes(table.column("signature"))[0].reshape(-1, COORDINATES)
+            rank = np.cumsum(np.append(0, keys[1:] != keys[:-1])) * (sizes.max(initial=0) + 1)
+            first = np.searchsorted(rank + sizes, rank + np.ceil(limit * sizes).astype(np.int64))
+            others = np.arange(len(keys)) - first
             found, out, step = np.zeros(len(keys), np.int64), [], 0
-            active = np.arange(len(keys))
+            active = np.flatnonzero(others)
             while len(active):
-                step += 1
-                active = active[active + step < len(keys)]
-                other = active + step
-                go_on = (keys[other] == keys[active]) & (sizes[active] >= limit * sizes[other])
-                go_on &= found[active] <= partners
-                active, other = active[go_on], other[go_on]
-                one, two = active, other
-                alike = np.concatenate([np.count_nonzero(signatures[one[i : i + 8192]] == signatures[two[i : i + 8192]], axis=1) for i in range(0, len(one), 8192)] or [np.empty(0, int)]) >= least
-                one, two = one[alike], two[alike]
+                other = first[active] + (others[active] // 16 + step) % others[active]
+                alike = np.concatenate([np.count_nonzero(signatures[active[i : i + 8192]] == signatures[other[i : i + 8192]], axis=1) for i in range(0, len(active), 8192)]) >= least
+                one, two = active[alike], other[alike]
                 found[one] += 1
-                full = found[one] > partners
-                out.append((keys[one], ids[one], np.where(full, -1, two)))
+                out.append((keys[one], ids[one], np.where(found[one] > partners, -1, two)))
+                step += 1
+                active = active[(step < others[active]) & (found[active] <= partners)]
             if out:
                 key, a, at = (np.concatenate(x) for x in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(ids[at], mask=at < 0)], ["key", "a", "b"])
