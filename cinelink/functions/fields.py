@@ -53,6 +53,20 @@ def list_names(c: Column | str) -> Column:
     return F.when(text.rlike(r"^\s*\{"), F.when(lone.isNotNull(), F.array(lone.getField("name")))).otherwise(names)
 
 
+def object_id(c: Column | str) -> Column:
+    """The integer ``id`` of an embedded object such as "{'id': 7, 'name': 'Trilogy', 'poster_path': None}".
+
+    Null for null text, for text that is not one such object, and for an id that is not an integer.
+    """
+    # Only the id is read, so it does no harm that a name may hold such a word after a comma, too.
+    text = _col(c)
+    for word, value in (("None", "null"), ("True", "true"), ("False", "false")):
+        text = F.regexp_replace(text, r"([:,\[]\s*)" + word + r"(?=\s*[,}\]])", "$1" + value)
+    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+    parsed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit("}")), "object struct<id:bigint>", options)
+    return F.when(text.rlike(r"^\s*\{"), parsed.getField("object").getField("id"))
+
+
 def at_least(c: Column | str, floor: float) -> Column:
     """``c >= floor`` that never holds for null or NaN (Spark orders NaN above every number)."""
     col = _col(c)

@@ -14,10 +14,12 @@ import os
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelink.operators import linkage
 from cinelink.operators.relational import complete_counts
 from cinelink.plans import catalog as C
+from cinelink.plans import changes, returns
 from cinelink.plans import films as P
 from cinelink.schemas import REPORT_COLUMNS, REPORT_DDL
 from cinelink.sources import csv as csvsrc
@@ -140,6 +142,16 @@ def top_films_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.top_films_per_company(_films(spark, data_dir))
 
 
+def company_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per production company, what its films cost and earned in total, flops included."""
+    return returns.company_returns(_films(spark, data_dir))
+
+
+def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films of each series in release order, each ratio beside the one before it."""
+    return returns.series_returns(_films(spark, data_dir))
+
+
 def films_with_unparsable_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film list columns whose text does not parse, for data-quality review."""
     return C.films_with_unparsable_lists(_films(spark, data_dir))
@@ -335,6 +347,18 @@ def merge_new_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.refresh_staged_films(spark, staged, csvsrc.parse_film_records(_film_records(spark, data_dir)))
 
 
+def merge_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged article table after a new dump delivery: delivered pages replace their rows."""
+    staged = fresh_dir(spark, "articles-staged")
+    write_parquet(_articles(spark, data_dir), staged)
+    return staging.refresh_staged_articles(spark, staged, _documents(spark, data_dir))
+
+
+def article_revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title key and tier, distinct page revisions and how many a new dump adds or lacks."""
+    return changes.article_revision_counts(_articles(spark, data_dir), staging.article_rows(_documents(spark, data_dir)))
+
+
 def _staging_plan(spark: SparkSession, data_dir: str) -> dict:
     films_raw, docs_raw = table_path(data_dir, "film_csv"), table_path(data_dir, "article_xml")
     films_target = stable_dir(spark, "films-staged", films_raw)
@@ -395,6 +419,58 @@ def read_report_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, url, partitions=8, lower=1000, upper=5000)
 
 
+def publish_report_without_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report published with its lists as JSON text, for databases without array columns."""
+    url = jdbc_url(spark)
+    publish(film_report(spark, data_dir).withColumns({c: F.to_json(c) for c in ("production_companies", "genres")}), url)
+    return jdbc.read_table(spark, url, REPORT_TABLE, schema=REPORT_DDL.replace("array<string>", "string"))
+
+
+def find_published(published: DataFrame, title: str | None) -> DataFrame:
+    """Rows of a published report whose title is exactly ``title``; none for a null title.
+
+    The database narrows the rows by its own comparison, which may ignore case or trailing spaces;
+    Spark then compares the bytes.
+    """
+    wanted = F.lit(title).cast("string")
+    return published.where(F.col("title") == wanted).where(F.encode("title", "UTF-8") == F.encode(wanted, "UTF-8"))
+
+
+def lookup_published_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published films that have the same title as the film ranked first."""
+    published = write_report_jdbc(spark, data_dir)
+    first = published.where("rating = 1").select("title").first()
+    return find_published(published, first.title if first else None)
+
+
+def refresh_report(spark: SparkSession, staged_films: str, staged_articles: str, film_delivery: DataFrame, docs: DataFrame, url: str) -> DataFrame:
+    """Merge both deliveries into the staged tables, publish the report over them and read it back.
+
+    A run that stopped half-way is repaired by running it again with the same deliveries.
+    """
+    films = staging.refresh_staged_films(spark, staged_films, film_delivery)
+    articles = staging.refresh_staged_articles(spark, staged_articles, docs)
+    publish(P.film_report(films, articles), url)
+    return read_report(spark, url)
+
+
+def refresh_film_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report republished after a film delivery and a dump delivery were merged into copies of the staged tables."""
+    staged_films, staged_articles = fresh_dir(spark, "films-staged"), fresh_dir(spark, "articles-staged")
+    write_parquet(_films(spark, data_dir), staged_films)
+    write_parquet(_articles(spark, data_dir), staged_articles)
+    delivery = csvsrc.parse_film_records(_film_records(spark, data_dir))
+    return refresh_report(spark, staged_films, staged_articles, delivery, _documents(spark, data_dir), jdbc_url(spark))
+
+
+def film_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the new deliveries would change in the report; no staged or published table is touched."""
+    films, articles = _films(spark, data_dir), _articles(spark, data_dir)
+    merged = staging.merge_films(films, csvsrc.parse_film_records(_film_records(spark, data_dir)))
+    after = P.film_report(merged, staging.merge_articles(articles, _documents(spark, data_dir)))
+    return changes.report_changes(P.film_report(films, articles), after)
+
+
 def publish_from_files(
     spark: SparkSession, films_csv: str, dump_xml: str, staged_dir: str, url: str | None = None,
     table: str = REPORT_TABLE, n: int = P.DEFAULT_TOP_N, floor: float = P.DEFAULT_BUDGET_FLOOR,

@@ -70,20 +70,23 @@ def genre_names(films: DataFrame) -> DataFrame:
 _PER_ID_ORDER = ["ratio", "budget", "revenue", "release_date", "title", "production_companies", "genres"]
 
 
-def eligible_films(films: DataFrame, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
+def eligible_films(films: DataFrame, floor: float = DEFAULT_BUDGET_FLOOR, flops: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """One record per id among eligible rows, all raw columns kept, plus ``ratio``.
 
     Eligible: id known, budget >= floor (not NaN), revenue known and non-zero,
     profit true. Among an id's eligible rows the one with the least
     (ratio, budget, revenue, release_date, title, companies text, genres text)
-    is kept. The filters on raw columns reach the Parquet scan.
+    is kept. The filters on raw columns reach the Parquet scan. With ``flops``, films that
+    earned less than they cost stay too. ``more`` names further columns to keep, which also
+    settle the ties that are left.
     """
     needed = films.select(
-        "id", "title", "budget", "revenue", "release_date", "production_companies", "genres"
+        "id", "title", "budget", "revenue", "release_date", "production_companies", "genres", *more
     ).where(F.col("id").isNotNull() & at_least("budget", floor) & known_nonzero("revenue"))
     ratio = cost_ratio("budget", "revenue")
-    scored = needed.withColumn("ratio", ratio).where(profit_flag("ratio"))
-    return dedupe_by_key(scored, "id", _PER_ID_ORDER, keep=_PER_ID_ORDER)
+    scored = needed.withColumn("ratio", ratio).where(F.col("ratio").isNotNull() if flops else profit_flag("ratio"))
+    order = [*_PER_ID_ORDER, *more]
+    return dedupe_by_key(scored, "id", order, keep=order)
 
 
 def _shape_top(rows: DataFrame) -> DataFrame:

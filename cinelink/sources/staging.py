@@ -51,9 +51,17 @@ def stage_film_records(records: DataFrame, target: str, column: str = "record",
 
 
 def stage_film_csv_files(spark: SparkSession, path: str | list[str], target: str, header: bool = True,
-                         files: int | None = None) -> DataFrame:
-    """Stage film CSV files as typed Parquet with all 24 columns."""
-    return stage(read_csv(spark, path, header=header), target, files)
+                         files: int | None = None, multi_line: bool = True) -> DataFrame:
+    """Stage film CSV files as typed Parquet with all 24 columns.
+
+    Set ``multi_line`` to false for files without quoted line breaks: many tasks then read one file.
+    """
+    return stage(read_csv(spark, path, header=header, multi_line=multi_line), target, files)
+
+
+def stage_article_xml_files(spark: SparkSession, path: str | list[str], target: str, files: int | None = None) -> DataFrame:
+    """Stage dump XML files, each read by many tasks, as Parquet with title, url and abstract."""
+    return stage(read_xml(spark, path).select(*ARTICLE_COLUMNS), target, files)
 
 
 def article_rows(docs: DataFrame, column: str = "doc") -> DataFrame:
@@ -154,28 +162,43 @@ def quarantine_article_documents(docs: DataFrame, quarantine: str, column: str =
     return read_parquet(docs.sparkSession, quarantine).select(key, "problem")
 
 
-def refresh_staged_films(spark: SparkSession, staged: str, delivery: DataFrame) -> DataFrame:
-    """Merge a typed film delivery into the staged film table at ``staged``.
-
-    Staged rows whose id occurs (non-null) in the delivery are removed, and all
-    delivery rows are added. The merged rows are written once, to ``<staged>-merged-<tag>``.
-    Only when that folder is complete does it take the staged one's place, by renaming; a
-    merge that stops earlier leaves the staged table as it was. The version before the merge
-    stays in ``<staged>-before-<tag>``, for the caller to go back to or to remove. A staged
-    folder without its completion marker is refused.
+def replace_staged(spark: SparkSession, staged: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the staged table at ``staged`` by what ``change`` makes of it, and read it back.
+
+    The new rows are written once, to ``<staged>-merged-<tag>``. Only when that folder is complete
+    does it take the staged one's place, by renaming; a run that stops earlier leaves the staged
+    table as it was. The version before stays in ``<staged>-before-<tag>``, for the caller to go back
+    to or to remove. A staged folder without its completion marker is refused.
     """
     staged = staged.rstrip("/")
     if not is_complete(spark, staged):
         raise RuntimeError(f"staged table {staged} is incomplete; restore it before merging")
     tag = uuid.uuid4().hex[:12]
-    write_parquet(merge_films(read_parquet(spark, staged), delivery), f"{staged}-merged-{tag}")
+    write_parquet(change(read_parquet(spark, staged)), f"{staged}-merged-{tag}")
     _rename(spark, staged, f"{staged}-before-{tag}")
     _rename(spark, f"{staged}-merged-{tag}", staged)
     return read_parquet(spark, staged)
 
 
+def refresh_staged_films(spark: SparkSession, staged: str, delivery: DataFrame) -> DataFrame:
+    """Merge a typed film delivery into the staged film table, see ``merge_films`` and ``replace_staged``."""
+    return replace_staged(spark, staged, lambda films: merge_films(films, delivery))
+
+
+def refresh_staged_articles(spark: SparkSession, staged: str, docs: DataFrame) -> DataFrame:
+    """Merge raw dump documents into the staged article table, see ``merge_articles`` and ``replace_staged``."""
+    return replace_staged(spark, staged, lambda articles: merge_articles(articles, docs))
+
+
 def merge_films(staged: DataFrame, delivery: DataFrame) -> DataFrame:
     """Staged films without the delivered ids, plus every delivered row."""
     delivered_ids = delivery.select("id").where(F.col("id").isNotNull()).distinct()
     kept = staged.join(delivered_ids, "id", "left_anti").select(*FILM_NAMES)
     return kept.unionByName(delivery.select(*FILM_NAMES))
+
+
+def merge_articles(staged: DataFrame, docs: DataFrame, column: str = "doc") -> DataFrame:
+    """Staged articles without the delivered urls, plus a row per sound document (see ``xml_problems``)."""
+    delivery = article_rows(xml_problems(docs, column).where(F.col("problem").isNull()), column)
+    kept = staged.join(delivery.select("url").distinct(), "url", "left_anti").select(*ARTICLE_COLUMNS)
+    return kept.unionByName(delivery)
