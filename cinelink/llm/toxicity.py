@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelink.llm.arrays import eight_bytes, pieces, text_bytes
@@ -14,14 +15,16 @@ from cinelink.llm.boosted_trees import train
 from cinelink.llm.quality import is_held_out
 from cinelink.workspace import checkpoint_dir
 
-#: Bytes in a gram, and in those of the shared models that it backs off to, one after the other.
-ORDER, SHARED = 6, (4, 2)
+#: Bytes in a gram. It backs off to models of its last four and two bytes that both classes share.
+ORDER = 6
 DISCOUNT = 0.75
-#: Tables have this many cells, a prime, and a gram's cell is its remainder.
-CELLS = 1_048_573
 #: Letters in lower case; everything else in ASCII is a space.
 LETTER = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b > 127 else 32 for b in range(256)], np.uint8)
 BLOCK = 1 << 19
+#: Texts of about so many bytes form a part, which asks for each of its distinct grams once.
+PART = 1 << 25
+#: Numbers in a text's evidence.
+WIDTH = 9
 
 
 def grams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,86 +51,191 @@ def grams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, document, np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
 
 
-def _cell(values: np.ndarray) -> np.ndarray:
-    return (values % np.uint64(CELLS)).astype(np.int64)
-
-
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the distinct grams of toxic and of ordinary texts, merged once some have gathered."""
-    held: list[np.ndarray] = []
-
-    def merged() -> np.ndarray:
-        rows = np.concatenate(held or [np.empty((0, 3), np.int64)])
-        grams, index = np.unique(rows[:, 0], return_inverse=True)
-        return np.column_stack([grams, *(np.bincount(index, rows[:, c], len(grams)).astype(np.int64) for c in (1, 2))])
-
-    for batch in pieces(batches, "text", BLOCK):
-        grams, document, _ = grams_of(batch.column("text"))
-        toxic = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)[document]
-        held.append(np.column_stack([grams.view(np.int64), toxic, 1 - toxic]))
-        if sum(map(len, held)) > 4 * BLOCK + 2 * len(held[0]):
-            held = [merged()]
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged().T], ["gram", "toxic", "ordinary"])
-
-
-def _table(counts: DataFrame, key: Column, *sums: Column) -> np.ndarray:
-    """Sums by hashed key: at most a row per cell reaches the driver, however many grams there are."""
-    rows = counts.groupBy((key % CELLS).cast("int").alias("cell")).agg(*(F.sum(s.cast("long")).alias(f"s{i}") for i, s in enumerate(sums))).toArrow()
-    table = np.zeros((len(sums), CELLS), np.float32)
-    for i in range(len(sums)):
-        table[i, rows.column("cell").to_numpy()] = rows.column(f"s{i}").to_numpy()
-    return table
-
-
-class LetterModels:
-    """Interpolated Kneser-Ney models of two classes that back off to one shared model."""
-
-    def __init__(self, texts: DataFrame):
-        """Count the grams of all ``texts``, rows of ``text`` and a boolean ``label``."""
-        counts = texts.select("text", "label").mapInArrow(_gram_counts, "gram long, toxic long, ordinary long")
-        counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).checkpoint()
-        low = lambda size: F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        self.grams = _table(counts, F.col("gram"), F.col("toxic"), F.col("ordinary"))
-        self.contexts = _table(counts, low(ORDER - 1), F.col("toxic"), F.col("ordinary"), F.col("toxic") > 0, F.col("ordinary") > 0)
-        self.shared = []
-        for size in SHARED:
-            # A shorter gram counts once for each different beginning that it follows.
-            ends = counts.select(F.shiftright("gram", 8 * (ORDER - size - 1)).alias("gram")).distinct()
-            ends = ends.groupBy(F.shiftright("gram", 8).alias("gram")).agg(F.count("*").alias("n"))
-            self.shared.append((size, _table(ends, F.col("gram"), F.col("n"))[0], _table(ends, low(size - 1), F.col("n"), F.lit(1))))
-
-    def log_ratio(self, grams: np.ndarray) -> np.ndarray:
-        """For each gram's last letter, how much likelier toxic texts make it than ordinary ones, as a logarithm."""
-        chance = np.full(len(grams), 1 / 64, np.float32)
-        for size, counts, contexts in reversed(self.shared):
-            own = grams >> np.uint64(8 * (ORDER - size))
-            total, kinds = contexts[:, _cell(own & np.uint64((1 << 8 * (size - 1)) - 1))]
-            chance = np.where(total > 0, (np.maximum(counts[_cell(own)] - DISCOUNT, 0) + DISCOUNT * kinds * chance) / np.maximum(total, 1), chance)
-        cell, context = _cell(grams), _cell(grams & np.uint64((1 << 8 * (ORDER - 1)) - 1))
-        # Both classes smooth towards the shared chance as if they had seen a few more letters of it.
-        toxic, ordinary = (
-            (np.maximum(self.grams[i][cell] - DISCOUNT, 0) + (DISCOUNT * self.contexts[i + 2][context] + 1) * chance)
-            / (self.contexts[i][context] + 1)
-            for i in (0, 1)
-        )
-        return np.log(toxic / ordinary)
-
-    def evidence(self, column: pa.Array) -> np.ndarray:
-        """A row of numbers per text: the log-likelihood ratio per word, as a whole and of its toxic words only."""
-        grams, document, n_words = grams_of(column)
-        distinct, index = np.unique(grams, return_inverse=True)
-        ratio, count, some = self.log_ratio(distinct)[index], len(n_words), np.maximum(n_words, 1)
-        last, before = grams >> np.uint64(8 * (ORDER - 1)), (grams >> np.uint64(8 * (ORDER - 2))) & np.uint64(255)
-        begins = (last != 32) & ((before == 32) | np.concatenate([[True], document[1:] != document[:-1]])[: len(document)])
-        words, owner = np.bincount(np.maximum(np.cumsum(begins) - 1, 0), ratio, np.count_nonzero(begins)), document[begins]
-        greatest = np.zeros(count)
-        np.maximum.at(greatest, owner, words)
-        per_text = lambda values: np.bincount(owner, values, count)
-        return np.column_stack([
-            np.bincount(document, ratio, count) / some, np.log1p(n_words), greatest,
-            *(per_text(np.maximum(words - least, 0)) / some for least in (1, 2, 4)),
-            *(per_text(words > least) for least in (2, 4)), per_text(words > 3) / some,
-        ])
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted into their parts, those of one part compressed together."""
+    held: list[pa.RecordBatch] = []
+
+    def packed() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        part = table.column("part").to_numpy()
+        order = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[order], return_index=True)
+        table, rows = table.drop_columns("part").take(order), []
+        for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(table.slice(start, end - start))
+            rows.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(parts), pa.array(rows, pa.binary())], ["part", "rows"])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > PART:
+            yield packed()
+            held = []
+    if sum(map(len, held)):
+        yield packed()
+
+
+def _unpack(part: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The documents of a part, and its labels."""
+    rows = pa.concat_tables([pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in part.column("rows")])
+    is_label = pc.is_valid(rows.column("label"))
+    return rows.filter(pc.invert(is_label)), rows.filter(is_label)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(text_bytes(column)[0], kind)
+
+
+def _merged(held: list[np.ndarray]) -> np.ndarray:
+    """The distinct grams in the first row, sorted, and the sums of their counts in the others."""
+    rows = np.concatenate([np.empty((3, 0), np.int64), *held], axis=1)
+    grams, index = np.unique(rows[0], return_inverse=True)
+    return np.stack([grams, *(np.bincount(index, count, len(grams)).astype(np.int64) for count in rows[1:])])
+
+
+def _ask(shares: int) -> Callable[[pa.Table], pa.Table]:
+    """The distinct grams of a part, with their counts in its toxic and its ordinary texts.
+
+    Grams are dealt into ``shares`` by their third to fifth byte, so that all counts that a gram's
+    chance depends on, but for those of its last two bytes, meet in one share.
+    """
+
+    def run(part: pa.Table) -> pa.Table:
+        documents, labels = _unpack(part)
+        ids, index = np.unique(labels.column("id").to_numpy(), return_inverse=True)
+        toxic = labels.column("label").to_numpy().astype(bool)
+        # How many toxic and ordinary labels each document has; the last place is for those without any.
+        n_labels = np.array([np.bincount(index[toxic == kind], minlength=len(ids) + 1) for kind in (True, False)])
+        place = pc.fill_null(pc.index_in(documents.column("id"), pa.array(ids, pa.int64())), len(ids)).to_numpy()
+        n_labels, row, held = n_labels[:, place], 0, []
+        for batch in pieces(documents.to_batches(), "text", BLOCK):
+            grams, document, _ = grams_of(batch.column("text"))
+            times = n_labels[:, row + document]
+            row += len(batch)
+            distinct = np.unique(grams[~times.any(axis=0)]).view(np.int64)
+            held.append(np.stack([distinct, *np.zeros((2, len(distinct)), np.int64)]))
+            for kind in (0, 1):
+                distinct, count = np.unique(np.repeat(grams, times[kind]), return_counts=True)
+                held.append(np.stack([distinct.view(np.int64), *(count * (kind == k) for k in (0, 1))]))
+            if sum(x.shape[1] for x in held) > BLOCK + 2 * held[0].shape[1]:
+                held = [_merged(held)]
+        columns = _merged(held)
+        grams = columns[0].view(np.uint64)
+        share = ((grams >> np.uint64(16) & np.uint64(0xFFFFFF)) * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(shares)
+        order = np.argsort(share, kind="stable")
+        used, starts = np.unique(share[order], return_index=True)
+        cut = lambda values: pa.array([x.tobytes() for x in np.split(values[order], starts[1:])][: len(used)], pa.binary())
+        number = part.column("part")[0].as_py()
+        return pa.table({"share": used.astype(np.int64), "part": np.full(len(used), number, np.int64)} | dict(zip(("grams", "toxic", "ordinary"), map(cut, columns), strict=True)))
+
+    return run
+
+
+def _last_three(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct last three bytes of all counted grams."""
+    found = np.empty(0, np.uint64)
+    for batch in batches:
+        grams, toxic, ordinary = (_joined(batch.column(c), k) for c, k in (("grams", np.uint64), ("toxic", np.int64), ("ordinary", np.int64)))
+        found = np.union1d(found, grams[toxic + ordinary > 0] >> np.uint64(8 * (ORDER - 3)))
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["ending"])
+
+
+def _back_off(grams: np.ndarray, seen: np.ndarray, n: np.ndarray, size: int, chance: np.ndarray | float) -> np.ndarray:
+    """The chance of the last byte of each of ``grams``, of ``size`` bytes, where those ``seen``, sorted, follow ``n`` different bytes."""
+    if not len(seen):
+        return np.broadcast_to(chance, len(grams))
+    before = np.uint64((1 << 8 * (size - 1)) - 1)
+    contexts, index = np.unique(seen & before, return_inverse=True)
+    at, context = (np.minimum(np.searchsorted(keys, x), len(keys) - 1) for keys, x in ((seen, grams), (contexts, grams & before)))
+    count = np.where(seen[at] == grams, n[at], 0)
+    total, kinds = np.bincount(index, n)[context], np.bincount(index)[context]
+    return np.where(contexts[context] == grams & before, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * chance) / total, chance)
+
+
+def log_ratios(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, pairs: np.ndarray, n_before: np.ndarray) -> np.ndarray:
+    """For each gram's last letter, how much likelier toxic texts make it than ordinary ones, as a logarithm.
+
+    These are interpolated Kneser-Ney models of two classes that back off to one shared model, in
+    which a shorter gram counts once for each different byte that it follows. ``grams`` are sorted and
+    hold all those with the same third to fifth byte; ``pairs`` are the last two bytes of all grams.
+    """
+    chance = _back_off(grams >> np.uint64(8 * (ORDER - 2)), pairs, n_before, 2, 1 / 64)
+    endings = np.unique(grams[toxic + ordinary > 0] >> np.uint64(8 * (ORDER - 5)))
+    chance = _back_off(grams >> np.uint64(8 * (ORDER - 4)), *np.unique(endings >> np.uint64(8), return_counts=True), 4, chance)
+    _, context = np.unique(grams & np.uint64((1 << 8 * (ORDER - 1)) - 1), return_inverse=True)
+    # Both classes smooth towards the shared chance as if they had seen a few more letters of it.
+    of_toxic, of_ordinary = (
+        (np.maximum(count - DISCOUNT, 0) + (DISCOUNT * np.bincount(context, count > 0)[context] + 1) * chance) / (np.bincount(context, count)[context] + 1)
+        for count in (toxic, ordinary)
+    )
+    return np.log(of_toxic / of_ordinary)
+
+
+def _answer(asked: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Each part's grams of one share with their log ratios."""
+    grams, index = np.unique(_joined(asked.column("grams"), np.uint64), return_inverse=True)
+    toxic, ordinary = (np.bincount(index, _joined(asked.column(c), np.int64), len(grams)) for c in ("toxic", "ordinary"))
+    pairs = pairs.sort_by("pair")
+    ratios = log_ratios(grams, toxic, ordinary, pairs.column("pair").to_numpy().astype(np.uint64), pairs.column("n").to_numpy()).astype(np.float32)[index]
+    ends = text_bytes(asked.column("grams"))[1] // 8
+    of_part = pa.array([ratios[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+    return pa.table({"part": asked.column("part"), "grams": asked.column("grams"), "ratios": of_part})
+
+
+def evidence(column: pa.Array, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """A row of numbers per text: the log-likelihood ratio per word, as a whole and of its toxic words only.
+
+    ``known`` are all grams of the texts, sorted, and ``ratios`` their log ratios.
+    """
+    grams, document, n_words = grams_of(column)
+    distinct, index = np.unique(grams, return_inverse=True)
+    ratio, count, some = ratios[np.searchsorted(known, distinct)][index], len(n_words), np.maximum(n_words, 1)
+    last, before = grams >> np.uint64(8 * (ORDER - 1)), (grams >> np.uint64(8 * (ORDER - 2))) & np.uint64(255)
+    begins = (last != 32) & ((before == 32) | np.concatenate([[True], document[1:] != document[:-1]])[: len(document)])
+    words, owner = np.bincount(np.maximum(np.cumsum(begins) - 1, 0), ratio, np.count_nonzero(begins)), document[begins]
+    greatest = np.zeros(count)
+    np.maximum.at(greatest, owner, words)
+    per_text = lambda values: np.bincount(owner, values, count)
+    return np.column_stack([
+        np.bincount(document, ratio, count) / some, np.log1p(n_words), greatest,
+        *(per_text(np.maximum(words - least, 0)) / some for least in (1, 2, 4)),
+        *(per_text(words > least) for least in (2, 4)), per_text(words > 3) / some,
+    ])
+
+
+def _weigh(part: pa.Table, answers: pa.Table) -> pa.Table:
+    """The evidence of each document of a part."""
+    known, ratios = _joined(answers.column("grams"), np.uint64), _joined(answers.column("ratios"), np.float32)
+    order = np.argsort(known)
+    known, ratios = known[order], ratios[order]
+    ids, rows = [pa.array([], pa.int64())], []
+    for batch in pieces(_unpack(part)[0].to_batches(), "text", BLOCK):
+        ids.append(batch.column("id"))
+        rows += list(evidence(batch.column("text"), known, ratios))
+    return pa.table({"id": pa.chunked_array(ids), "evidence": pa.array(rows, pa.list_(pa.float64()))})
+
+
+def weigh_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The evidence (see ``evidence``) of all ``texts``, rows of ``id`` and ``text``, by models of those with ``labels``, rows of ``id`` and ``label``.
+
+    Every gram has its own exact counts, however many there are. Texts are dealt into parts of bounded
+    size, more of them as the texts grow. A part asks for its distinct grams, shares of all grams add up
+    the counts of all parts, and the answers meet the texts of the part again.
+    """
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(size // PART + 1, 4 * spark.sparkContext.defaultParallelism)
+    part = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(n_parts)).alias("part")
+    rows = texts.select(part, "id", "text", F.lit(None).cast("boolean").alias("label"))
+    rows = rows.union(labels.where("id is not null and label is not null").withColumn("text", F.lit(None).cast("string")).select(part, "id", "text", "label"))
+    parts = rows.mapInArrow(_pack, "part long, rows binary").repartition("part")
+    asked = parts.groupBy("part").applyInArrow(_ask(n_parts), "share long, part long, grams binary, toxic binary, ordinary binary").repartition("share")
+    pairs = asked.mapInArrow(_last_three, "ending long").distinct().groupBy(F.shiftright("ending", 8).alias("pair")).agg(F.count("*").alias("n"))
+    pairs = pairs.crossJoin(spark.range(n_parts).withColumnRenamed("id", "share")).repartition("share")
+    answers = asked.groupBy("share").cogroup(pairs.groupBy("share")).applyInArrow(_answer, "part long, grams binary, ratios binary").repartition("part")
+    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_weigh, "id long, evidence array<double>")
 
 
 def score_toxicity(
@@ -137,36 +245,28 @@ def score_toxicity(
 
     Labels of a fifth of all ids are never used (see ``is_held_out``). Of the others, four fifths
     of the labelled texts are counted, all of them, for two Kneser-Ney models of the letters of toxic
-    and of ordinary texts; rare letter sequences fall back to counts that both share. Small trees turn
+    and of ordinary texts; each letter sequence has its own counts, and rare ones fall back to counts
+    that both models share. Small trees turn
     length-normalised log-likelihood ratios into a chance; they are fitted to at most ``max_rows`` of
     the remaining labelled texts, those with the least hashed ids.
 
     Null texts score like empty ones, null labels and ids teach nothing, other columns are ignored.
     Without labels of both kinds, every text gets the share of toxic ones (a half without labels).
     """
-    spark = documents.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("boolean").alias("label")).where("label is not null")
     known = known.where(~is_held_out("id"))
     fitted = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     counted = known.where(~fitted)
-    # There can be as many labels as texts. Hashing them, partition by partition, spares sorting the texts.
-    learnt = texts.where(~is_held_out("id") & ~fitted).join(counted.hint("shuffle_hash"), "id")
-    models = spark.sparkContext.broadcast(LetterModels(learnt.select("text", "label")))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", BLOCK):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(models.value.evidence(batch.column(1))), pa.list_(pa.float64()))], ["id", "evidence"])
-
-    evidence = texts.mapInArrow(weigh, "id long, evidence array<double>").checkpoint()
-    rows = evidence.join(known.where(fitted), "id").orderBy(F.xxhash64("id"), "id").limit(max_rows).toArrow()
-    width = models.value.evidence(pa.array([""])).shape[1]
-    trees = train(np.array(rows.column("evidence").to_pylist()).reshape(-1, width), rows.column("label").to_numpy().astype(float), depth=3, rate=0.1)
+    weighed = weigh_texts(texts, counted).checkpoint()
+    rows = weighed.join(known.where(fitted), "id").orderBy(F.xxhash64("id"), "id").limit(max_rows).toArrow()
+    labelled = np.array(rows.column("evidence").to_pylist()).reshape(-1, WIDTH)
+    trees = train(labelled, rows.column("label").to_numpy().astype(float), depth=3, rate=0.1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(1).flatten().to_numpy().reshape(-1, width)
+            rows = batch.column(1).flatten().to_numpy().reshape(-1, WIDTH)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(trees.predict(rows))], ["id", "score"])
 
-    return evidence.mapInArrow(score, "id long, score double")
+    return weighed.mapInArrow(score, "id long, score double")
