@@ -243,12 +243,11 @@ def score_toxicity(
 ) -> DataFrame:
     """The chance that each text is toxic: a row per document with ``id`` and ``score``.
 
-    Labels of a fifth of all ids are never used (see ``is_held_out``). Of the others, four fifths
-    of the labelled texts are counted, all of them, for two Kneser-Ney models of the letters of toxic
-    and of ordinary texts; each letter sequence has its own counts, and rare ones fall back to counts
-    that both models share. Small trees turn
-    length-normalised log-likelihood ratios into a chance; they are fitted to at most ``max_rows`` of
-    the remaining labelled texts, those with the least hashed ids.
+    Labels of a fifth of all ids are never used (see ``is_held_out``). Of the other labelled texts, a
+    fifth, but at most ``max_rows``, those with the least hashed ids, is set aside. All the rest are
+    counted for two Kneser-Ney models of the letters of toxic and of ordinary texts; each letter
+    sequence has its own counts, and rare ones fall back to counts that both models share. Small trees,
+    fitted to the texts set aside, turn length-normalised log-likelihood ratios into a chance.
 
     Null texts score like empty ones, null labels and ids teach nothing, other columns are ignored.
     Without labels of both kinds, every text gets the share of toxic ones (a half without labels).
@@ -257,9 +256,11 @@ def score_toxicity(
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("boolean").alias("label")).where("label is not null")
     known = known.where(~is_held_out("id"))
-    fitted = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    counted = known.where(~fitted)
-    weighed = weigh_texts(texts, counted).checkpoint()
+    # Only labelled texts that the trees are fitted to go uncounted: at most a fifth, and max_rows.
+    fitted, place = F.pmod(F.xxhash64("id"), F.lit(5)) == 0, F.xxhash64("id").alias("place")
+    places = known.where(fitted).join(texts.select("id"), "id").select(place).orderBy("place").limit(max_rows).toArrow().column("place")
+    fitted &= place <= F.lit(pc.max(places).as_py() if len(places) else -(1 << 63))
+    weighed = weigh_texts(texts, known.where(~fitted)).checkpoint()
     rows = weighed.join(known.where(fitted), "id").orderBy(F.xxhash64("id"), "id").limit(max_rows).toArrow()
     labelled = np.array(rows.column("evidence").to_pylist()).reshape(-1, WIDTH)
     trees = train(labelled, rows.column("label").to_numpy().astype(float), depth=3, rate=0.1)
