@@ -12,6 +12,7 @@ from cinelink.llm.pieces import count_pieces, encode_texts, read_vocabulary
 from cinelink.llm.quality import is_held_out, score_quality, train_quality_model
 from cinelink.llm.repeats import remove_earlier_passages
 from cinelink.llm.secrets import find_secrets
+from cinelink.llm.top_matches import top_matches
 from cinelink.llm.toxicity import score_toxicity
 from cinelink.llm.warc import read_captures, write_archives
 from cinelink.workspace import fresh_dir
@@ -109,3 +110,8 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of pieces in each document."""
     return count_pieces(_table(spark, data_dir, "documents"), read_vocabulary()).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors by inner product for every twentieth vector id."""
+    return top_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0).withColumnRenamed("match_id", "vec_id")
