@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 RATIO_TYPE = "decimal(15,4)"
 
 # Each embedded list is a JSON-like array of objects; only the names are kept.
-NAMED_LIST_DDL = "list array<struct<name:string>>"
-NAMED_OBJECT_DDL = "list struct<name:string>"
+NAMED_LIST_DDL = "array<struct<name:string>>"
+NAMED_OBJECT_DDL = "struct<name:string>"
+
+# A Unicode noncharacter, never valid in interchanged text, as the name of an object behind each parsed value.
+_END = '{"name": "\ufdd3"}'
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only_value(text: Column, ddl: str, end: str, options: dict[str, str]) -> Column:
+    """The JSON value that is the whole text; null when anything follows it.
+
+    The parser ignores what follows a complete value. So the text is made the first of two elements of
+    an array, and ``end``, a value of the same type that no text holds, has to come out as the second.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f", {end}]")), f"array<{ddl}>", options)
+    return F.when((F.size(values) == 2) & (values[1] == F.from_json(F.lit(end), ddl)), values[0])
+
+
 def cost_ratio(budget: Column | str = "budget", revenue: Column | str = "revenue") -> Column:
     """Budget over revenue as decimal(15,4), rounded half up from the double quotient.
 
@@ -46,10 +59,8 @@ def list_names(c: Column | str) -> Column:
     (Python None values, backslash-x escapes, anything after the list) gives null.
     """
     text, options = _col(c), {"allowSingleQuotes": "true"}
-    # As the only field of an object, text after the list makes the whole unparsable.
-    wrapped = F.concat(F.lit('{"list":'), text, F.lit("}"))
-    names = F.from_json(wrapped, NAMED_LIST_DDL, options).getField("list").getField("name")
-    lone = F.from_json(wrapped, NAMED_OBJECT_DDL, options).getField("list")
+    names = _only_value(text, NAMED_LIST_DDL, f"[{_END}]", options).getField("name")
+    lone = _only_value(text, NAMED_OBJECT_DDL, _END, options)
     return F.when(text.rlike(r"^\s*\{"), F.when(lone.isNotNull(), F.array(lone.getField("name")))).otherwise(names)
 
 
@@ -63,8 +74,7 @@ def object_id(c: Column | str) -> Column:
     for word, value in (("None", "null"), ("True", "true"), ("False", "false")):
         text = F.regexp_replace(text, r"([:,\[]\s*)" + word + r"(?=\s*[,}\]])", "$1" + value)
     options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
-    parsed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit("}")), "object struct<id:bigint>", options)
-    return F.when(text.rlike(r"^\s*\{"), parsed.getField("object").getField("id"))
+    return F.when(text.rlike(r"^\s*\{"), _only_value(text, "struct<id:bigint,name:string>", _END, options).getField("id"))
 
 
 def at_least(c: Column | str, floor: float) -> Column:

@@ -55,7 +55,9 @@ def article_tier_counts(articles: DataFrame) -> DataFrame:
 
 def match_funnel(films: DataFrame, articles: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:
     """Top films per winning tier (1, 2, 3) and unmatched (null tier)."""
-    return counts_by_value(link_top_films(films, articles, n, floor), "tier", TIERS_AND_UNMATCHED, "films", "int")
+    # The tier depends on titles only, so neither urls nor abstracts are read.
+    titles = articles.select("title", *[F.lit(None).cast("string").alias(c) for c in ("url", "abstract")])
+    return counts_by_value(link_top_films(films, titles, n, floor), "tier", TIERS_AND_UNMATCHED, "films", "int")
 
 
 def film_filter_funnel(films: DataFrame, n: int = DEFAULT_TOP_N, floor: float = DEFAULT_BUDGET_FLOOR) -> DataFrame:

@@ -35,7 +35,8 @@ def series_returns(films: DataFrame, floor: float = DEFAULT_BUDGET_FLOOR) -> Dat
     )
     known = kept.where(F.col("series_id").isNotNull() & F.col("release_date").isNotNull())
     numbered = rank_global(known, ["series_id", "release_date", "id"], "_n")
-    firsts = numbered.groupBy("series_id").agg(F.min("_n").alias("_first"))
+    # Dealt out anew for the join, so that Spark can split a very long series.
+    firsts = numbered.groupBy("series_id").agg(F.min("_n").alias("_first")).hint("rebalance")
     before = numbered.select("series_id", (F.col("_n") + 1).alias("_n"), F.col("ratio").alias("previous_ratio"))
     return numbered.join(before, ["series_id", "_n"], "left").join(firsts, "series_id").select(
         "series_id", (F.col("_n") - F.col("_first") + 1).cast("int").alias("installment"), "id", "ratio", "previous_ratio"

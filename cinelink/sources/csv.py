@@ -61,25 +61,25 @@ def parse_csv_records(records: DataFrame, column: str = "record", ddl: str = FIL
     the line-oriented parser and restored in the parsed text columns.
     """
     keep = keep or []
-    out = records.select(*keep, _record_struct(F.col(column), ddl).alias("_p"))
-    cols = []
-    for field in DataType.fromDDL(ddl).fields:
-        c = F.col(f"_p.{field.name}")
-        cols.append((_restore_line_breaks(c) if isinstance(field.dataType, StringType) else c).alias(field.name))
-    return out.select(*keep, *cols)
+    parsed = records.select(*keep, record_struct(F.col(column), ddl).alias("_p"))
+    return parsed.select(*keep, *record_fields("_p", ddl))
 
 
-def _record_struct(record: Column, ddl: str) -> Column:
-    schema, floats = _with_text_floats(ddl)
-    parsed = F.from_csv(_hide_line_breaks(record), schema.toDDL(), FILM_CSV_OPTIONS)
-    for name in floats:
-        parsed = parsed.withField(name, plain_float(parsed.getField(name)))
-    return parsed
+def record_struct(record: Column, ddl: str = FILM_DDL) -> Column:
+    """One raw CSV record as a struct whose float fields are still text: ``record_fields`` finishes it.
 
+    Select it once and take its fields in a further ``select``, so that the plan parses a record once.
+    """
+    return F.from_csv(_hide_line_breaks(record), _with_text_floats(ddl)[0].toDDL(), FILM_CSV_OPTIONS)
+
+
+def record_fields(parsed: str, ddl: str = FILM_DDL) -> list[Column]:
+    """The typed columns of a parsed record that column ``parsed`` holds."""
+    def field(name: str, kind: DataType) -> Column:
+        c = F.col(f"{parsed}.{name}")
+        return plain_float(c) if isinstance(kind, FloatType) else _restore_line_breaks(c) if isinstance(kind, StringType) else c
 
-def film_record_struct(record: Column, typed: bool = True) -> Column:
-    """One raw film CSV record as a struct of the 24 film columns (typed, or all text)."""
-    return _record_struct(record, FILM_DDL if typed else FILM_TEXT_DDL)
+    return [field(f.name, f.dataType).alias(f.name) for f in DataType.fromDDL(ddl).fields]
 
 
 def parse_film_records(records: DataFrame, column: str = "record", keep: list[str] | None = None) -> DataFrame:
@@ -177,6 +177,6 @@ def read_written_csv(spark: SparkSession, path: str, schema: str, header: bool =
 
 
 __all__ = [
-    "FILM_COLUMNS", "FILM_NAMES", "csv_field_count", "film_record_struct", "parse_csv_records", "parse_film_records",
-    "parse_film_records_text", "read_csv", "read_csv_text", "read_written_csv", "write_csv",
+    "FILM_COLUMNS", "FILM_NAMES", "csv_field_count", "parse_csv_records", "parse_film_records",
+    "parse_film_records_text", "read_csv", "read_csv_text", "read_written_csv", "record_fields", "record_struct", "write_csv",
 ]

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.schemas import ARTICLE_COLUMNS, FILM_NAMES
-from cinelink.sources.csv import csv_field_count, film_record_struct, parse_film_records, read_csv
+from cinelink.schemas import ARTICLE_COLUMNS, FILM_NAMES, FILM_TEXT_DDL
+from cinelink.sources.csv import csv_field_count, parse_film_records, read_csv, record_fields, record_struct
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents, read_xml, xml_problems
 
@@ -125,11 +125,8 @@ def film_record_problems(records: DataFrame, column: str = "record", keep: list[
     do not parse as their column type under the typed reader's rules.
     """
     keep = list(keep or [])
-    both = records.select(
-        *keep, column,
-        film_record_struct(F.col(column), typed=False).alias("_t"),
-        film_record_struct(F.col(column), typed=True).alias("_y"),
-    )
+    parsed = records.select(*keep, column, record_struct(F.col(column), FILM_TEXT_DDL).alias("_t"), record_struct(F.col(column)).alias("_p"))
+    both = parsed.select(*keep, column, "_t", F.struct(*record_fields("_p")).alias("_y"))
     bad = F.array_compact(F.array(*[
         F.when(F.col(f"_t.{n}").isNotNull() & F.col(f"_y.{n}").isNull(), F.lit(n)) for n in FILM_NAMES
     ]))
@@ -162,15 +159,30 @@ def quarantine_article_documents(docs: DataFrame, quarantine: str, column: str =
     return read_parquet(docs.sparkSession, quarantine).select(key, "problem")
 
 
+def _undo_half_swap(spark: SparkSession, staged: str) -> None:
+    """Put the staged table back if a run moved it away and stopped before the merged one took its place."""
+    if path_exists(spark, staged):
+        return
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged}-merged-*")
+    for found in pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+        # A finished swap leaves no merged folder, so only the one that stopped has both.
+        before = f"{staged}-before-{found.getPath().getName().rpartition('-')[2]}"
+        if path_exists(spark, before):
+            _rename(spark, before, staged)
+            return
+
+
 def replace_staged(spark: SparkSession, staged: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace the staged table at ``staged`` by what ``change`` makes of it, and read it back.
 
     The new rows are written once, to ``<staged>-merged-<tag>``. Only when that folder is complete
     does it take the staged one's place, by renaming; a run that stops earlier leaves the staged
     table as it was. The version before stays in ``<staged>-before-<tag>``, for the caller to go back
-    to or to remove. A staged folder without its completion marker is refused.
+    to or to remove. When a run stopped between the two renamings, the next one first puts that version
+    back. A staged folder without its completion marker is refused.
     """
     staged = staged.rstrip("/")
+    _undo_half_swap(spark, staged)
     if not is_complete(spark, staged):
         raise RuntimeError(f"staged table {staged} is incomplete; restore it before merging")
     tag = uuid.uuid4().hex[:12]

@@ -1,6 +1,6 @@
 from decimal import Decimal
 
-from cinelink.functions.fields import cost_ratio, list_names, profit_flag, release_year
+from cinelink.functions.fields import cost_ratio, list_names, object_id, profit_flag, release_year
 
 
 def test_ratio_and_profit(spark):
@@ -37,11 +37,16 @@ def test_list_names(spark):
         "[{'name': 'A\\xa0B', 'id': 1}]",
         None,
         "[{'name': '  Spaced  Ünïcode '}]",
+        "[{'name': 'A'}], 'x': 2",
+        "[{'name': 'A'}], [{'name': 'B'}]",
+        "{'name': 'A'}, {'name': 'B'}",
+        "{'name': 'A'}] x",
+        "[{'name': 'A'}], [] ] x",
     ]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r.n for r in df.select("i", list_names("t").alias("n")).orderBy("i").collect()]
     assert got == [["Drama", "Comedy", "War"], ["Pryl's Films"], [], [None], ["Solo"], [None], None, None, None,
-                   None, None, ["  Spaced  Ünïcode "]]
+                   None, None, ["  Spaced  Ünïcode "], None, None, None, None, None]
 
 
 def test_ratio_matches_shortest_decimal_rounding(spark):
@@ -67,3 +72,9 @@ def test_half_way_ratios_round_up_like_their_shortest_form(spark):
     for r in df.select("budget", "revenue", cost_ratio().alias("ratio")).collect():
         want = Decimal(repr(r.budget / r.revenue)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
         assert r.ratio == want, (r.budget, r.revenue)
+
+
+def test_object_id(spark):
+    texts = ["{'id': 7, 'name': 'Trilogy', 'poster_path': None}", "{'id': 1}, 'x': 2", "{'id': 1}, {'id': 2}", "[{'id': 1}]", "{'id': 'x'}", "{}", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.n for r in df.select("i", object_id("t").alias("n")).orderBy("i").collect()] == [7, None, None, None, None, None, None, None]

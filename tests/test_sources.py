@@ -182,22 +182,34 @@ def test_merge_delivery_replaces_ids(spark, scratch):
     assert bag(staging.refresh_staged_films(spark, staged, keyed_only).collect()) == once
 
 
-def test_a_merge_that_stops_leaves_the_staged_table(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("renamings", [0, 1])
+def test_a_merge_that_stops_is_repaired_by_the_next_one(spark, scratch, monkeypatch, renamings):
     staged = scratch + "/staged"
-    write_parquet(csvsrc.parse_film_records(records_df(spark, [record(id="1", title="old")])), staged)
-    delivery = csvsrc.parse_film_records(records_df(spark, [record(id="1", title="new")]))
+    write_parquet(csvsrc.parse_film_records(records_df(spark, [record(id="1", title="old"), record(title="no id")])), staged)
+    delivery = csvsrc.parse_film_records(records_df(spark, [record(id="1", title="new"), record(title="new no id")]))
+    done, rename = [], staging._rename
 
     def stop(*args):
-        raise KeyboardInterrupt
+        if len(done) == renamings:
+            raise KeyboardInterrupt
+        done.append(rename(*args))
 
     with monkeypatch.context() as patched:
         patched.setattr(staging, "_rename", stop)
         with pytest.raises(KeyboardInterrupt):
             staging.refresh_staged_films(spark, staged, delivery)
-    assert [r.title for r in read_parquet(spark, staged).collect()] == ["old"]
-    assert [r.title for r in staging.refresh_staged_films(spark, staged, delivery).collect()] == ["new"]
+    merged = staging.refresh_staged_films(spark, staged, delivery)
+    assert sorted(r.title for r in merged.collect()) == ["new", "new no id", "no id"]
     before = [f for f in os.listdir(scratch) if f.startswith("staged-before-")]
-    assert [r.title for f in before for r in read_parquet(spark, f"{scratch}/{f}").collect()] == ["old"]
+    assert sorted(r.title for f in before for r in read_parquet(spark, f"{scratch}/{f}").collect()) == ["no id", "old"]
+
+
+def test_each_record_is_parsed_once(spark):
+    # The plan may hold the parser once per schema, however many columns are taken from it.
+    df = records_df(spark, [record(id="1")])
+    for parsed, parsers in ((csvsrc.parse_film_records(df), 1), (staging.film_record_problems(df), 2)):
+        plan = parsed._jdf.queryExecution()
+        assert plan.analyzed().toString().count("from_csv(") == plan.optimizedPlan().toString().count("from_csv(") == parsers
 
 
 def test_jdbc_round_trip_in_process_database(spark):
