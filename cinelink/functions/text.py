@@ -92,3 +92,8 @@ def article_title_key(c: Column | str, tag: str = FILM_TAG, prefix: str = SOURCE
 def match_tier(flag: Column, year: Column) -> Column:
     """Article class for matching: 1 film page with a year, 2 film page without, 3 any other page."""
     return F.when(flag & year.isNotNull(), F.lit(1)).when(flag, F.lit(2)).otherwise(F.lit(3))
+
+
+def text_words(c: Column | str) -> Column:
+    """The words of a text in order, lower-cased: the longest runs of Unicode letters, marks and numbers."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinelink.operators import linkage
 from cinelink.operators.relational import complete_counts
 from cinelink.plans import catalog as C
-from cinelink.plans import changes, returns
+from cinelink.plans import changes, identity, returns, suggestions
 from cinelink.plans import films as P
 from cinelink.schemas import REPORT_COLUMNS, REPORT_DDL
 from cinelink.sources import csv as csvsrc
@@ -152,6 +152,26 @@ def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.series_returns(_films(spark, data_dir))
 
 
+def rival_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film against the films of its genres released within two weeks of it."""
+    return returns.rival_releases(_films(spark, data_dir))
+
+
+def studio_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every release of a production company, its earlier films, last success and current run of successes."""
+    return returns.studio_track_record(_films(spark, data_dir))
+
+
+def returns_by_genre_decade_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What films cost and earned by genre, decade and original language, with all subtotals."""
+    return returns.returns_by_genre_decade_language(_films(spark, data_dir))
+
+
+def group_same_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film ids that belong to one film, by shared ids or by title and year."""
+    return identity.group_same_films(_films(spark, data_dir))
+
+
 def films_with_unparsable_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film list columns whose text does not parse, for data-quality review."""
     return C.films_with_unparsable_lists(_films(spark, data_dir))
@@ -282,6 +302,21 @@ def off_by_one_year_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.off_by_one_year_articles(_films(spark, data_dir), _articles(spark, data_dir))
 
 
+def near_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For unmatched films, the film article whose title differs by one or two typing errors."""
+    return suggestions.near_title_matches(_films(spark, data_dir), _articles(spark, data_dir))
+
+
+def resolve_ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For films with several equally good articles, the one whose abstract is most like the overview."""
+    return suggestions.resolve_ambiguous_links(_films(spark, data_dir), _articles(spark, data_dir))
+
+
+def link_films_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For unmatched films, the three film articles of the same year whose abstracts fit the overview best."""
+    return suggestions.link_films_by_text(_films(spark, data_dir), _articles(spark, data_dir))
+
+
 # Raw inputs: reading, validation and staging -------------------------------------------------
 
 def _film_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,23 @@ def rank_global(df: DataFrame, order: Sequence[str], name: str = "rating") -> Da
     return ranked.withColumn(name, rank).drop("_part", "_pos", "_first", "_offset")
 
 
+def greatest_before(df: DataFrame, number: str, values: dict[str, Column], block: int = 100_000) -> DataFrame:
+    """Add, under each name in ``values``, the greatest non-null value among all rows with a smaller ``number``.
+
+    ``number`` counts the rows in some order, as ``rank_global`` gives it. Each block of so many
+    numbers is one group, and the greatest value of earlier blocks is carried into it: all rows are
+    seen as one sequence, but no task holds more than a few blocks.
+    """
+    blocks = df.withColumns({"_block": F.floor(F.col(number) / block), **{f"_v{i}": v for i, v in enumerate(values.values())}})
+    names = [f"_v{i}" for i in range(len(values))]
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block, so the window over all of them is small.
+    carried = blocks.groupBy("_block").agg(*[F.max(v).alias(v) for v in names]).select("_block", *[F.max(v).over(earlier).alias(f"{v}_carried") for v in names])
+    within = Window.partitionBy("_block").orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    found = blocks.withColumns({v: F.max(v).over(within) for v in names}).join(carried, "_block")
+    return found.select(*df.columns, *[F.greatest(v, f"{v}_carried").alias(name) for v, name in zip(names, values)])
+
+
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the row count (partial counts per task, one final sum)."""
     return df.agg(F.count(F.lit(1)).alias(name))
