@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinelink.operators import linkage
 from cinelink.operators.relational import complete_counts
 from cinelink.plans import catalog as C
-from cinelink.plans import changes, identity, returns, suggestions
+from cinelink.plans import changes, estimates, identity, relinking, returns, statistics, suggestions
 from cinelink.plans import films as P
 from cinelink.schemas import REPORT_COLUMNS, REPORT_DDL
 from cinelink.sources import csv as csvsrc
@@ -172,6 +172,11 @@ def group_same_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.group_same_films(_films(spark, data_dir))
 
 
+def estimate_film_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue of films that have a budget but no recorded revenue, with a held-out part to judge by."""
+    return estimates.estimate_film_revenue(_films(spark, data_dir))
+
+
 def films_with_unparsable_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film list columns whose text does not parse, for data-quality review."""
     return C.films_with_unparsable_lists(_films(spark, data_dir))
@@ -389,6 +394,50 @@ def merge_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.refresh_staged_articles(spark, staged, _documents(spark, data_dir))
 
 
+def deliver_films(spark: SparkSession, store: str, delivery: DataFrame) -> DataFrame:
+    """Merge a typed film delivery into a store of ``films``, ``articles`` and ``links``; returns the links.
+
+    Each table is replaced as a whole or not at all. A delivery that stopped between them is finished
+    by repeating it: which films it affects follows from the delivery itself.
+    """
+    staging.refresh_staged_films(spark, f"{store}/films", delivery)
+    articles = read_parquet(spark, f"{store}/articles")
+    return staging.replace_staged(spark, f"{store}/links", lambda links: relinking.relink_after_films(links, delivery, articles))
+
+
+def deliver_articles(spark: SparkSession, store: str, docs: DataFrame) -> DataFrame:
+    """Merge raw dump documents into such a store, see ``deliver_films``; returns the links."""
+    articles = staging.refresh_staged_articles(spark, f"{store}/articles", docs)
+    delivered = staging.sound_articles(docs)
+    return staging.replace_staged(spark, f"{store}/links", lambda links: relinking.relink_after_articles(links, delivered, articles))
+
+
+def new_link_store(films: DataFrame, articles: DataFrame, store: str) -> DataFrame:
+    """Start a store of both tables and the links between them; returns the links."""
+    write_parquet(films, f"{store}/films")
+    write_parquet(articles, f"{store}/articles")
+    return staging.stage(P.link_all_films(films, articles), f"{store}/links")
+
+
+def relink_changed_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored film links after a film and a dump delivery, each of which relinks only the films it affects."""
+    store = fresh_dir(spark, "link-store")
+    links = new_link_store(_films(spark, data_dir), _articles(spark, data_dir), store)
+    # The first links are kept to compare with, since each delivery replaces the stored ones.
+    before = staging.stage(links, fresh_dir(spark, "links-before"))
+    deliver_films(spark, store, csvsrc.parse_film_records(_film_records(spark, data_dir)))
+    return relinking.mark_changed_links(before, deliver_articles(spark, store, _documents(spark, data_dir)))
+
+
+def dump_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, distinct urls and titles, and median abstract length per delivery and in all, from stored profiles."""
+    store = fresh_dir(spark, "dump-profiles")
+    deliveries = {"articles": _articles(spark, data_dir), "article_xml": staging.sound_articles(_documents(spark, data_dir))}
+    for name, articles in deliveries.items():
+        write_parquet(statistics.profile_articles(articles, name), f"{store}/{name}")
+    return statistics.merged_statistics(spark.read.parquet(*[f"{store}/{name}" for name in deliveries]))
+
+
 def article_revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title key and tier, distinct page revisions and how many a new dump adds or lacks."""
     return changes.article_revision_counts(_articles(spark, data_dir), staging.article_rows(_documents(spark, data_dir)))

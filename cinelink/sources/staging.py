@@ -209,8 +209,13 @@ def merge_films(staged: DataFrame, delivery: DataFrame) -> DataFrame:
     return kept.unionByName(delivery.select(*FILM_NAMES))
 
 
+def sound_articles(docs: DataFrame, column: str = "doc") -> DataFrame:
+    """Title, url and abstract of the documents without a problem (see ``xml_problems``)."""
+    return article_rows(xml_problems(docs, column).where(F.col("problem").isNull()), column)
+
+
 def merge_articles(staged: DataFrame, docs: DataFrame, column: str = "doc") -> DataFrame:
-    """Staged articles without the delivered urls, plus a row per sound document (see ``xml_problems``)."""
-    delivery = article_rows(xml_problems(docs, column).where(F.col("problem").isNull()), column)
+    """Staged articles without the delivered urls, plus a row per sound document."""
+    delivery = sound_articles(docs, column)
     kept = staged.join(delivery.select("url").distinct(), "url", "left_anti").select(*ARTICLE_COLUMNS)
     return kept.unionByName(delivery)
