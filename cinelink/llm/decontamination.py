@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelink.llm.arrays import list_column, offsets_of, pieces, ragged_positions, strings, text_bytes
 from cinelink.llm.fm_index import FmIndex
+from cinelink.workspace import checkpoint_dir
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -74,11 +74,11 @@ def _find(windows: _Windows, size: int) -> Callable[[Iterator[pa.RecordBatch]],
             items = pa.array([windows.items[i] for i in pairs[:, 1]], pa.string())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array(np.diff(ends)),
+                    batch.column(0), batch.column(2), pa.array(np.diff(ends)),
                     list_column(pa.StructArray.from_arrays(spans, ["first_word", "end_word", "start", "end"]), per_document),
                     list_column(items, np.bincount(pairs[:, 0], minlength=batch.num_rows)),
                 ],
-                ["id", "n_words", "spans", "items"],
+                ["id", "text_key", "n_words", "spans", "items"],
             )
 
     return run
@@ -147,21 +147,34 @@ def find_benchmark_passages(
 
     Each task indexes shards of its documents with an FM-index over word numbers and searches all
     windows of the benchmark backwards at once. Items are handed to the tasks in blocks of about
-    ``block_bytes``; with several blocks, rows of one document and id are merged.
+    ``block_bytes``, one block after another. What is found depends on a text only, so the finds of
+    several blocks are merged by text: every row gives a row at every size of the benchmark, also
+    repeated rows and rows without an id.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("item is not null and text is not null")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, spans array<struct<first_word:long,end_word:long,start:long,end:long>>, items array<string>"
-    found = [
-        rows.mapInArrow(_find(_Windows([tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()], window), shard_bytes), schema)
-        for block in range(blocks)
-    ]
-    if blocks == 1:
-        return found[0].withColumn("items", F.array_distinct("items"))
-    return reduce(DataFrame.unionByName, found).groupBy("id", "n_words").agg(
-        _merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
-    )
+    rows = rows.withColumn("text_key", F.sha2("text", 256) if blocks > 1 else F.lit(None).cast("string"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, text_key string, n_words long, spans array<struct<first_word:long,end_word:long,start:long,end:long>>, items array<string>"
+
+    def search(block: int) -> DataFrame:
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        return rows.mapInArrow(_find(_Windows([tuple(r) for r in part], window), shard_bytes), schema).withColumn("items", F.array_distinct("items"))
+
+    found = search(0)
+    if blocks > 1:
+        # A block's finds are written before the next one is collected, so that the driver holds one at a time.
+        checkpoint_dir(documents.sparkSession)
+        found, more = found.checkpoint(), None
+        for block in range(1, blocks):
+            hits = search(block).where(F.size("spans") > 0).groupBy("text_key").agg(F.any_value("spans").alias("spans"), F.any_value("items").alias("items")).checkpoint()
+            more = hits if more is None else more.unionByName(hits)
+        more = more.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items")).hint("rebalance")
+        found = found.join(more, "text_key", "left").withColumns({
+            "spans": F.when(F.col("more_spans").isNull(), F.col("spans")).otherwise(_merged(F.concat("spans", "more_spans"))),
+            "items": F.when(F.col("more_items").isNull(), F.col("items")).otherwise(F.array_distinct(F.concat("items", "more_items"))),
+        })
+    return found.select("id", "n_words", "spans", "items")
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

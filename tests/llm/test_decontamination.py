@@ -52,6 +52,21 @@ def test_matches_sets_of_all_windows(spark):
             assert found(spark, documents, items, window=window, **options)[0] == expected
 
 
+def test_one_row_per_row_at_every_benchmark_size(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choice("abcdefgh") for _ in range(n))
+    items = [(i, text(20)) for i in range(30)]
+    texts = [text(9) + " " + rng.choice(items)[1] + " " + rng.choice(items)[1] for _ in range(20)] + [text(30), "", None]
+    # Repeated rows, and different texts of as many words under one id or none.
+    documents = spark.createDataFrame([(rng.choice([None, 1, 2]), t) for t in texts * 3], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    once = sorted(str((r.id, r.n_words, r.spans, sorted(r["items"]))) for r in find_benchmark_passages(documents, benchmark, window=5).collect())
+    assert len(once) == len(texts) * 3
+    for size in (900, 200):
+        blocks = find_benchmark_passages(documents, benchmark, window=5, block_bytes=size).collect()
+        assert sorted(str((r.id, r.n_words, r.spans, sorted(r["items"]))) for r in blocks) == once
+
+
 def test_spans_are_byte_ranges(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
     result, rows = found(spark, [(1, f"É, {item.upper()}! And {item}")], [(9, item)])
