@@ -1,4 +1,11 @@
-"""SentencePiece vocabularies: encode texts into their best-scoring pieces, decode pieces, and count them."""
+"""SentencePiece vocabularies: encode texts into pieces, decode pieces, and count them.
+
+One search serves both kinds of model. It goes through a word place by place and keeps the best way to
+each place. For a unigram model the best way has the greatest sum of scores. A merge (BPE) model joins
+letters in the order of its scores; there, a piece may follow another one only if merging would
+have left the border between them alone. That holds for exactly one way to each place, so the same
+search gives what the merges give, without carrying them out.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +20,109 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from cinelink.llm.arrays import list_column, offsets_of, pieces, ragged_positions, strings, text_bytes
 
 SPACE = "▁"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 1 << 20
+#: Longer words are searched one by one, by their matches only.
+LONG = 400
+MERGES = 2  # the number of this kind of model in its file
+NEVER = 1 << 40
+
+
+class Merges:
+    """In which order a merge model joins pieces, and which pieces can stand side by side in its result."""
+
+    def __init__(self, names: list[str], scores: np.ndarray):
+        number = {name: i for i, name in enumerate(names)}
+        # Of equal ranks, the leftmost pair is joined first. Letters are there from the start.
+        self.rank = np.unique(-scores, return_inverse=True)[1].tolist()
+        self.joined = {
+            (number[name[:i]], number[name[i:]]): self.rank[piece] for piece, name in enumerate(names) for i in range(1, len(name)) if name[:i] in number and name[i:] in number
+        }
+        self.parts = [self._last_parts([number.get(letter, -1) for letter in name], names, number) for name in names]
+        for piece, name in enumerate(names):
+            if len(name) == 1:
+                self.rank[piece] = -1
+
+    def _last_parts(self, parts: list[int], names: list[str], number: dict[str, int]) -> tuple[int, int]:
+        """The two pieces that a piece is joined from at last."""
+        while len(parts) > 2:
+            first = min(range(len(parts) - 1), key=lambda i: self.joined.get((parts[i], parts[i + 1]), NEVER))
+            parts[first : first + 2] = [number.get(names[parts[first]] + names[parts[first + 1]], -1)]
+        return (parts[0], parts[-1])
+
+    def border_stays(self, left: int, right: int) -> bool:
+        """Whether merging leaves the border between two pieces alone.
+
+        The joins that made the two pieces are undone, the latest first. At no time may the pieces then
+        at the border have been the next ones to be joined.
+        """
+        limit = NEVER
+        while True:
+            if self.joined.get((left, right), NEVER) < limit:
+                return False
+            if self.rank[left] > self.rank[right]:
+                limit, left = self.rank[left], self.parts[left][1]
+            elif self.rank[right] >= 0:
+                limit, right = self.rank[right] + 1, self.parts[right][0]
+            else:
+                return True
+
+
+class Borders:
+    """Remembers which pairs of pieces can stand side by side; -1 stands for a word's start or an unknown letter."""
+
+    def __init__(self, merges: Merges):
+        self.merges, self.count = merges, len(merges.rank)
+        self.known: dict[int, bool] = {}
+        self.keys, self.values = np.full(1 << 20, -1), np.zeros(1 << 20, bool)
+
+    def allows(self, left: int, right: int) -> bool:
+        key = left * self.count + right
+        if key < 0:
+            return True
+        if (stays := self.known.get(key)) is None:
+            stays = self.known[key] = self.merges.border_stays(left, right)
+        return stays
+
+    def allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self.count + right
+        slots = ((keys.astype(np.uint64) * FACTOR) >> np.uint64(44)).astype(np.int64)
+        out = self.values[slots] | (left < 0)
+        new = np.flatnonzero((self.keys[slots] != keys) & (left >= 0))
+        if len(new):
+            distinct, which = np.unique(keys[new], return_inverse=True)
+            out[new] = np.array([self.allows(*divmod(key, self.count)) for key in distinct.tolist()])[which]
+            self.keys[slots[new]], self.values[slots[new]] = keys[new], out[new]
+        return out
+
+
+def _long_way(vocabulary: Vocabulary, borders: Borders | None, size: int, start: np.ndarray, length: np.ndarray, piece: np.ndarray) -> list[tuple[int, int]]:
+    """The way through one word of ``size`` letters by its matches: pieces and where they start, -1 for an unknown letter."""
+    best, came, last = [-np.inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
+    best[0] = 0.0
+    known = np.zeros(size, bool)
+    known[start[length == 1]] = True
+    single = np.flatnonzero(~known)
+    start, length, piece = np.append(start, single), np.append(length, np.ones(len(single), np.int64)), np.append(piece, np.full(len(single), -1))
+    order = np.lexsort([length, start])
+    scores = vocabulary.scores.tolist()
+    for i, n, p in zip(start[order].tolist(), length[order].tolist(), piece[order].tolist()):
+        if borders is None:
+            total = best[i] + (scores[p] if p >= 0 else vocabulary.unknown_score)
+        else:
+            total = best[i] if p < 0 or borders.allows(last[i], p) else -np.inf
+        if total > best[i + n]:
+            best[i + n], came[i + n], last[i + n] = total, i, p
+    way, place = [], size
+    while place:
+        way.append((last[place], came[place]))
+        place = came[place]
+    return way[::-1]
 
 
 @dataclass
@@ -47,6 +151,9 @@ class Vocabulary:
         text = {i: processor.id_to_piece(i).replace(SPACE, " ").encode() for i in ordinary} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         text[self.unknown] = " ⁇ ".encode()
         self.output = [text.get(i, b"") for i in every]
+        model = sentencepiece_model_pb2.ModelProto()
+        model.ParseFromString(self.model)
+        self.merges = Merges(self.pieces, self.scores) if model.trainer_spec.model_type == MERGES else None
 
     def processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
@@ -75,10 +182,11 @@ def _words(vocabulary: Vocabulary, processor: sentencepiece.SentencePieceProcess
 
 
 class Encoder:
-    """Viterbi search for the best-scoring pieces, for all words of one length at once."""
+    """Viterbi search for the best way through each word, for all words of one length at once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.processor = vocabulary, vocabulary.processor()
+        self.borders = Borders(vocabulary.merges) if vocabulary.merges else None
         self.points = np.zeros((len(vocabulary.pieces), vocabulary.longest), np.uint64)
         for row, piece in enumerate(vocabulary.pieces):
             self.points[row, : len(piece)] = [ord(x) for x in piece]
@@ -108,8 +216,8 @@ class Encoder:
     def encode_words(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of words of one length (rows of code points), as one array, and their number per word.
 
-        Of equally good ways to reach a place, the one whose last piece starts first wins. Unknown
-        letters come out as -1 minus the code point.
+        Of equally good ways to reach a place, the one whose last piece starts first wins; a merge model
+        has one way only. Unknown letters come out as -1 minus the code point.
         """
         count, size = points.shape
         vocabulary, best = self.vocabulary, np.full((size + 1, count), -np.inf)
@@ -119,9 +227,22 @@ class Encoder:
         for length in range(1, min(vocabulary.longest, size) + 1):
             keys = (keys[:, : size - length + 1] + points[:, length - 1 :] + np.uint64(1)) * FACTOR
             matches.append(np.ascontiguousarray(self._lookup(keys, points, length).T))
+        if size > LONG:
+            ways = [self._encode_long(points[word], [match[:, word] for match in matches]) for word in range(count)]
+            return np.concatenate(ways), np.array([len(way) for way in ways])
+        last = np.full((size + 1, count), -1)
         for start in range(size):
             for length in range(1, min(vocabulary.longest, size - start) + 1):
                 match = matches[length - 1][start]
+                if self.borders:
+                    here = np.flatnonzero((match >= 0) | (length == 1))
+                    here = here[best[start, here] == 0]
+                    found = match[here]
+                    allowed = (found < 0) | self.borders.allow(last[start, here], np.maximum(found, 0))
+                    here, found = here[allowed], found[allowed]
+                    best[start + length, here], came[start + length, here], last[start + length, here] = 0, start, found
+                    piece[start + length, here] = np.where(found >= 0, vocabulary.ids[found], -1 - points[here, start].astype(np.int64))
+                    continue
                 score = np.where(match >= 0, vocabulary.scores[match], vocabulary.unknown_score if length == 1 else -np.inf) + best[start]
                 better = np.flatnonzero(score > best[start + length])
                 best[start + length, better], came[start + length, better] = score[better], start
@@ -135,6 +256,13 @@ class Encoder:
             word, place = word[place > 0], place[place > 0]
         return out[np.arange(size) >= size - number[:, None]], number
 
+    def _encode_long(self, points: np.ndarray, matches: list[np.ndarray]) -> np.ndarray:
+        starts = [np.flatnonzero(match >= 0) for match in matches]
+        length = np.repeat(np.arange(1, len(matches) + 1), [len(x) for x in starts])
+        found = np.concatenate([match[x] for match, x in zip(matches, starts)])
+        way = _long_way(self.vocabulary, self.borders, len(points), np.concatenate(starts), length, found)
+        return np.array([self.vocabulary.ids[piece] if piece >= 0 else -1 - int(points[place]) for piece, place in way])
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts, and the number of them in each text."""
         words, numbers, ends = _words(self.vocabulary, self.processor, column)
@@ -186,10 +314,11 @@ def _spell(found: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> tup
 
 
 class Counter:
-    """The number of best-scoring pieces only: an automaton finds all pieces in all words, and scores and counts go along."""
+    """The number of pieces only: an automaton finds all pieces in all words, and scores and counts go along."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.processor = vocabulary, vocabulary.processor()
+        self.borders = Borders(vocabulary.merges) if vocabulary.merges else None
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(vocabulary.pieces):
             self.automaton.add_word(piece, number)
@@ -219,21 +348,31 @@ class Counter:
         known[places[1:] - 1] = True
         known[stop[length == 1] - 1] = True
         unknown = np.flatnonzero(~known[:-1])
-        start = np.concatenate([stop - length, unknown])
-        length = np.concatenate([length, np.ones(len(unknown), np.int64)])
+        letters = _bytes_in(points[unknown]) if vocabulary.byte_ids is not None else np.ones(len(unknown), np.int64)
+        start, piece = np.concatenate([stop - length, unknown]), np.concatenate([piece, np.full(len(unknown), -1)])
+        length, number = np.concatenate([length, np.ones(len(unknown), np.int64)]), np.concatenate([number, letters])
         score = np.concatenate([score, np.full(len(unknown), vocabulary.unknown_score)])
-        number = np.concatenate([number, _bytes_in(points[unknown]) if vocabulary.byte_ids is not None else np.ones(len(unknown), np.int64)])
-        step = (start - np.repeat(places[:-1], sizes + 1)[start]) * (vocabulary.longest + 1) + length
-        order = np.argsort(step, kind="stable")
-        start, length, score, number, step = start[order], length[order], score[order], number[order], step[order]
-        best, count = np.full(places[-1], -np.inf), np.zeros(places[-1], np.int64)
+        word = np.searchsorted(places, start, side="right") - 1
+        best, count, last = np.full(places[-1], -np.inf), np.zeros(places[-1], np.int64), np.full(places[-1], -1)
         best[places[:-1]] = 0
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(step)) + 1, [len(step)]])
+        for w in np.flatnonzero(sizes > LONG):
+            mine = (word == w) & (piece >= 0)
+            way = _long_way(vocabulary, self.borders, int(sizes[w]), start[mine] - places[w], length[mine], piece[mine])
+            count[places[w + 1] - 1] = sum(found >= 0 for found, _ in way) + letters[(unknown >= places[w]) & (unknown < places[w + 1])].sum()
+        order = np.lexsort([length, start - places[word]])
+        order = order[sizes[word[order]] <= LONG]
+        start, length, score, number, piece, word = (x[order] for x in (start, length, score, number, piece, word))
+        step = (start - places[word]) * (vocabulary.longest + 1) + length
+        edges = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
         for i, j in zip(edges[:-1], edges[1:], strict=True):  # pieces of one length from one place of their words
             source, target = start[i:j], start[i:j] + length[i:j]
-            total = best[source] + score[i:j]
+            if self.borders:
+                after = np.maximum(piece[i:j], 0)
+                total = np.where((piece[i:j] < 0) | self.borders.allow(last[source], after), best[source], -np.inf)
+            else:
+                total = best[source] + score[i:j]
             better = total > best[target]
-            best[target[better]], count[target[better]] = total[better], (count[source] + number[i:j])[better]
+            best[target[better]], count[target[better]], last[target[better]] = total[better], (count[source] + number[i:j])[better], piece[i:j][better]
         return np.diff(offsets_of(count[places[1:] - 1][numbers])[ends])
 
 
@@ -256,11 +395,11 @@ def _run(vocabulary: Vocabulary, decode: bool) -> Callable[[Iterator[pa.RecordBa
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
-    """The piece ids of each text with the highest sum of scores: rows of ``id`` and ``pieces``.
+    """The piece ids that the vocabulary's model gives for each text: rows of ``id`` and ``pieces``.
 
     With ``decode``, ``text`` is what the pieces give back. Letters that no piece has are spelt in
-    byte pieces where the vocabulary has these. Null and empty texts have no pieces; other columns
-    are ignored. Scores are those of the model file, whatever way it was made to split texts.
+    byte pieces where the vocabulary has these. Null and empty texts have no pieces; repeated rows are
+    encoded each; other columns are ignored.
     """
     rows, id_type = _over(documents, id_column, text_column)
     return rows.mapInArrow(_run(vocabulary, decode), f"{id_type}, pieces array<int>" + ", text string" * decode)

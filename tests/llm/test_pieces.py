@@ -45,6 +45,37 @@ def test_best_pieces_match_the_library(spark, unigram_model):
     assert {r.id: r.n_pieces for r in count_pieces(frame(spark, rows), vocabulary).collect()} == {i: len(p) for i, p in expected.items()}
 
 
+def test_merges_match_the_library(spark, vocabulary, data_root):
+    """The given file as it is: its pieces follow the order of merges."""
+    rows = texts() + [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect() if r.text]
+    rng = random.Random(9)
+    rows += [" " * n + "x" + " " * (40 - n) for n in range(40)] + ["🙂 ก" * 20, "".join(rng.choices("abcdefghABCDEFGH0123+/", k=5000)), "a" * 2000, "=" * 900 + "é" * 900]
+    expected = dict(enumerate(vocabulary.processor().encode(rows)))
+    assert {r.id: r.pieces for r in encode_texts(frame(spark, rows), vocabulary).collect()} == expected
+    assert {r.id: r.n_pieces for r in count_pieces(frame(spark, rows), vocabulary).collect()} == {i: len(p) for i, p in expected.items()}
+
+
+def test_a_megabyte_without_a_space(vocabulary):
+    """In this process: a long string takes seconds, not minutes."""
+    import time
+
+    import pyarrow as pa
+
+    from cinelink.llm.pieces import Counter, Encoder
+
+    text = pa.array(["".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1_000_000))])
+    start = time.process_time()
+    ids, counts = Encoder(vocabulary).encode(text)
+    assert counts[0] == len(ids) == Counter(vocabulary).count(text)[0]
+    assert time.process_time() - start < 90
+
+
+def test_repeated_rows_are_encoded_each(spark, vocabulary):
+    rows = spark.createDataFrame([(1, "a b")] * 3 + [(None, "a b")], "doc_id long, text string")
+    assert len({tuple(r.pieces) for r in encode_texts(rows, vocabulary).collect()}) == 1 and encode_texts(rows, vocabulary).count() == 4
+    assert [r.n_pieces for r in count_pieces(rows, vocabulary).collect()] == [2] * 4
+
+
 def test_round_trip_with_unknown_letters(spark, vocabulary):
     rows = [t.replace("▁", "") + "𝒳 🙂 ก\x00" for t in texts()] + ["y" * 30_000, None]
     encoded = encode_texts(frame(spark, rows), vocabulary, decode=True)
