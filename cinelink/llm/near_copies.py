@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelink.llm.arrays import pieces, text_bytes
+from cinelink.llm.arrays import list_column, pieces, text_bytes
 from cinelink.llm.components import connected_components
 from cinelink.workspace import checkpoint_dir
 
@@ -18,9 +19,11 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
-#: Signature coordinates; the first ones are also posted. A pair at the limit shares one of 12 posted
-#: ones but for 0.25 ** 12, and 71 of 128 in all but for five standard deviations.
+#: Signature coordinates, and how many of them a document is posted under at least. A pair at the limit
+#: shares one of 12 posted ones but for 0.25 ** 12, and 71 of 128 in all but for five standard deviations.
 COORDINATES, POSTED, DEVIATIONS = 128, 12, 5
+#: A cell of values is common when it holds so many times the usual number of documents, and some more.
+COMMON, SOME = 8, 32
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 63, (2, COORDINATES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PLACES = _random.integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,27 +71,82 @@ def _sign(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             sets = shingle_sets(batch.column(1), size)
             counts = np.array([len(s) for s in sets])
             full = np.flatnonzero(counts)
-            signatures, postings = np.zeros((len(sets), COORDINATES), np.uint8), np.zeros((len(sets), POSTED), np.int64)
+            values = np.zeros((len(sets), COORDINATES), np.uint32)
             names = np.zeros((len(sets), 2), np.uint64)
             if len(full):
                 hashes, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(counts[full])[:-1]])
                 for i, (a, b) in enumerate(FACTORS.T):
                     least = np.minimum.reduceat((hashes ^ b) * a, starts)
-                    signatures[full, i] = _mix(least) & np.uint64(255)
-                    if i < POSTED:
-                        postings[full, i] = _mix(least + np.uint64(i)).view(np.int64)
+                    values[full, i] = _mix(least) & np.uint64(0xFFFFFFFF)
                 names[full] = np.stack([np.add.reduceat(hashes, starts), np.add.reduceat(_mix(hashes), starts)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(counts.astype(np.int64)), pa.array([n.tobytes() if c else None for n, c in zip(names, counts)], pa.binary()),
-                    pa.array([s.tobytes() for s in signatures], pa.binary()), pa.FixedSizeListArray.from_arrays(postings.reshape(-1), POSTED).cast(pa.list_(pa.int64())),
+                    pa.array([v.tobytes() if c else None for v, c in zip(values, counts)], pa.binary()),
                 ],
-                ["id", "n_shingles", "set", "signature", "postings"],
+                ["id", "n_shingles", "set", "values"],
             )
 
     return run
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(text_bytes(column)[0], np.uint32).reshape(-1, COORDINATES)
+
+
+def _cells(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per coordinate, the cells that the documents' values lie in."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.ascontiguousarray((_matrix(batch.column(0)) >> np.uint32(32 - bits)).T)
+            yield pa.RecordBatch.from_arrays([pa.array(range(COORDINATES), pa.int32()), pa.array([c.tobytes() for c in cells], pa.binary())], ["coordinate", "cells"])
+
+    return run
+
+
+def _common_cells(bits: int, most: float) -> Callable[[tuple[pa.Scalar, ...], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, np.int64)
+        for batch in batches:
+            for cells in batch.column("cells"):
+                counts += np.bincount(np.frombuffer(cells.as_py(), np.uint32), minlength=1 << bits)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(counts > most).tobytes()])], ["coordinate", "common"])
+
+    return run
+
+
+def _post(common: Broadcast, bits: int, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The coordinate-value pairs that each document is posted under: rare ones, as far as these are enough.
+
+    Values from a passage that very many documents share are common, and documents with nothing else
+    in common meet only there. A document's rare values include one that it shares with a near copy, but for the
+    chance given above, if enough of them are posted: the more of its values are common, the more.
+    Where most are, as in a large group of near copies, ``POSTED`` of both kinds are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(np.frombuffer(common.value, np.uint8)).reshape(COORDINATES, -1).astype(bool)
+        for batch in batches:
+            values = _matrix(batch.column("values"))
+            usual = marks[np.arange(COORDINATES), values >> np.uint32(32 - bits)]
+            rare = np.count_nonzero(~usual, axis=1)
+            differing = COORDINATES * (1 - limit)
+            wanted = np.full(len(rare), np.inf)
+            many = rare > differing
+            wanted[many] = np.ceil(POSTED * np.log(1 - limit) / np.log(differing / rare[many]) - 1e-9)
+            enough = wanted <= rare
+            posted = ~usual & (np.cumsum(~usual, axis=1) <= np.where(enough, wanted, POSTED)[:, None])
+            posted |= usual & ~enough[:, None] & (np.cumsum(usual, axis=1) <= POSTED)
+            keys = _mix(values.astype(np.uint64) + (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32))).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("n_shingles"), pa.array([v.tobytes() for v in values.astype(np.uint8)], pa.binary()), list_column(pa.array(keys[posted]), posted.sum(axis=1))],
+                ["id", "n_shingles", "signature", "postings"],
+            )
+
+    return run
+
+
 def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Whole posting lists, many at once, from rows sorted by key."""
     held: list[pa.RecordBatch] = []
@@ -150,16 +208,15 @@ def _links_between_groups(size: int, limit: float) -> Callable[[Iterator[pa.Reco
             keys, ids, groups = (table.column(c).to_numpy() for c in ("key", "id", "group"))
             groups = groups.copy()
             signatures = text_bytes(table.column("signature"))[0].reshape(-1, COORDINATES)
-            postings = table.column("postings").combine_chunks().flatten().to_numpy().reshape(-1, POSTED)
+            postings = table.column("postings").to_pylist()
             sets = shingle_sets(table.column("text"), size)
             counts = np.array([len(x) for x in sets])
             ends, links = np.searchsorted(keys, keys, "right"), []
             for row, end in enumerate(ends):
                 other = row + 1 + np.flatnonzero((groups[row + 1 : end] != groups[row]) & (counts[row] >= limit * counts[row + 1 : end]))
                 other = other[np.count_nonzero(signatures[other] == signatures[row], axis=1) >= least]
-                if len(other):
-                    first = (postings[other] == postings[row]).argmax(axis=1)
-                    other = other[postings[row, first] == keys[row]]
+                mine = set(postings[row])
+                other = other[[min(mine.intersection(postings[i])) == keys[row] for i in other]] if len(other) else other
                 if not len(other):
                     continue
                 hashes = np.concatenate([sets[i] for i in other])
@@ -201,17 +258,25 @@ def find_near_copies(
     have no shingles and no links; a row with a null id joins its equals but finds no other links.
     Ids should be unique; other columns are ignored.
 
-    Documents with one set are represented by the smallest id. Representatives are posted under the
-    values of their first signature coordinates; pairs that meet in a list and agree in enough of all
+    Documents with one set are represented by the smallest id. Representatives are posted under
+    coordinate-value pairs of their signatures, rare ones first (see ``_post``); pairs that meet in a list and agree in enough of all
     coordinates are compared by their full sets. At first each row brings up to ``partners`` pairs per
     list. Lists where that left some out are searched again, within their task, for all links between
     different components, so a large group links up without a pair for each two of its documents.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = rows.mapInArrow(_sign(size), "id long, n_shingles long, set binary, signature binary, postings array<long>").checkpoint()
+    signed = rows.mapInArrow(_sign(size), "id long, n_shingles long, set binary, values binary").checkpoint()
     sets = signed.where("set is not null").groupBy("set", "n_shingles").agg(F.min("id").alias("first"))
     firsts = signed.join(sets.hint("rebalance"), ["set", "n_shingles"]).where("id = first")
+    full = signed.where("set is not null").select("values")
+    # About 32 documents a cell, however many there are, up to 16 MB of marks for all coordinates.
+    count = full.count()
+    bits = min(20, max(3, (count // 32).bit_length()))
+    found = full.mapInArrow(_cells(bits), "coordinate int, cells binary").groupBy("coordinate").applyInArrow(_common_cells(bits, COMMON * count / 2**bits + SOME), "coordinate int, common binary").collect()
+    marks = {r.coordinate: r.common for r in found}
+    common = documents.sparkSession.sparkContext.broadcast(b"".join(marks.get(i, bytes(1 << (bits - 3))) for i in range(COORDINATES)))
+    firsts = firsts.select("id", "n_shingles", "values").mapInArrow(_post(common, bits, limit), "id long, n_shingles long, signature binary, postings array<long>")
     lists = firsts.select(F.explode("postings").alias("key"), "id", "n_shingles", "signature", "postings")
     text = lambda side: rows.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
     sort = lambda lists: lists.repartition("key").sortWithinPartitions("key", "n_shingles", "id")

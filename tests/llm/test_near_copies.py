@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from cinelink.llm.components import connected_components
 from cinelink.llm.near_copies import drop_near_copies, find_near_copies
 
@@ -59,6 +61,23 @@ def test_matches_comparison_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _, keep in expected if keep}
 
 
+@pytest.mark.parametrize("shared", [60, 80, 110])
+def test_a_passage_in_every_document_hides_no_link(spark, shared):
+    """Documents of 170 to 220 words have ``shared`` words in common; every tenth is a near copy of the one before it."""
+    rng = random.Random(shared)
+    word = lambda: f"{rng.getrandbits(40):x}"
+    passage, rows, copies, own = [word() for _ in range(shared)], [], set(), []
+    for i in range(6000):
+        if i % 10 == 1:
+            own = own[:-4] + [word() for _ in range(4)]
+            copies.add((i - 1, i))
+        else:
+            own = [word() for _ in range(110)]
+        rows.append((i, " ".join(passage + own), "x", 1))
+    found = find_near_copies(spark.createDataFrame(rows, SCHEMA)).where("not kept").select("component", "id")
+    assert {tuple(r) for r in found.collect()} == copies
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, None)]
     found = find_near_copies(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)).collect()
