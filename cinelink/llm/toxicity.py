@@ -96,11 +96,7 @@ def _merged(held: list[np.ndarray]) -> np.ndarray:
 
 
 def _ask(shares: int) -> Callable[[pa.Table], pa.Table]:
-    """The distinct grams of a part, with their counts in its toxic and its ordinary texts.
-
-    Grams are dealt into ``shares`` by their third to fifth byte, so that all counts that a gram's
-    chance depends on, but for those of its last two bytes, meet in one share.
-    """
+    """The distinct grams of a part, with their counts in its toxic and its ordinary texts, dealt evenly into ``shares``."""
 
     def run(part: pa.Table) -> pa.Table:
         documents, labels = _unpack(part)
@@ -122,24 +118,46 @@ def _ask(shares: int) -> Callable[[pa.Table], pa.Table]:
             if sum(x.shape[1] for x in held) > BLOCK + 2 * held[0].shape[1]:
                 held = [_merged(held)]
         columns = _merged(held)
-        grams = columns[0].view(np.uint64)
-        share = ((grams >> np.uint64(16) & np.uint64(0xFFFFFF)) * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(shares)
-        order = np.argsort(share, kind="stable")
-        used, starts = np.unique(share[order], return_index=True)
-        cut = lambda values: pa.array([x.tobytes() for x in np.split(values[order], starts[1:])][: len(used)], pa.binary())
-        number = part.column("part")[0].as_py()
-        return pa.table({"share": used.astype(np.int64), "part": np.full(len(used), number, np.int64)} | dict(zip(("grams", "toxic", "ordinary"), map(cut, columns), strict=True)))
+        used, chunks = _cut(columns, _spread(columns[0].view(np.uint64), shares))
+        return pa.table({"share": used, "part": np.full(len(used), part.column("part")[0].as_py(), np.int64)} | chunks)
+
+    return run
+
+
+def _spread(keys: np.ndarray, shares: int) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((keys >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
+
+
+def _cut(columns: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Grams and their counts by share: the shares, and a value for each in every column."""
+    order = np.argsort(share, kind="stable")
+    used, starts = np.unique(share[order], return_index=True)
+    cut = lambda values: pa.array([x.tobytes() for x in np.split(values[order], starts[1:])][: len(used)], pa.binary())
+    return used, dict(zip(("grams", "toxic", "ordinary"), map(cut, columns), strict=True))
+
+
+def _deal(shares: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up what all parts have counted of the grams of one share, and deal these out by context.
+
+    Contexts are the third to fifth byte, so that all counts that a gram's chance depends on, but for
+    those of its last two bytes, meet again. Each gram is there once by now, however many parts have it.
+    """
+
+    def run(asked: pa.Table) -> pa.Table:
+        columns = _merged([np.stack([_joined(asked.column(c), np.int64) for c in ("grams", "toxic", "ordinary")])])
+        used, chunks = _cut(columns, _spread(columns[0].view(np.uint64) >> np.uint64(16) & np.uint64(0xFFFFFF), shares))
+        return pa.table({"context": used, "share": np.full(len(used), asked.column("share")[0].as_py(), np.int64)} | chunks)
 
     return run
 
 
 def _last_three(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct last three bytes of all counted grams."""
-    found = np.empty(0, np.uint64)
-    for batch in batches:
-        grams, toxic, ordinary = (_joined(batch.column(c), k) for c, k in (("grams", np.uint64), ("toxic", np.int64), ("ordinary", np.int64)))
-        found = np.union1d(found, grams[toxic + ordinary > 0] >> np.uint64(8 * (ORDER - 3)))
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["ending"])
+    """The distinct last three bytes of all grams."""
+    found = np.zeros(1 << 24, bool)
+    for batch in pieces(batches, "text", BLOCK):
+        found[grams_of(batch.column("text"))[0] >> np.uint64(8 * (ORDER - 3))] = True
+    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found))], ["ending"])
 
 
 def _back_off(grams: np.ndarray, seen: np.ndarray, n: np.ndarray, size: int, chance: np.ndarray | float) -> np.ndarray:
@@ -159,7 +177,8 @@ def log_ratios(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, pairs
 
     These are interpolated Kneser-Ney models of two classes that back off to one shared model, in
     which a shorter gram counts once for each different byte that it follows. ``grams`` are sorted and
-    hold all those with the same third to fifth byte; ``pairs`` are the last two bytes of all grams.
+    hold all those with the same third to fifth byte; ``pairs`` are the last two bytes of all grams, and
+    ``n_before`` how many different bytes each of them follows.
     """
     chance = _back_off(grams >> np.uint64(8 * (ORDER - 2)), pairs, n_before, 2, 1 / 64)
     endings = np.unique(grams[toxic + ordinary > 0] >> np.uint64(8 * (ORDER - 5)))
@@ -173,14 +192,27 @@ def log_ratios(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, pairs
     return np.log(of_toxic / of_ordinary)
 
 
-def _answer(asked: pa.Table, pairs: pa.Table) -> pa.Table:
+def _answer(pairs: np.ndarray, n_before: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """The log ratios of all grams of some contexts, for each share that they came from."""
+
+    def run(dealt: pa.Table) -> pa.Table:
+        grams, toxic, ordinary = (_joined(dealt.column(c), k) for c, k in (("grams", np.uint64), ("toxic", np.int64), ("ordinary", np.int64)))
+        order = np.argsort(grams)
+        ratios = np.empty(len(grams), np.float32)
+        ratios[order] = log_ratios(grams[order], toxic[order], ordinary[order], pairs, n_before)
+        ends = text_bytes(dealt.column("grams"))[1] // 8
+        of_share = pa.array([ratios[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+        return pa.table({"share": dealt.column("share"), "grams": dealt.column("grams"), "ratios": of_share})
+
+    return run
+
+
+def _reply(asked: pa.Table, answers: pa.Table) -> pa.Table:
     """Each part's grams of one share with their log ratios."""
-    grams, index = np.unique(_joined(asked.column("grams"), np.uint64), return_inverse=True)
-    toxic, ordinary = (np.bincount(index, _joined(asked.column(c), np.int64), len(grams)) for c in ("toxic", "ordinary"))
-    pairs = pairs.sort_by("pair")
-    ratios = log_ratios(grams, toxic, ordinary, pairs.column("pair").to_numpy().astype(np.uint64), pairs.column("n").to_numpy()).astype(np.float32)[index]
-    ends = text_bytes(asked.column("grams"))[1] // 8
-    of_part = pa.array([ratios[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+    known, ratios = _joined(answers.column("grams"), np.uint64), _joined(answers.column("ratios"), np.float32)
+    order = np.argsort(known)
+    known, ratios = known[order], ratios[order]
+    of_part = pa.array([ratios[np.searchsorted(known, np.frombuffer(x.as_buffer(), np.uint64))].tobytes() for x in asked.column("grams")], pa.binary())
     return pa.table({"part": asked.column("part"), "grams": asked.column("grams"), "ratios": of_part})
 
 
@@ -221,8 +253,9 @@ def weigh_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The evidence (see ``evidence``) of all ``texts``, rows of ``id`` and ``text``, by models of those with ``labels``, rows of ``id`` and ``label``.
 
     Every gram has its own exact counts, however many there are. Texts are dealt into parts of bounded
-    size, more of them as the texts grow. A part asks for its distinct grams, shares of all grams add up
-    the counts of all parts, and the answers meet the texts of the part again.
+    size, more of them as the texts grow. A part asks for its distinct grams; shares of all grams add up
+    the counts of all parts, contexts turn them into ratios, and the answers go the same way back to the
+    texts of the part.
     """
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -232,9 +265,13 @@ def weigh_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     rows = rows.union(labels.where("id is not null and label is not null").withColumn("text", F.lit(None).cast("string")).select(part, "id", "text", "label"))
     parts = rows.mapInArrow(_pack, "part long, rows binary").repartition("part")
     asked = parts.groupBy("part").applyInArrow(_ask(n_parts), "share long, part long, grams binary, toxic binary, ordinary binary").repartition("share")
-    pairs = asked.mapInArrow(_last_three, "ending long").distinct().groupBy(F.shiftright("ending", 8).alias("pair")).agg(F.count("*").alias("n"))
-    pairs = pairs.crossJoin(spark.range(n_parts).withColumnRenamed("id", "share")).repartition("share")
-    answers = asked.groupBy("share").cogroup(pairs.groupBy("share")).applyInArrow(_answer, "part long, grams binary, ratios binary").repartition("part")
+    # At most 65,536 pairs of bytes: the last two of any gram, with how many different bytes they follow.
+    endings = texts.select("text").mapInArrow(_last_three, "ending long").distinct()
+    pairs = endings.groupBy(F.shiftright("ending", 8).alias("pair")).agg(F.count("*").alias("n")).orderBy("pair").toArrow()
+    model = _answer(pairs.column("pair").to_numpy().astype(np.uint64), pairs.column("n").to_numpy())
+    dealt = asked.groupBy("share").applyInArrow(_deal(n_parts), "context long, share long, grams binary, toxic binary, ordinary binary")
+    ratios = dealt.groupBy("context").applyInArrow(model, "share long, grams binary, ratios binary")
+    answers = asked.groupBy("share").cogroup(ratios.groupBy("share")).applyInArrow(_reply, "part long, grams binary, ratios binary").repartition("part")
     return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_weigh, "id long, evidence array<double>")
 
 
