@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,11 +27,13 @@ from cinelink.llm.arrays import list_column, offsets_of, pieces, ragged_position
 
 SPACE = "▁"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-BLOCK = 1 << 20
+BLOCK = 1 << 22
 #: Longer words are searched one by one, by their matches only.
 LONG = 400
 MERGES = 2  # the number of this kind of model in its file
 NEVER = 1 << 40
+#: Words whose number of pieces a task remembers.
+MOST_KNOWN = 1_000_000
 
 
 class Merges:
@@ -324,24 +327,27 @@ class Counter:
             self.automaton.add_word(piece, number)
         self.automaton.make_automaton()
         self.lengths = np.array([len(piece) for piece in vocabulary.pieces])
-
-    def _matches(self, words: list[str]) -> Iterator[int]:
-        begin = 0
-        for word in words:
-            for end, piece in self.automaton.iter(word):
-                yield begin + end + 1
-                yield piece
-            begin += len(word) + 1
+        self.known: dict[str, int] = {}
 
     def count(self, column: pa.Array) -> np.ndarray:
         """The number of pieces in each text, with the same choice among equal scores as ``Encoder``."""
+        words, numbers, ends = _words(self.vocabulary, self.processor, column)
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > MOST_KNOWN:
+            self.known, new = {}, words
+        if new:
+            self.known.update(zip(new, self._count_words(new).tolist()))
+        counts = np.array([self.known[word] for word in words], np.int64)
+        return np.diff(offsets_of(counts[numbers])[ends])
+
+    def _count_words(self, words: list[str]) -> np.ndarray:
         vocabulary = self.vocabulary
-        words, numbers, ends = _words(vocabulary, self.processor, column)
-        if not words:
-            return np.zeros(len(column), np.int64)
         sizes = np.array([len(w) for w in words])
         places = offsets_of(sizes + 1)  # a word has a place before each letter and one at its end
-        stop, piece = np.fromiter(self._matches(words), np.int64).reshape(-1, 2).T
+        # No piece holds the character between the words, so one search finds the pieces of all of them.
+        matches = chain.from_iterable(self.automaton.iter("\0".join(words)))
+        stop, piece = np.fromiter(matches, np.int64).reshape(-1, 2).T
+        stop = stop + 1
         length, score, number = self.lengths[piece], vocabulary.scores[piece], np.ones(len(piece), np.int64)
         points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)
         known = np.zeros(places[-1] + 1, bool)
@@ -359,11 +365,13 @@ class Counter:
             mine = (word == w) & (piece >= 0)
             way = _long_way(vocabulary, self.borders, int(sizes[w]), start[mine] - places[w], length[mine], piece[mine])
             count[places[w + 1] - 1] = sum(found >= 0 for found, _ in way) + letters[(unknown >= places[w]) & (unknown < places[w + 1])].sum()
-        order = np.lexsort([length, start - places[word]])
-        order = order[sizes[word[order]] <= LONG]
-        start, length, score, number, piece, word = (x[order] for x in (start, length, score, number, piece, word))
-        step = (start - places[word]) * (vocabulary.longest + 1) + length
-        edges = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
+        # Places and lengths in words of limited length make small numbers, which are sorted in linear time.
+        step = np.where(sizes[word] <= LONG, (start - places[word]) * (vocabulary.longest + 1) + length, -1)
+        step = step.astype(np.int16 if (LONG + 1) * (vocabulary.longest + 1) < 1 << 15 else np.int64)
+        order = np.argsort(step, kind="stable")
+        order = order[np.searchsorted(step[order], 0) :]
+        start, length, score, number, piece, step = (x[order] for x in (start, length, score, number, piece, step))
+        edges = np.flatnonzero(np.diff(step, prepend=step.dtype.type(-1), append=step.dtype.type(-1)))
         for i, j in zip(edges[:-1], edges[1:], strict=True):  # pieces of one length from one place of their words
             source, target = start[i:j], start[i:j] + length[i:j]
             if self.borders:
@@ -373,7 +381,7 @@ class Counter:
                 total = best[source] + score[i:j]
             better = total > best[target]
             best[target[better]], count[target[better]], last[target[better]] = total[better], (count[source] + number[i:j])[better], piece[i:j][better]
-        return np.diff(offsets_of(count[places[1:] - 1][numbers])[ends])
+        return count[places[1:] - 1]
 
 
 def _over(documents: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
