@@ -33,6 +33,7 @@ from cinelink.streaming.linking import (
     start_film_linking,
     start_match_funnel,
 )
+from cinelink.streaming.publishing import start_report_updates
 from cinelink.streaming.staging import run_to_end, start_article_xml_staging, start_film_csv_staging
 from cinelink.workspace import fresh_dir, jdbc_url, stable_dir
 
@@ -563,7 +564,7 @@ def publish_from_files(
     """Stage a film CSV file and a dump XML file once below ``staged_dir``, build the ranked
     report, replace ``table`` in the database at ``url`` and return the table read back.
 
-    Set ``multi_line`` to false for a CSV without quoted line breaks: many tasks then read one file."""
+    Set ``multi_line`` to false for a CSV without quoted line breaks, which is then scanned only once."""
     films_target, articles_target = f"{staged_dir.rstrip('/')}/films", f"{staged_dir.rstrip('/')}/articles"
     plan = staging.file_staging_plan(spark, films_csv, dump_xml, films_target, articles_target, multi_line=multi_line)
     staging.stage_once(spark, plan).collect()
@@ -631,3 +632,14 @@ def stream_article_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(start_article_key_counts(spark, data_dir, sink, ckpt, pattern="article_xml.parquet"))
     return latest_counts(spark, sink, ["title_key"], "articles")
 
+
+
+def stream_publish_report(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Table movies after both deliveries streamed in and each batch brought the report up to date."""
+    store, ckpt = _stream_dirs(spark, "stream-report")
+    url = jdbc_url(spark)
+    run_to_end(start_report_updates(
+        _films(spark, data_dir), _articles(spark, data_dir), (data_dir, "film_csv.parquet"), (data_dir, "article_xml.parquet"),
+        store, ckpt, lambda report: publish(report, url), max_files=max_files,
+    ))
+    return read_report(spark, url)

@@ -115,7 +115,7 @@ def read_csv(
     """Read CSV files with a fixed schema, or every column as text when ``schema`` is None.
 
     ``multi_line`` keeps quoted line breaks inside their record; Spark then reads
-    each file in one task, so deliver large inputs as many files.
+    each file in one task. ``csv_records.read_csv_records`` reads large files with many.
     """
     reader = spark.read.options(
         header=header, sep=sep, quote=quote, escape=escape, encoding=encoding,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelink.schemas import ARTICLE_COLUMNS, FILM_NAMES, FILM_TEXT_DDL
 from cinelink.sources.csv import csv_field_count, parse_film_records, read_csv, record_fields, record_struct
+from cinelink.sources.csv_records import read_csv_records
 from cinelink.sources.parquet import read_parquet, write_parquet
 from cinelink.sources.xml import parse_xml_documents, read_xml, xml_problems
 
@@ -50,13 +51,22 @@ def stage_film_records(records: DataFrame, target: str, column: str = "record",
     return stage(parse_film_records(records, column), target, files)
 
 
-def stage_film_csv_files(spark: SparkSession, path: str | list[str], target: str, header: bool = True,
-                         files: int | None = None, multi_line: bool = True) -> DataFrame:
-    """Stage film CSV files as typed Parquet with all 24 columns.
+def read_film_csv_files(spark: SparkSession, path: str | list[str], header: bool = True, multi_line: bool = True) -> DataFrame:
+    """Typed film rows of CSV files, each file read by many tasks.
 
-    Set ``multi_line`` to false for files without quoted line breaks: many tasks then read one file.
+    Set ``multi_line`` to false for files without quoted line breaks: they are then scanned once, not three
+    times, and a quote left open in one line never affects another line.
     """
-    return stage(read_csv(spark, path, header=header, multi_line=multi_line), target, files)
+    if multi_line:
+        return parse_film_records(read_csv_records(spark, path, header))
+    return read_csv(spark, path, header=header, multi_line=False)
+
+
+def stage_film_csv_files(spark: SparkSession, path: str | list[str], target: str, header: bool = True,
+                         files: int | None = None, multi_line: bool = True) -> DataFrame:
+    """Stage film CSV files as typed Parquet with all 24 columns, see ``read_film_csv_files``."""
+    write_parquet(read_film_csv_files(spark, path, header, multi_line), target, files)
+    return read_parquet(spark, target)
 
 
 def stage_article_xml_files(spark: SparkSession, path: str | list[str], target: str, files: int | None = None) -> DataFrame:
@@ -64,9 +74,9 @@ def stage_article_xml_files(spark: SparkSession, path: str | list[str], target:
     return stage(read_xml(spark, path).select(*ARTICLE_COLUMNS), target, files)
 
 
-def article_rows(docs: DataFrame, column: str = "doc") -> DataFrame:
-    """Title, url and abstract of raw dump documents (malformed ones give nulls)."""
-    return parse_xml_documents(docs, column).select(*ARTICLE_COLUMNS)
+def article_rows(docs: DataFrame, column: str = "doc", keep: list[str] | None = None) -> DataFrame:
+    """Title, url and abstract of raw dump documents (malformed ones give nulls), after the columns ``keep``."""
+    return parse_xml_documents(docs, column, keep=keep).select(*(keep or []), *ARTICLE_COLUMNS)
 
 
 def stage_article_documents(docs: DataFrame, target: str, column: str = "doc", files: int | None = None) -> DataFrame:
@@ -110,7 +120,7 @@ def file_staging_plan(
     A raw path that does not exist gives no builder, so staging fails only when its
     target is not complete either.
     """
-    films_build = (lambda: read_csv(spark, films_csv, header=header, multi_line=multi_line)) if path_exists(spark, films_csv) else None
+    films_build = (lambda: read_film_csv_files(spark, films_csv, header, multi_line)) if path_exists(spark, films_csv) else None
     articles_build = (
         (lambda: read_xml(spark, dump_xml).select(*ARTICLE_COLUMNS)) if path_exists(spark, dump_xml) else None
     )
@@ -209,13 +219,17 @@ def merge_films(staged: DataFrame, delivery: DataFrame) -> DataFrame:
     return kept.unionByName(delivery.select(*FILM_NAMES))
 
 
-def sound_articles(docs: DataFrame, column: str = "doc") -> DataFrame:
-    """Title, url and abstract of the documents without a problem (see ``xml_problems``)."""
-    return article_rows(xml_problems(docs, column).where(F.col("problem").isNull()), column)
+def sound_articles(docs: DataFrame, column: str = "doc", keep: list[str] | None = None) -> DataFrame:
+    """Title, url and abstract of the documents without a problem (see ``xml_problems``), after the columns ``keep``."""
+    return article_rows(xml_problems(docs, column, keep).where(F.col("problem").isNull()), column, keep)
 
 
 def merge_articles(staged: DataFrame, docs: DataFrame, column: str = "doc") -> DataFrame:
     """Staged articles without the delivered urls, plus a row per sound document."""
-    delivery = sound_articles(docs, column)
+    return merge_article_rows(staged, sound_articles(docs, column))
+
+
+def merge_article_rows(staged: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Staged articles without the delivered urls, plus every delivered row."""
     kept = staged.join(delivery.select("url").distinct(), "url", "left_anti").select(*ARTICLE_COLUMNS)
-    return kept.unionByName(delivery)
+    return kept.unionByName(delivery.select(*ARTICLE_COLUMNS))
