@@ -16,67 +16,79 @@ from pyspark.sql import types as T
 from cinelink.workspace import checkpoint_dir
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICES = 64
-
-
-def _cells(texts: list[bytes], bits: int) -> np.ndarray:
-    """Two filter cells for each text, a column of them per text."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(x) for x in texts], np.uint64)
-    return np.stack([hashes & np.uint64((1 << bits) - 1), hashes >> np.uint64(64 - bits)]).astype(np.int64)
+MIN_SLICES_LOG = 6
+SLICE_CELLS_LOG = 26
 
 
 def _normal(column: pa.Array) -> list[bytes]:
     return [(x or "").encode().translate(None, WHITE_SPACE) for x in column.to_pylist()]
 
 
-def _touched_cells(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _hashes(texts: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(x) for x in texts], np.uint64)
+
+
+def _cells(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Two cells for each hash in a table of 2 ** bits cells."""
+    return [(hashes >> np.uint64(shift) & np.uint64((1 << bits) - 1)).astype(np.int64) for shift in (0, bits)]
+
+
+def _hashes_by_slice(slices_log: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hashes of a batch's texts, cut by their highest bits; what occurs more often than twice in it counts as twice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second = _cells(_normal(batch.column(0)), bits)
-            cells = np.sort(np.concatenate([first, second[second != first]]))
-            ends = np.searchsorted(cells, np.arange(SLICES + 1) << (bits - 6))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SLICES), pa.int32()), pa.array([cells[i:j].astype(np.uint32).tobytes() for i, j in zip(ends, ends[1:])], pa.binary())],
-                ["slice", "cells"],
-            )
+            hashes, counts = np.unique(_hashes(_normal(batch.column(0))), return_counts=True)
+            hashes = np.repeat(hashes, np.minimum(counts, 2))
+            slices, starts = np.unique((hashes >> np.uint64(64 - slices_log)).astype(np.int32), return_index=True)
+            parts = [part.tobytes() for part in np.split(hashes, starts[1:])] if len(hashes) else []
+            yield pa.RecordBatch.from_arrays([pa.array(slices), pa.array(parts, pa.binary())], ["slice", "hashes"])
 
     return run
 
 
-def _cells_touched_twice(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _mark_repeated(seen_bits: int, mark_bits: int) -> Callable[[tuple[pa.Scalar, ...], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of one slice's hashes, mark those that a Bloom filter of the earlier ones already holds."""
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 1 << (bits - 6)
-        seen = np.zeros(size, np.uint8)
+        seen, marks = np.zeros(1 << seen_bits, bool), np.zeros(1 << mark_bits, bool)
         for batch in batches:
-            for cells in batch.column("cells"):
-                at, count = np.unique(np.frombuffer(cells.as_py(), np.uint32) % size, return_counts=True)
-                seen[at] = np.minimum(2, seen[at] + count)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()])], ["slice", "twice"])
+            hashes, counts = np.unique(np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint64), return_counts=True)
+            first, second = _cells(hashes, seen_bits)
+            again = (counts > 1) | (seen[first] & seen[second])
+            seen[first] = seen[second] = True
+            for cells in _cells(hashes[again], mark_bits):
+                marks[cells] = True
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(marks).tobytes()])], ["slice", "marks"])
 
     return run
 
 
-def _repeat_filter(texts: DataFrame, max_bits: int) -> tuple[Broadcast, int]:
-    """First pass: a filter with two cells per text that marks the cells touched twice or more.
+def _repeat_filter(texts: DataFrame, max_bits: int) -> tuple[Broadcast, int, int]:
+    """First pass: a filter that holds the hashes of texts which may occur twice, in slices by their highest bits.
 
-    It has about 16 cells a text, but 2 ** max_bits at most, so what reaches the driver and every
-    executor is bounded; beyond that it lets more rows through to the shuffle and stays right.
+    Each slice first finds its repeated hashes with a filter of its own, 16 cells or more for each text; there are
+    more slices for more texts, so that filter is as empty at every size. Only repeated hashes enter the
+    filter that is sent to all executors. It has 2 ** max_bits cells at most. Returns it with the
+    logarithms of its slices and of the cells in each.
     """
-    bits = min(max_bits, max(12, (16 * texts.count()).bit_length()))
+    bits = max(12, (16 * texts.count()).bit_length())
+    slices_log = max(MIN_SLICES_LOG, bits - SLICE_CELLS_LOG)
+    mark_bits = max(3, min(max_bits, bits) - slices_log)
     slices = (
-        texts.mapInArrow(_touched_cells(bits), "slice int, cells binary")
+        texts.mapInArrow(_hashes_by_slice(slices_log), "slice int, hashes binary")
         .groupBy("slice")
-        .applyInArrow(_cells_touched_twice(bits), "slice int, twice binary")
+        .applyInArrow(_mark_repeated(bits - slices_log, mark_bits), "slice int, marks binary")
         .collect()
     )
-    empty = bytes(1 << (bits - 9))
-    found = {r["slice"]: r["twice"] for r in slices}
-    return texts.sparkSession.sparkContext.broadcast(b"".join(found.get(i, empty) for i in range(SLICES))), bits
+    found, empty = {r["slice"]: r["marks"] for r in slices}, bytes(1 << (mark_bits - 3))
+    marks = b"".join(found.get(i, empty) for i in range(1 << slices_log))
+    return texts.sparkSession.sparkContext.broadcast(marks), slices_log, mark_bits
 
 
-def _maybe_repeated(texts: list[bytes], twice: Broadcast, bits: int) -> np.ndarray:
-    marks = np.frombuffer(twice.value, np.uint8)
-    return np.logical_and.reduce([(marks[cell >> 3] >> (7 - (cell & 7))) & 1 == 1 for cell in _cells(texts, bits)])
+def _maybe_repeated(texts: list[bytes], repeated: tuple[Broadcast, int, int]) -> np.ndarray:
+    filter_, slices_log, mark_bits = repeated
+    marks, hashes = np.frombuffer(filter_.value, np.uint8), _hashes(texts)
+    offset = (hashes >> np.uint64(64 - slices_log)).astype(np.int64) << mark_bits
+    return np.logical_and.reduce([marks[cell >> 3] >> (7 - (cell & 7)) & 1 == 1 for cell in (offset + c for c in _cells(hashes, mark_bits))])
 
 
 def find_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_filter_bits: int = 27) -> DataFrame:
@@ -87,18 +99,20 @@ def find_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     text without white space. Null texts count as empty, a null id as smaller than all others; rows
     that share both text and id stay or go together. Other columns are ignored.
 
-    A first pass fills a Bloom filter; a second one probes it, and only rows whose text may occur
-    twice are shuffled, as digests. All others pass straight through.
+    A first pass collects the hashes of repeated texts in a Bloom filter of 2 ** max_filter_bits bits at most; a
+    second one probes it, and only rows whose text may occur twice are shuffled, as digests. All others pass
+    straight through. The filter holds repeated texts alone: at its largest, with 5 million of them, it lets about
+    one in 200 other rows through to the shuffle, which changes no result.
     """
     checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(text_column).alias("text"))
-    twice, bits = _repeat_filter(texts, max_filter_bits)
+    repeated = _repeat_filter(texts, max_filter_bits)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _normal(batch.column(1))
             digests = [hashlib.sha256(x).hexdigest() for x in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests), pa.array(_maybe_repeated(texts, twice, bits)), batch.column(2)], ["id", "text_sha256", "shuffled", "n_chars"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests), pa.array(_maybe_repeated(texts, repeated)), batch.column(2)], ["id", "text_sha256", "shuffled", "n_chars"])
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.coalesce(F.length(text_column), F.lit(0)).alias("n_chars"))
     rows = rows.mapInArrow(probe, "id long, text_sha256 string, shuffled boolean, n_chars int").checkpoint()
@@ -120,7 +134,7 @@ def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     Of rows that share text and id, one stays. Whole rows are shuffled only where their text may occur twice.
     """
-    twice, bits = _repeat_filter(documents.select(text_column), max_filter_bits)
+    repeated = _repeat_filter(documents.select(text_column), max_filter_bits)
     key, place = "key", documents.columns.index(text_column)
     while key in documents.columns:
         key += "_"
@@ -128,7 +142,7 @@ def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _normal(batch.column(place))
-            again = _maybe_repeated(texts, twice, bits)
+            again = _maybe_repeated(texts, repeated)
             digests = [hashlib.sha256(x).digest() if a else None for x, a in zip(texts, again, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], [*batch.schema.names, key])
 

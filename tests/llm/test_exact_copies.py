@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from cinelink.llm.exact_copies import drop_copies, find_copies
+from cinelink.llm.exact_copies import _maybe_repeated, _repeat_filter, drop_copies, find_copies
 
 SCHEMA = "doc_id long, text string, key int, id string"
 
@@ -33,3 +33,11 @@ def test_one_of_wholly_repeated_rows_stays(spark):
 def test_empty_table(spark):
     documents = spark.createDataFrame([], SCHEMA)
     assert find_copies(documents).count() == drop_copies(documents).count() == 0
+
+
+def test_few_single_texts_are_shuffled_however_many_there_are(spark):
+    for n in (2_000, 60_000):
+        texts = spark.range(n).selectExpr("concat('text ', id) as text")
+        repeated = _repeat_filter(texts.unionByName(texts.limit(20)), 14)
+        share = _maybe_repeated([b"text%d" % i for i in range(n)], repeated).mean()
+        assert 20 / n <= share < 20 / n + 0.02
