@@ -2,7 +2,9 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from cinelink import jobs
 from cinelink.sources.csv import parse_film_records
 from cinelink.sources.parquet import read_parquet
 from cinelink.sources.staging import article_rows
@@ -100,3 +102,24 @@ def test_running_counts_survive_a_replayed_batch(spark, scratch):
     sstage.run_to_end(linking.start_article_key_counts(spark, src, sink, ckpt, max_files=1))
     counts = {r.title_key: r.articles for r in linking.latest_counts(spark, sink, ["title_key"], "articles").collect()}
     assert counts == {"a": 3, "b": 1}
+
+
+@pytest.fixture(params=["file", "folder"])
+def deliveries(request, spark, scratch):
+    """Both raw tables, each as one file or as a folder of three, and staged tables without rows of the same titles."""
+    parts = 3 if request.param == "folder" else 1
+    records = [(i, record(id=str(i), title=f"T{i}", budget="2000000", revenue="9000000", release_date="1999-01-01")) for i in range(6)]
+    docs = [(i, f"<doc><title>Wikipedia: T{i} (1999 film)</title><url>u{i}</url><abstract>a</abstract></doc>") for i in range(6)]
+    for name, rows, keys in (("film_csv", records, ("record_no", "record")), ("article_xml", docs, ("doc_no", "doc"))):
+        tables = [pa.Table.from_pylist([dict(zip(keys, row)) for row in rows[i::parts]]) for i in range(parts)]
+        if parts > 1:
+            os.makedirs(f"{scratch}/{name}.parquet")
+        for i, table in enumerate(tables):
+            pq.write_table(table, f"{scratch}/{name}.parquet" + f"/part-{i}.parquet" * (parts > 1))
+    spark.createDataFrame([("Wikipedia: T0 (1999 film)", "s", "a")], "title string, url string, abstract string").write.parquet(f"{scratch}/articles.parquet")
+    parse_film_records(spark.createDataFrame([(0, record(id="9", title="Staged"))], "record_no bigint, record string")).write.parquet(f"{scratch}/films.parquet")
+    return scratch
+
+
+def test_key_counts_of_a_delivered_table(spark, deliveries):
+    assert bag(jobs.stream_article_key_counts(spark, deliveries).collect()) == bag([(f"t{i}", 1) for i in range(6)])
