@@ -123,3 +123,8 @@ def deliveries(request, spark, scratch):
 
 def test_key_counts_of_a_delivered_table(spark, deliveries):
     assert bag(jobs.stream_article_key_counts(spark, deliveries).collect()) == bag([(f"t{i}", 1) for i in range(6)])
+
+
+def test_links_of_a_delivered_table(spark, deliveries):
+    rows = jobs.stream_link_new_films(spark, deliveries).select("id", "url").collect()
+    assert bag(rows) == bag([(0, "s"), *[(i, None) for i in range(1, 6)]])
