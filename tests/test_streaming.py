@@ -128,3 +128,7 @@ def test_key_counts_of_a_delivered_table(spark, deliveries):
 def test_links_of_a_delivered_table(spark, deliveries):
     rows = jobs.stream_link_new_films(spark, deliveries).select("id", "url").collect()
     assert bag(rows) == bag([(0, "s"), *[(i, None) for i in range(1, 6)]])
+
+
+def test_match_funnel_of_a_delivered_table(spark, deliveries):
+    assert bag(jobs.stream_match_funnel(spark, deliveries).collect()) == bag([(1, 1), (2, 0), (3, 0), (None, 5)])
