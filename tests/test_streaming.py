@@ -132,3 +132,11 @@ def test_links_of_a_delivered_table(spark, deliveries):
 
 def test_match_funnel_of_a_delivered_table(spark, deliveries):
     assert bag(jobs.stream_match_funnel(spark, deliveries).collect()) == bag([(1, 1), (2, 0), (3, 0), (None, 5)])
+
+
+def test_report_after_delivered_tables(spark, deliveries, monkeypatch):
+    published = f"{deliveries}/published"  # files take the place of the database table
+    monkeypatch.setattr(jobs, "publish", lambda report, url: report.write.mode("overwrite").parquet(published))
+    monkeypatch.setattr(jobs, "read_report", lambda spark, url: spark.read.parquet(published))
+    rows = jobs.stream_publish_report(spark, deliveries).select("id", "url").collect()
+    assert bag(rows) == bag([(0, "s"), *[(i, f"u{i}") for i in range(1, 6)]])
