@@ -140,3 +140,7 @@ def test_report_after_delivered_tables(spark, deliveries, monkeypatch):
     monkeypatch.setattr(jobs, "read_report", lambda spark, url: spark.read.parquet(published))
     rows = jobs.stream_publish_report(spark, deliveries).select("id", "url").collect()
     assert bag(rows) == bag([(0, "s"), *[(i, f"u{i}") for i in range(1, 6)]])
+
+
+def test_staging_of_a_delivered_article_table(spark, deliveries):
+    assert bag(jobs.stream_stage_article_xml(spark, deliveries).select("url").collect()) == bag([(f"u{i}",) for i in range(6)])
