@@ -144,3 +144,7 @@ def test_report_after_delivered_tables(spark, deliveries, monkeypatch):
 
 def test_staging_of_a_delivered_article_table(spark, deliveries):
     assert bag(jobs.stream_stage_article_xml(spark, deliveries).select("url").collect()) == bag([(f"u{i}",) for i in range(6)])
+
+
+def test_staging_of_a_delivered_film_table(spark, deliveries):
+    assert bag(jobs.stream_stage_film_csv(spark, deliveries).select("id").collect()) == bag([(i,) for i in range(6)])
