@@ -48,7 +48,8 @@ def near_title_matches(films: DataFrame, articles: DataFrame, min_length: int =
     probes = probes.where((F.col("first") >= 0) & (F.col("last") <= F.length("title_key")) & (F.col("last") > F.col("first")))
     probes = probes.withColumn("piece", F.expr("substring(title_key, first + 1, last - first)")).select("title_key", "year", "slot", part, "size", "piece")
 
-    met = probes.join(cuts, ["slot", "size", "part", "piece"]).withColumn("edits", F.levenshtein("title_key", "article_key", max_edits))
+    # Spark does not count the rows that explode adds, so without the hint it broadcasts a large side that looks small.
+    met = probes.join(cuts.hint("merge"), ["slot", "size", "part", "piece"]).withColumn("edits", F.levenshtein("title_key", "article_key", max_edits))
     best = met.where("edits >= 0").groupBy(F.col("title_key").alias("_k"), F.col("year").alias("_y")).agg(F.min(F.struct("edits", "tier", "page", "article_key")).alias("b"))
     return lost.join(best, (F.col("title_key") == F.col("_k")) & F.col("year").eqNullSafe(F.col("_y"))).select(*FILM, "b.article_key", "b.edits", "b.tier", "b.page.url")
 

@@ -78,6 +78,14 @@ def test_near_titles_with_every_kind_of_edit(spark):
     assert {r.id: r.edits for r in suggestions.near_title_matches(films, articles).collect()} == {y: n for y, n in want.items() if 1 <= n <= 2}
 
 
+def test_near_titles_broadcast_no_probes(spark, capsys):
+    films = spark.createDataFrame([(1, "silver harbour", "1999-01-01")], "id int, title string, release_date string")
+    articles = spark.createDataFrame([("Wikipedia: Silver Harbor (film)", "u", "")], "title string, url string, abstract string")
+    suggestions.near_title_matches(films, articles).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [slot#" in plan and "BroadcastHashJoin [slot#" not in plan
+
+
 def test_ambiguous_links(spark, sample):
     folder, films, articles = sample
     texts = overview_words(films)
