@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ FILM = ["id", "title_key", "year"]
 # Constants of the BM25 weight: how fast repeated words stop counting, and how much a text's length counts.
 BM25_K1, BM25_B = 1.2, 0.75
 
+# Films, and articles, of one year that a task compares at a time.
+TEXTS_PER_BLOCK = 8192
+
 
 def near_title_matches(films: DataFrame, articles: DataFrame, min_length: int = 8, max_edits: int = 2) -> DataFrame:
     """For each unmatched film, the film article whose title key is ``max_edits`` typing errors away at most.
@@ -57,10 +63,11 @@ def near_title_matches(films: DataFrame, articles: DataFrame, min_length: int =
 def _overview_words(films: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted films with the set of words in the overviews of all their rows; films without words are left out."""
     rows = films.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_i"), film_title_key("title").alias("_k"), release_year("release_date").alias("_y"), F.explode(F.array_distinct(text_words("overview"))).alias("word")
+        F.col("id").alias("_i"), film_title_key("title").alias("_k"), release_year("release_date").alias("_y"), "overview"
     )
     same = (F.col("id") == F.col("_i")) & F.col("title_key").eqNullSafe(F.col("_k")) & F.col("year").eqNullSafe(F.col("_y"))
-    return wanted.join(rows, same).groupBy(*wanted.columns).agg(F.collect_set("word").alias("words"))
+    words = wanted.join(rows, same).select(*wanted.columns, F.explode(F.array_distinct(text_words("overview"))).alias("word"))
+    return words.groupBy(*wanted.columns).agg(F.collect_set("word").alias("words"))
 
 
 def resolve_ambiguous_links(films: DataFrame, articles: DataFrame) -> DataFrame:
@@ -91,27 +98,78 @@ def resolve_ambiguous_links(films: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
+def _best_in_block(films: pa.Table, pages: pa.Table, k: int) -> pa.Table:
+    """For each film, the ``k`` pages of this block with the greatest score above 0, then least url."""
+    pages = pages.take(pc.array_sort_indices(pages["url"], null_placement="at_start"))
+    texts = pages["words"].combine_chunks()
+    words = texts.flatten().dictionary_encode()
+    n = len(texts)
+    # Each word's pages stand together, from starts[word] to starts[word + 1].
+    places = np.repeat(np.arange(n), pc.list_value_length(texts).to_numpy(zero_copy_only=False))
+    cells, times = np.unique(words.indices.to_numpy().astype(np.int64) * n + places, return_counts=True)
+    word, page = np.divmod(cells, max(n, 1))
+    starts = np.searchsorted(word, np.arange(len(words.dictionary) + 1))
+    weight = (BM25_K1 + 1) * times / (times + pages["damping"].to_numpy()[page])
+
+    asked = films["words"].combine_chunks()
+    known = pc.fill_null(pc.index_in(asked.flatten(), value_set=words.dictionary), -1).to_numpy()
+    rarity = films["rarity"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(pc.list_value_length(asked).to_numpy(zero_copy_only=False))
+    owners, found, scores = [], [], []
+    for film, (first, last) in enumerate(zip([0, *ends], ends)):
+        score = np.zeros(n)
+        for w, r in zip(known[first:last], rarity[first:last]):
+            if w >= 0:
+                held = slice(starts[w], starts[w + 1])
+                score[page[held]] += r * weight[held]
+        score = score.round(6)
+        least = np.partition(score, n - k)[n - k] if n > k else 0
+        best = np.flatnonzero((score > 0) & (score >= least))
+        best = best[np.argsort(-score[best], kind="stable")[:k]]
+        owners.append(np.full(len(best), film))
+        found.append(best)
+        scores.append(score[best])
+    if not found or not n:
+        return pa.table({**{c: films[c].slice(0, 0) for c in FILM}, "url": pages["url"].slice(0, 0), "score": pa.array([], pa.float64())})
+    rows = films.select(FILM).take(np.concatenate(owners))
+    return rows.append_column("url", pages["url"].take(np.concatenate(found))).append_column("score", pa.array(np.concatenate(scores)))
+
+
 def link_films_by_text(films: DataFrame, articles: DataFrame, k: int = 3) -> DataFrame:
     """For each film that no title matches, the ``k`` film articles of its year whose abstracts fit its overview best.
 
     Texts are compared by BM25: shared words count by how rare they are among all abstracts, by how
     often the abstract has them and by its length. ``score`` is rounded to 6 decimals; ties go to the
-    least url. An index of abstracts by year and word meets the films' words in one join, whose partial
-    sums are merged per film and abstract; a word in very many abstracts is still split over tasks.
+    least url. Nearly every film shares some word with every article of its year, so pairs are never
+    stored: films and articles of a year meet in blocks, and only a film's best of each block go on.
     """
-    keyed = article_title_keys(articles).where("tier = 1").select("year", "url", "abstract").distinct()
-    pages = keyed.select("year", "url", row_digest(["url", "abstract"]).alias("page"), text_words("abstract").alias("words"))
-    texts = pages.groupBy("page").agg(F.any_value("words").alias("words"))
+    pages = article_title_keys(articles).where("tier = 1").select("year", "url", "abstract").distinct()
+    texts = pages.select("url", "abstract").distinct().select(text_words("abstract").alias("words"))
     totals = texts.agg(F.count("*").alias("pages"), F.avg(F.coalesce(F.greatest(F.size("words"), F.lit(0)), F.lit(0))).alias("mean_size"))
     holding = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    counted = pages.select("year", "url", "page", F.size("words").alias("size"), F.explode("words").alias("word")).groupBy("year", "url", "page", "size", "word").agg(F.count("*").alias("f"))
 
     lost = unmatched_films(films, articles).where("year is not null")
-    asked = _overview_words(films, lost).select(*FILM, F.explode("words").alias("word"))
     rarity = F.log(1 + (F.col("pages") - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weight = rarity * (BM25_K1 + 1) * F.col("f") / (F.col("f") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("size") / F.col("mean_size")))
     # The totals are a single row.
-    index = counted.join(holding, "word").join(F.broadcast(totals)).select("year", "word", "url", "page", weight.alias("weight"))
-    scored = asked.join(index, ["year", "word"]).groupBy(*FILM, "url", "page").agg(F.round(F.sum("weight"), 6).alias("score"))
-    rank = F.row_number().over(Window.partitionBy(*FILM).orderBy(F.desc("score"), "url", "page"))
-    return scored.where("score > 0").withColumn("rank", rank).where(F.col("rank") <= k).select(*FILM, "rank", "url", "score")
+    asked = _overview_words(films, lost).select(*FILM, F.explode("words").alias("word")).join(holding, "word").join(F.broadcast(totals))
+    asked = asked.groupBy(*FILM).agg(F.sort_array(F.collect_list(F.struct("word", rarity.alias("rarity")))).alias("w"))
+    asked = asked.select(*FILM, F.col("w.word").alias("words"), F.col("w.rarity").alias("rarity"))
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("year").agg(F.ceil(F.count("*") / TEXTS_PER_BLOCK).cast("int").alias(name))
+
+    # One row per year. Films with a title match count too, which only makes blocks smaller.
+    blocks = F.broadcast(parts(films.select(release_year("release_date").alias("year")), "film_parts").join(
+        parts(article_title_keys(articles.select("title")).where("tier = 1"), "page_parts"), "year"))
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.size("words") / F.col("mean_size"))
+    held = pages.select("year", "url", text_words("abstract").alias("words"), F.xxhash64("url", "abstract").alias("h")).where(F.size("words") > 0)
+    held = held.join(F.broadcast(totals)).join(blocks, "year").select(
+        "year", "url", "words", damping.alias("damping"), F.expr("pmod(h, page_parts)").alias("page_part"), F.explode(F.expr("sequence(0L, film_parts - 1L)")).alias("film_part"))
+    asked = asked.join(blocks, "year").select(
+        *FILM, "words", "rarity", F.expr("pmod(xxhash64(id, title_key), film_parts)").alias("film_part"), F.explode(F.expr("sequence(0L, page_parts - 1L)")).alias("page_part"))
+
+    block = ["year", "film_part", "page_part"]
+    best = asked.groupBy(*block).cogroup(held.groupBy(*block)).applyInArrow(
+        lambda some_films, some_pages: _best_in_block(some_films, some_pages, k), "id int, title_key string, year int, url string, score double")
+    rank = F.row_number().over(Window.partitionBy(*FILM).orderBy(F.desc("score"), "url"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select(*FILM, "rank", "url", "score")

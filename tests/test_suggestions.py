@@ -129,3 +129,17 @@ def test_links_by_text(spark, sample):
     near = lambda rows: {tuple(r)[:5]: r[5] for r in rows}
     assert want and len(got) == len(want) and near(got).keys() == near(want).keys()
     assert all(abs(near(got)[k] - s) < 2e-6 for k, s in near(want).items())
+
+
+def test_links_by_text_in_blocks(spark, monkeypatch, capsys):
+    films = spark.createDataFrame([(i, f"Lost {i}", "1999-01-01", f"the w{i % 4} w{i % 3} sea") for i in range(9)], "id int, title string, release_date string, overview string")
+    pages = [(f"Wikipedia: Page {i} (1999 film)", f"u{i:02}" if i else None, f"the w{i % 5} " + "sea " * (i % 3)) for i in range(20)]
+    articles = spark.createDataFrame([*pages, ("Wikipedia: Empty (1999 film)", "e", None)], "title string, url string, abstract string")
+    whole = bag(suggestions.link_films_by_text(films, articles).collect())
+    assert len(whole) == 27
+    monkeypatch.setattr(suggestions, "TEXTS_PER_BLOCK", 4)
+    links = suggestions.link_films_by_text(films, articles)
+    assert bag(links.collect()) == whole
+    # Pairs of a film and an article are never dealt out: there are nearly as many as films times articles.
+    links.explain()
+    assert not re.search(r"hashpartitioning\(id#\d+, title_key#\d+, year#\d+, url#", capsys.readouterr().out)
